@@ -178,8 +178,9 @@ def mart_payment_mix(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Stored order of each mart.
-MART_ORDER = {
+def mart_order(name: str) -> list:
+    """Stored sort order of a mart."""
+    return {
     "mart_trip_summary": [F.col("trip_date").asc(), F.col("total_trips").desc()],
     "mart_daily_kpis": [F.col("trip_date").asc()],
     "mart_hourly_patterns": [
@@ -192,7 +193,7 @@ MART_ORDER = {
         F.col("pickup_hour").asc(),
         F.col("payment_method").asc(),
     ],
-}
+    }[name]
 
 MART_BUILDERS = {
     "mart_trip_summary": mart_trip_summary,
@@ -204,4 +205,4 @@ MART_BUILDERS = {
 
 def all_marts(source: DataFrame) -> dict[str, DataFrame]:
     """The four marts in stored order, from enriched trips or their rollup."""
-    return {name: build(source).orderBy(*MART_ORDER[name]) for name, build in MART_BUILDERS.items()}
+    return {name: build(source).orderBy(*mart_order(name)) for name, build in MART_BUILDERS.items()}

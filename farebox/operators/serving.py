@@ -129,16 +129,17 @@ def _revenue_by_zone_name(summary: DataFrame) -> DataFrame:
     )
 
 
-_REVENUE_ORDER = [
-    F.col("total_revenue_usd").desc_nulls_last(),
-    F.col("pickup_zone").asc_nulls_last(),
-    F.col("pickup_borough").asc_nulls_last(),
-]
+def _revenue_order() -> list:
+    return [
+        F.col("total_revenue_usd").desc_nulls_last(),
+        F.col("pickup_zone").asc_nulls_last(),
+        F.col("pickup_borough").asc_nulls_last(),
+    ]
 
 
 def top_zones_by_revenue(summary: DataFrame, limit: int = 10) -> DataFrame:
     """Top zones by revenue over all dates; ids sharing a name and borough merge."""
-    return _revenue_by_zone_name(summary).orderBy(*_REVENUE_ORDER).limit(limit)
+    return _revenue_by_zone_name(summary).orderBy(*_revenue_order()).limit(limit)
 
 
 def month_top_zones(summary: DataFrame, month: str = DEFAULT_MONTH, limit: int = 10) -> DataFrame:
@@ -154,7 +155,7 @@ def monthly_top_zones(summary: DataFrame, limit: int = 10) -> DataFrame:
         units_value(F.sum(units(F.col("total_revenue_usd")))).alias("total_revenue_usd"),
         F.sum("total_trips").alias("total_trips"),
     )
-    w = Window.partitionBy("month").orderBy(*_REVENUE_ORDER)
+    w = Window.partitionBy("month").orderBy(*_revenue_order())
     return grouped.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= limit)
 
 
