@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import marts as M
+from farebox.operators import quality as Q
 from farebox.operators import serving as S
 from farebox.operators.enrich import enrich_trips as _enrich
 from farebox.operators.staging import rejected_trip_counts as _rejected
@@ -197,3 +198,112 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
         m["mart_daily_kpis"], m["mart_trip_summary"], m["mart_hourly_patterns"], S.DEFAULT_MONTH
     )
     return jobs.stack_report(report)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def _stages(spark: SparkSession, data_dir: str):
+    staged = stage_trips(spark, data_dir)
+    zones_staged = stage_zones(spark, data_dir)
+    return staged, zones_staged, _enrich(staged, zones_staged)
+
+
+def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_not_null(enrich_trips(spark, data_dir))
+
+
+def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_unique(stage_zones(spark, data_dir))
+
+
+def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, zones_staged, enriched = _stages(spark, data_dir)
+    return Q.dq_accepted_values(staged, zones_staged, enriched)
+
+
+def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_relationships(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
+
+
+def dq_filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_filter_bounds(stage_trips(spark, data_dir))
+
+
+def dq_short_trip_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_short_trip_cap(stage_trips(spark, data_dir))
+
+
+def dq_hour_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_hour_bounds(enrich_trips(spark, data_dir))
+
+
+def dq_speed_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_speed_bounds(enrich_trips(spark, data_dir))
+
+
+def dq_tip_not_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_tip_not_negative(enrich_trips(spark, data_dir))
+
+
+def dq_zero_duration_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_zero_duration_speed(enrich_trips(spark, data_dir))
+
+
+def dq_metrics_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_metrics_positive(mart_trip_summary(spark, data_dir))
+
+
+def dq_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_date_range(mart_trip_summary(spark, data_dir))
+
+
+def dq_summary_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_summary_grain(mart_trip_summary(spark, data_dir))
+
+
+def dq_daily_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_daily_grain(mart_daily_kpis(spark, data_dir))
+
+
+def dq_hourly_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_hourly_grain(mart_hourly_patterns(spark, data_dir))
+
+
+def dq_payment_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_payment_grain(mart_payment_mix(spark, data_dir))
+
+
+def dq_shares_sum_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dq_shares_sum_to_one(mart_payment_mix(spark, data_dir))
+
+
+def dq_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, _, enriched = _stages(spark, data_dir)
+    return Q.dq_no_fanout(staged, enriched)
+
+
+def dq_count_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enrich_trips(spark, data_dir)
+    return Q.dq_count_reconciles(M.mart_trip_summary(enriched), enriched)
+
+
+def dq_revenue_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enrich_trips(spark, data_dir)
+    return Q.dq_revenue_reconciles(M.mart_trip_summary(enriched), enriched)
+
+
+def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full check suite; marts come from a checkpointed rollup of the trips."""
+    staged, zones_staged, enriched = _stages(spark, data_dir)
+    rollup = jobs.cut_lineage(M.trip_rollup(enriched))
+    marts = {name: build(rollup) for name, build in M.MART_BUILDERS.items()}
+    return Q.dq_report(staged, zones_staged, enriched, marts)
+
+
+def refresh_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly run: load raw tables, rebuild the marts, run every check on the
+    stored tables and store the report, which is returned."""
+    return jobs.refresh_and_test(
+        spark, _path(data_dir, "trip_records"), _path(data_dir, "zone_lookup"), _store(spark, data_dir)
+    )

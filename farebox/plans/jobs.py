@@ -103,3 +103,27 @@ def stack_report(report: MonthlyReport) -> DataFrame:
         .unionByName(long(ranked, "top_zones", F.col("_item")))
         .unionByName(long(report.hourly, "hourly", hourly_item))
     )
+
+
+def refresh_and_test(
+    spark: SparkSession,
+    trips_uri: str,
+    zones_uri: str,
+    target: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+) -> DataFrame:
+    """Load the raw tables, rebuild the marts, then run every data-quality
+    check over the stored tables and store the report; returns the report."""
+    from farebox.operators import quality
+    from farebox.sources import readers
+
+    store.load_raw(spark, readers.read_trips(spark, trips_uri), readers.read_zones(spark, zones_uri), target)
+    raw_trips, raw_zones = store.read_raw(spark, target)
+    build_marts(spark, raw_trips, raw_zones, target, start, end)
+    marts = store.read_marts(spark, target)
+    staged, zones = stage_trips(raw_trips, start, end), stage_zones(raw_zones)
+    report = quality.dq_report(staged, zones, enrich_trips(staged, zones), marts, start, end)
+    path = store.table_path(target, "quality", "dq_report")
+    store.write_table(report.coalesce(1), path)
+    return store.read_table(spark, path)
