@@ -14,14 +14,20 @@ children; then ``listItem`` adds '- ' before and a newline after, and
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BLOCKS = ("paragraph", "heading", "codeBlock", "blockquote")
 
+# Ship this module's code with the UDF instead of importing it on executors,
+# so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def flatten_node(root) -> str:
     """Flatten one parsed node (dict, or None) without recursion."""

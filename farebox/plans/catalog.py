@@ -13,14 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import marts as M
+from farebox.operators import digests as D
 from farebox.operators import quality as Q
+from farebox.operators import threads as T
 from farebox.operators import serving as S
 from farebox.operators.enrich import enrich_trips as _enrich
+from farebox.operators.staging import DEFAULT_END, DEFAULT_START
 from farebox.operators.staging import rejected_trip_counts as _rejected
 from farebox.operators.staging import stage_trips as _stage_trips
 from farebox.operators.staging import stage_zones as _stage_zones
 from farebox.plans import jobs
 from farebox.sources import readers, store
+from farebox.streaming.daily_kpis import checkpoint_root, run_daily_kpis_stream, stream_names
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -296,7 +300,7 @@ def dq_revenue_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full check suite; marts come from a checkpointed rollup of the trips."""
     staged, zones_staged, enriched = _stages(spark, data_dir)
-    rollup = jobs.cut_lineage(M.trip_rollup(enriched))
+    rollup = store.cut_lineage(M.trip_rollup(enriched))
     marts = {name: build(rollup) for name, build in M.MART_BUILDERS.items()}
     return Q.dq_report(staged, zones_staged, enriched, marts)
 
@@ -307,3 +311,69 @@ def refresh_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_and_test(
         spark, _path(data_dir, "trip_records"), _path(data_dir, "zone_lookup"), _store(spark, data_dir)
     )
+
+
+# Issue threads --------------------------------------------------------------
+
+
+def latest_issue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every export into the stored current-issues table and return it."""
+    path = store.table_path(_store(spark, data_dir), "issues", "current")
+    return T.merge_issue_exports(spark, path, issue_exports(spark, data_dir))
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.latest_issue_exports(issue_exports(spark, data_dir))
+
+
+def explode_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.explode_comments(_latest(spark, data_dir))
+
+
+def flatten_rich_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.flatten_descriptions(_latest(spark, data_dir))
+
+
+def comments_before_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.comments_before_approval(explode_comments(spark, data_dir))
+
+
+def thread_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.thread_digest(explode_comments(spark, data_dir))
+
+
+# Digests --------------------------------------------------------------------
+
+
+def daily_zone_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.daily_zone_digest(mart_trip_summary(spark, data_dir))
+
+
+def _daily_and_summary(spark: SparkSession, data_dir: str):
+    """Both marts from one checkpointed rollup, so the trips are scanned once."""
+    rollup = store.cut_lineage(M.trip_rollup(enrich_trips(spark, data_dir)))
+    return M.mart_daily_kpis(rollup), M.mart_trip_summary(rollup)
+
+
+def monthly_kpi_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.monthly_kpi_digest(*_daily_and_summary(spark, data_dir))
+
+
+def overall_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.overall_digest(*_daily_and_summary(spark, data_dir))
+
+
+# Streaming ------------------------------------------------------------------
+
+
+def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs from the trip records consumed as a file stream."""
+    source = f"{data_dir.rstrip('/')}/trip_records*.parquet"
+    name = stream_names(source, DEFAULT_START, DEFAULT_END)
+    return run_daily_kpis_stream(
+        spark,
+        source,
+        zones(spark, data_dir),
+        store.table_path(_store(spark, data_dir), "stream", name),
+        f"{checkpoint_root(spark)}/{name}",
+    )

@@ -15,19 +15,6 @@ from farebox.operators.staging import DEFAULT_END, DEFAULT_START, stage_trips, s
 from farebox.sources import store
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), so later stages survive lost executors
-    without recomputing it from the input files."""
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def build_marts(
     spark: SparkSession,
     raw_trips: DataFrame,
@@ -43,7 +30,7 @@ def build_marts(
     and enriched trips are never stored.
     """
     enriched = enrich_trips(stage_trips(raw_trips, start, end), stage_zones(raw_zones))
-    rollup = cut_lineage(trip_rollup(enriched))
+    rollup = store.cut_lineage(trip_rollup(enriched))
     return store.write_marts(spark, all_marts(rollup), target)
 
 
