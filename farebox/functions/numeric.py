@@ -40,6 +40,27 @@ def exact_ratio(num: Column, den: Column) -> Column:
     ).otherwise(as_decimal)
 
 
+def ratio_sql(num: str, den: str) -> str:
+    """SQL text of ``exact_ratio`` over two long-valued SQL expressions.
+
+    Building a whole expression from text costs one call into the JVM, which
+    keeps plan construction cheap for aggregates with many measures.
+    """
+    limit = _EXACT_LIMIT
+    return (
+        f"CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN abs({num}) < {limit} AND abs({den}) < {limit} "
+        f"THEN try_divide(CAST(({num}) AS DOUBLE), CAST(({den}) AS DOUBLE)) "
+        f"ELSE CAST(try_divide(CAST(({num}) AS DECIMAL(38,0)), CAST(({den}) AS DECIMAL(38,0))) AS DOUBLE) END"
+    )
+
+
+def rnd_sql(x: str, places: int) -> str:
+    """SQL text of ``rnd``."""
+    scale = float(10**places)
+    return f"round(({x}) * {scale!r}) / {scale!r}"
+
+
 def units_value(unit_sum: Column, scale: int = UNIT_SCALE) -> Column:
     """Nearest double of an exact sum held in 10**-scale units."""
     return exact_ratio(unit_sum, F.lit(10**scale).cast("long"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_key, weekday_name, weekday_order
-from farebox.functions.numeric import exact_ratio, rnd, units, units_mean, units_value
+from farebox.functions.numeric import exact_ratio, ratio_sql, rnd_sql, units
 
 # Measure name -> (enriched column, decimals held exactly).
 MEASURES = {
@@ -76,15 +76,18 @@ def trip_rollup(enriched: DataFrame) -> DataFrame:
     return partials(enriched, ROLLUP_KEYS)
 
 
-def mean_of(m: str) -> Column:
-    """Exact mean of measure ``m`` from partials; NULL when it has no values."""
-    scale = MEASURES[m][1]
-    return units_mean(F.col(f"s_{m}"), F.col(f"c_{m}"), scale)
+def mean_sql(m: str) -> str:
+    """SQL text: exact mean of measure ``m`` from partials; NULL without values."""
+    return ratio_sql(f"s_{m}", f"c_{m}" + ("" if MEASURES[m][1] == 0 else f" * {10 ** MEASURES[m][1]}"))
 
 
-def total_of(m: str) -> Column:
-    """Exact sum of measure ``m`` from partials."""
-    return units_value(F.col(f"s_{m}"), MEASURES[m][1])
+def total_sql(m: str) -> str:
+    """SQL text: exact sum of measure ``m`` from partials."""
+    return ratio_sql(f"s_{m}", f"CAST({10 ** MEASURES[m][1]} AS BIGINT)")
+
+
+def rounded(sql: str, places: int, name: str) -> Column:
+    return F.expr(rnd_sql(sql, places)).alias(name)
 
 
 def mart_trip_summary(enriched: DataFrame) -> DataFrame:
@@ -95,12 +98,12 @@ def mart_trip_summary(enriched: DataFrame) -> DataFrame:
         "pickup_zone",
         "pickup_borough",
         F.col("n_trips").alias("total_trips"),
-        rnd(mean_of("distance"), 2).alias("avg_distance_miles"),
-        rnd(mean_of("duration"), 1).alias("avg_duration_minutes"),
-        rnd(mean_of("fare"), 2).alias("avg_fare_usd"),
-        rnd(mean_of("tip"), 2).alias("avg_tip_usd"),
-        rnd(total_of("total"), 2).alias("total_revenue_usd"),
-        rnd(mean_of("passengers"), 1).alias("avg_passengers"),
+        rounded(mean_sql("distance"), 2, "avg_distance_miles"),
+        rounded(mean_sql("duration"), 1, "avg_duration_minutes"),
+        rounded(mean_sql("fare"), 2, "avg_fare_usd"),
+        rounded(mean_sql("tip"), 2, "avg_tip_usd"),
+        rounded(total_sql("total"), 2, "total_revenue_usd"),
+        rounded(mean_sql("passengers"), 1, "avg_passengers"),
     )
 
 
@@ -109,12 +112,12 @@ def mart_daily_kpis(enriched: DataFrame) -> DataFrame:
     return partials(enriched, ["trip_date"]).select(
         "trip_date",
         F.col("n_trips").alias("total_trips"),
-        rnd(total_of("total"), 2).alias("total_revenue_usd"),
-        rnd(total_of("tip"), 2).alias("total_tip_usd"),
-        rnd(mean_of("fare"), 2).alias("avg_fare_usd"),
-        rnd(mean_of("duration"), 1).alias("avg_duration_minutes"),
-        rnd(mean_of("tip_pct"), 4).alias("avg_tip_pct"),
-        rnd(exact_ratio(F.col("n_airport"), F.col("n_trips")), 4).alias("airport_trip_share"),
+        rounded(total_sql("total"), 2, "total_revenue_usd"),
+        rounded(total_sql("tip"), 2, "total_tip_usd"),
+        rounded(mean_sql("fare"), 2, "avg_fare_usd"),
+        rounded(mean_sql("duration"), 1, "avg_duration_minutes"),
+        rounded(mean_sql("tip_pct"), 4, "avg_tip_pct"),
+        rounded(ratio_sql("n_airport", "n_trips"), 4, "airport_trip_share"),
     )
 
 
@@ -151,9 +154,9 @@ def mart_hourly_patterns(enriched: DataFrame) -> DataFrame:
         "pickup_day_of_week",
         "pickup_hour",
         F.col("n_trips").alias("total_trips"),
-        rnd(exact_ratio(F.col("n_trips"), F.col("n_dates")), 1).alias("avg_trips_per_day"),
-        rnd(mean_of("fare"), 2).alias("avg_fare_usd"),
-        rnd(mean_of("tip_pct"), 4).alias("avg_tip_pct"),
+        rounded(ratio_sql("n_trips", "n_dates"), 1, "avg_trips_per_day"),
+        rounded(mean_sql("fare"), 2, "avg_fare_usd"),
+        rounded(mean_sql("tip_pct"), 4, "avg_tip_pct"),
     )
 
 
@@ -172,9 +175,11 @@ def mart_payment_mix(enriched: DataFrame) -> DataFrame:
         "payment_method",
         "pickup_hour",
         F.col("n_trips").alias("total_trips"),
-        rnd(mean_of("tip"), 2).alias("avg_tip_usd"),
-        rnd(mean_of("tip_pct"), 4).alias("avg_tip_pct"),
-        rnd(share_of_total("n_trips", ["pickup_borough", "pickup_hour"]), 4).alias("payment_share"),
+        rounded(mean_sql("tip"), 2, "avg_tip_usd"),
+        rounded(mean_sql("tip_pct"), 4, "avg_tip_pct"),
+        rounded(
+            ratio_sql("n_trips", "sum(n_trips) OVER (PARTITION BY pickup_borough, pickup_hour)"), 4, "payment_share"
+        ),
     )
 
 

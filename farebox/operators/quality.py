@@ -297,15 +297,23 @@ def dq_revenue_reconciles(summary: DataFrame, enriched: DataFrame, per_row: floa
 # The whole suite --------------------------------------------------------------
 
 
-def _fused(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """One aggregate counting the rows that fail each check: (check, failures)."""
-    row = df.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"c{i}") for i, pred in enumerate(checks.values())])
-    pairs = F.array(*[F.struct(F.lit(name).alias("check"), F.col(f"c{i}").alias("failures")) for i, name in enumerate(checks)])
-    return row.select(F.explode(pairs).alias("p")).select("p.check", "p.failures")
+def _fused_row(df: DataFrame, checks: dict[str, Column], extra: Sequence[Column] = ()) -> DataFrame:
+    """One aggregate row: ``extra`` columns plus, per check, its failing-row
+    count in column ``c<i>``."""
+    return df.agg(*extra, *[F.count_if(F.coalesce(p, F.lit(False))).alias(f"c{i}") for i, p in enumerate(checks.values())])
+
 
+def _unfold(row: DataFrame, relation: str, checks: dict[str, Column]) -> DataFrame:
+    """(relation, check, failures) rows from a ``_fused_row`` result."""
+    pairs = ", ".join(f"'{name}', CAST(c{i} AS BIGINT)" for i, name in enumerate(checks))
+    return row.select(
+        F.lit(relation).alias("relation"), F.expr(f"stack({len(checks)}, {pairs})").alias("check", "failures")
+    )
 
-def _rows(relation: str, counts: DataFrame) -> DataFrame:
-    return counts.select(F.lit(relation).alias("relation"), F.col("check"), F.col("failures").cast("long"))
+
+def _fused(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """(check, failures) for checks of one relation, from one aggregate."""
+    return _unfold(_fused_row(df, checks), "", checks).select("check", "failures")
 
 
 def _count_of(relation: str, check: str, df: DataFrame) -> DataFrame:
@@ -314,6 +322,14 @@ def _count_of(relation: str, check: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _flag(relation: str, check: str, row: DataFrame, failed: Column) -> DataFrame:
+    return row.select(
+        F.lit(relation).alias("relation"),
+        F.lit(check).alias("check"),
+        F.when(F.coalesce(failed, F.lit(False)), 1).otherwise(0).cast("long").alias("failures"),
+    )
+
+
 def dq_report(
     staged: DataFrame,
     zones: DataFrame,
@@ -369,21 +385,48 @@ def dq_report(
     payment_checks["accepted_values:payment_method"] = outside("payment_method", METHODS)
     daily_checks = {f"not_null:{c}": F.col(c).isNull() for c in daily.columns}
 
+    # Each trip relation is aggregated once; row counts and revenue for the
+    # reconciliations ride along in the same pass and reach the mart checks
+    # as one struct-valued scalar subquery.
+    count = F.count(F.lit(1))
+    staged_row = _fused_row(with_known_flags(staged, zones, loc), staged_checks, [count.alias("rows")])
+    enriched_row = _fused_row(
+        with_known_flags(enriched, zones, loc),
+        enriched_checks,
+        [count.alias("rows"), F.sum(units(F.col("total_amount"))).alias("revenue_units")],
+    )
+    trips = enriched_row.select(F.struct("rows", "revenue_units")).scalar()
+    staged_rows = staged_row.select("rows").scalar()
+    summary_row = _fused_row(
+        with_known_flags(summary, zones, ["pickup_location_id"]),
+        summary_checks,
+        [
+            F.sum("total_trips").alias("mart_trips"),
+            F.sum(units(F.col("total_revenue_usd"))).alias("mart_units"),
+            count.alias("mart_rows"),
+        ],
+    )
+    mart_revenue, trip_revenue = units_value(F.col("mart_units")), units_value(trips["revenue_units"])
     parts = [
-        _rows("stg_yellow_trips", _fused(with_known_flags(staged, zones, loc), staged_checks)),
-        _rows("stg_taxi_zones", _fused(zones, zone_checks)),
+        _unfold(staged_row, "stg_yellow_trips", staged_checks),
+        _unfold(_fused_row(zones, zone_checks), "stg_taxi_zones", zone_checks),
         _count_of("stg_taxi_zones", "unique:location_id", dq_unique(zones)),
-        _rows("int_trips_enriched", _fused(with_known_flags(enriched, zones, loc), enriched_checks)),
-        _count_of("int_trips_enriched", "no_fanout", dq_no_fanout(staged, enriched)),
-        _rows("mart_trip_summary", _fused(with_known_flags(summary, zones, ["pickup_location_id"]), summary_checks)),
+        _unfold(enriched_row, "int_trips_enriched", enriched_checks),
+        _flag("int_trips_enriched", "no_fanout", enriched_row, F.col("rows") != staged_rows),
+        _unfold(summary_row, "mart_trip_summary", summary_checks),
         _count_of("mart_trip_summary", "summary_grain", dq_summary_grain(summary)),
-        _count_of("mart_trip_summary", "count_reconciles", dq_count_reconciles(summary, enriched)),
-        _count_of("mart_trip_summary", "revenue_reconciles", dq_revenue_reconciles(summary, enriched)),
-        _rows("mart_daily_kpis", _fused(daily, daily_checks)),
+        _flag("mart_trip_summary", "count_reconciles", summary_row, F.col("mart_trips") != trips["rows"]),
+        _flag(
+            "mart_trip_summary",
+            "revenue_reconciles",
+            summary_row,
+            F.abs(mart_revenue - trip_revenue) > F.col("mart_rows") * F.lit(0.01),
+        ),
+        _unfold(_fused_row(daily, daily_checks), "mart_daily_kpis", daily_checks),
         _count_of("mart_daily_kpis", "daily_grain", dq_daily_grain(daily)),
-        _rows("mart_hourly_patterns", _fused(hourly, hourly_checks)),
+        _unfold(_fused_row(hourly, hourly_checks), "mart_hourly_patterns", hourly_checks),
         _count_of("mart_hourly_patterns", "hourly_grain", dq_hourly_grain(hourly)),
-        _rows("mart_payment_mix", _fused(payment, payment_checks)),
+        _unfold(_fused_row(payment, payment_checks), "mart_payment_mix", payment_checks),
         _count_of("mart_payment_mix", "payment_grain", dq_payment_grain(payment)),
         _count_of("mart_payment_mix", "shares_sum_to_one", dq_shares_sum_to_one(payment)),
     ]

@@ -24,7 +24,7 @@ from farebox.operators.staging import stage_trips as _stage_trips
 from farebox.operators.staging import stage_zones as _stage_zones
 from farebox.plans import jobs
 from farebox.sources import readers, store
-from farebox.streaming.daily_kpis import checkpoint_root, run_daily_kpis_stream, stream_names
+from farebox.streaming.daily_kpis import run_daily_kpis_stream, stream_names
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -370,10 +370,11 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPIs from the trip records consumed as a file stream."""
     source = f"{data_dir.rstrip('/')}/trip_records*.parquet"
     name = stream_names(source, DEFAULT_START, DEFAULT_END)
+    root = _store(spark, data_dir)
     return run_daily_kpis_stream(
         spark,
         source,
         zones(spark, data_dir),
-        store.table_path(_store(spark, data_dir), "stream", name),
-        f"{checkpoint_root(spark)}/{name}",
+        store.table_path(root, "stream", name),
+        store.table_path(root, "stream", f"_checkpoints/{name}"),
     )

@@ -9,6 +9,7 @@ a failure part-way leaves the same tables as an uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -121,13 +122,17 @@ def read_marts(spark: SparkSession, target: str, names: list[str] | None = None)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), so later stages survive lost executors
-    without recomputing it from the input files."""
+    """Materialize ``df`` as a parquet table in the cluster's shared checkpoint
+    folder (``spark.checkpoint.dir``) and read it back, so later stages
+    survive lost executors without recomputing it from the input files.
+
+    Writing a table runs the plan once; ``DataFrame.checkpoint`` would run it
+    twice (once to count, once to write) unless it were also cached.
+    """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/farebox-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

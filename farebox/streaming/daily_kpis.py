@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.enrich import enrich_trips
@@ -47,8 +48,10 @@ def run_daily_kpis_stream(
     or glob of parquet files), keep ``output_path`` equal to the daily mart of
     everything consumed so far, and return that table.
 
-    A rerun with the same checkpoint resumes where the last run stopped:
-    files already consumed are neither lost nor counted twice.
+    ``checkpoint_path`` holds the stream's progress and state; keep it on
+    shared storage next to the output, since the two describe the same
+    consumed files. A rerun with the same checkpoint resumes where the last
+    run stopped: files already consumed are neither lost nor counted twice.
     """
     schema = spark.read.parquet(trips_source).schema
     stream = (
@@ -69,16 +72,13 @@ def run_daily_kpis_stream(
         .start()
     )
     query.awaitTermination()
-    return store.read_table(spark, output_path)
+    try:
+        return store.read_table(spark, output_path)
+    except AnalysisException:
+        # No file has arrived yet: no dates.
+        return spark.createDataFrame([], kpis.schema)
 
 
 def stream_names(*parts: str) -> str:
     """A stable folder name for one stream's checkpoint and output."""
     return "daily_kpis-" + hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming state")
-    return folder.rstrip("/")
