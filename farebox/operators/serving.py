@@ -156,7 +156,11 @@ def monthly_top_zones(summary: DataFrame, limit: int = 10) -> DataFrame:
         F.sum("total_trips").alias("total_trips"),
     )
     w = Window.partitionBy("month").orderBy(*_revenue_order())
-    return grouped.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= limit)
+    return (
+        grouped.select("*", F.row_number().over(w).alias("rank"))
+        .where(F.col("rank") <= limit)
+        .select("month", "rank", "pickup_zone", "pickup_borough", "total_revenue_usd", "total_trips")
+    )
 
 
 def date_bounds(daily: DataFrame) -> DataFrame:

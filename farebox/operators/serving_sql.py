@@ -56,6 +56,19 @@ MONTH_TOP_ZONES_SQL = over_marts(
     _BY_NAME.format(where="WHERE strftime(trip_date, '%Y-%m') = '2024-01'", limit=10)
 )
 
+MONTHLY_TOP_ZONES_SQL = over_marts("""
+SELECT * FROM (
+  SELECT month,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY total_revenue_usd DESC,
+                                 pickup_zone NULLS LAST, pickup_borough NULLS LAST) AS INTEGER) AS rank,
+         pickup_zone, pickup_borough, total_revenue_usd, total_trips
+  FROM (SELECT strftime(trip_date, '%Y-%m') AS month, pickup_zone, pickup_borough,
+               CAST(sum(CAST(total_revenue_usd AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue_usd,
+               CAST(sum(total_trips) AS BIGINT) AS total_trips
+        FROM mart_trip_summary GROUP BY 1, 2, 3) g) r
+WHERE rank <= 10
+""")
+
 DATE_BOUNDS_SQL = over_marts(
     "SELECT min(trip_date) AS min_date, max(trip_date) AS max_date FROM mart_daily_kpis"
 )

@@ -133,6 +133,11 @@ def month_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.month_top_zones(mart_trip_summary(spark, data_dir))
 
 
+def monthly_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every month, its ten top zones by revenue with their rank."""
+    return S.monthly_top_zones(mart_trip_summary(spark, data_dir))
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.date_bounds(mart_daily_kpis(spark, data_dir))
 

@@ -23,6 +23,7 @@ CASES = {
     "explore_zones": (catalog.explore_zones, serving_sql.EXPLORE_ZONES_SQL, True),
     "top_zones_by_revenue": (catalog.top_zones_by_revenue, serving_sql.TOP_ZONES_BY_REVENUE_SQL, True),
     "month_top_zones": (catalog.month_top_zones, serving_sql.MONTH_TOP_ZONES_SQL, True),
+    "monthly_top_zones": (catalog.monthly_top_zones, serving_sql.MONTHLY_TOP_ZONES_SQL, False),
     "date_bounds": (catalog.date_bounds, serving_sql.DATE_BOUNDS_SQL, False),
     "distinct_boroughs": (catalog.distinct_boroughs, serving_sql.DISTINCT_BOROUGHS_SQL, True),
     "distinct_months": (catalog.distinct_months, serving_sql.DISTINCT_MONTHS_SQL, True),
