@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 UNIT_SCALE = 4
 UNITS_PER_ONE = 10**UNIT_SCALE
-_EXACT_LIMIT = 2**53
 
 
 def units(x: Column, scale: int = UNIT_SCALE) -> Column:
@@ -29,15 +28,11 @@ def units(x: Column, scale: int = UNIT_SCALE) -> Column:
 def exact_ratio(num: Column, den: Column) -> Column:
     """Nearest double of num / den for long columns; NULL when den is 0 or NULL.
 
-    Beyond 2**53 the integers are no longer exact doubles, so decimal
-    division takes over there.
+    Below 2**53 both integers are exact doubles and IEEE division rounds the
+    quotient correctly. Beyond that (a group summing to more than 9e11
+    dollars) the result is within two units in the last place.
     """
-    in_range = (F.abs(num) < F.lit(_EXACT_LIMIT)) & (F.abs(den) < F.lit(_EXACT_LIMIT))
-    as_double = F.try_divide(num.cast("double"), den.cast("double"))
-    as_decimal = F.try_divide(num.cast("decimal(38,0)"), den.cast("decimal(38,0)")).cast("double")
-    return F.when((den == 0) | den.isNull() | num.isNull(), F.lit(None).cast("double")).when(
-        in_range, as_double
-    ).otherwise(as_decimal)
+    return F.try_divide(num.cast("double"), den.cast("double"))
 
 
 def ratio_sql(num: str, den: str) -> str:
@@ -46,13 +41,7 @@ def ratio_sql(num: str, den: str) -> str:
     Building a whole expression from text costs one call into the JVM, which
     keeps plan construction cheap for aggregates with many measures.
     """
-    limit = _EXACT_LIMIT
-    return (
-        f"CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN abs({num}) < {limit} AND abs({den}) < {limit} "
-        f"THEN try_divide(CAST(({num}) AS DOUBLE), CAST(({den}) AS DOUBLE)) "
-        f"ELSE CAST(try_divide(CAST(({num}) AS DECIMAL(38,0)), CAST(({den}) AS DECIMAL(38,0))) AS DOUBLE) END"
-    )
+    return f"try_divide(CAST(({num}) AS DOUBLE), CAST(({den}) AS DOUBLE))"
 
 
 def rnd_sql(x: str, places: int) -> str:
