@@ -11,7 +11,7 @@ division is correctly rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 UNIT_SCALE = 4
@@ -83,3 +83,9 @@ def weighted_mean(value: Column, weight: Column, scale: int = UNIT_SCALE) -> Col
 def exact_sum(value: Column, scale: int = UNIT_SCALE) -> Column:
     """Aggregate: the exact sum of a column with at most ``scale`` decimals, as the nearest double."""
     return units_value(F.sum(units(value, scale)), scale)
+
+
+def share_of_total(value: str, partition_by: list[str]) -> Column:
+    """value / sum(value) over its partition (the whole partition, no order),
+    exact for integer values. Meant for aggregated rows, not raw trips."""
+    return exact_ratio(F.col(value), F.sum(value).over(Window.partitionBy(*partition_by)))

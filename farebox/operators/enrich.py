@@ -59,7 +59,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if _SMALL_PLANS[key] else df
 
 
-def _zone_side(zones: DataFrame, key: str, prefix: str) -> DataFrame:
+def _zone_side(zones: DataFrame, prefix: str) -> DataFrame:
     return zones.select(
         F.col("location_id").alias(f"{prefix}_zone_key"),
         F.col("zone_name").alias(f"{prefix}_zone"),
@@ -69,7 +69,7 @@ def _zone_side(zones: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Left join adding pickup_zone and pickup_borough; unmatched trips stay."""
-    side = _zone_side(zones, "pickup_location_id", "pickup")
+    side = _zone_side(zones, "pickup")
     return trips.join(
         side, trips["pickup_location_id"].cast("long") == side["pickup_zone_key"], "left"
     ).drop("pickup_zone_key")
@@ -77,7 +77,7 @@ def join_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def join_dropoff_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Left join adding dropoff_zone and dropoff_borough; unmatched trips stay."""
-    side = _zone_side(zones, "dropoff_location_id", "dropoff")
+    side = _zone_side(zones, "dropoff")
     return trips.join(
         side, trips["dropoff_location_id"].cast("long") == side["dropoff_zone_key"], "left"
     ).drop("dropoff_zone_key")

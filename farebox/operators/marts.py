@@ -18,11 +18,11 @@ Each ``mart_*`` function accepts enriched trips or a rollup of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_key, weekday_name, weekday_order
-from farebox.functions.numeric import exact_ratio, ratio_sql, rnd_sql, units
+from farebox.functions.numeric import ratio_sql, rnd_sql, units
 
 # Measure name -> (enriched column, decimals held exactly).
 MEASURES = {
@@ -160,11 +160,6 @@ def mart_hourly_patterns(enriched: DataFrame) -> DataFrame:
     )
 
 
-def share_of_total(value: str, partition_by: list[str]) -> Column:
-    """value / sum(value) over its partition, exact for integer values."""
-    return exact_ratio(F.col(value), F.sum(value).over(Window.partitionBy(*partition_by)))
-
-
 def mart_payment_mix(enriched: DataFrame) -> DataFrame:
     """Per pickup borough, payment method and hour over the whole period:
     trips, mean tip and tip rate, and the method's share of its borough-hour.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import WEEKDAYS, in_month, month_key, weekday_order
-from farebox.functions.numeric import exact_ratio, units, units_mean, units_value, weighted_mean
+from farebox.functions.numeric import exact_ratio, exact_sum, share_of_total, units, units_mean, units_value, weighted_mean
 
 DEFAULT_DATE = "2024-01-01"
 DEFAULT_MONTH = "2024-01"
@@ -124,7 +124,7 @@ def explore_zones(
 
 def _revenue_by_zone_name(summary: DataFrame) -> DataFrame:
     return summary.groupBy("pickup_zone", "pickup_borough").agg(
-        units_value(F.sum(units(F.col("total_revenue_usd")))).alias("total_revenue_usd"),
+        exact_sum(F.col("total_revenue_usd")).alias("total_revenue_usd"),
         F.sum("total_trips").alias("total_trips"),
     )
 
@@ -152,7 +152,7 @@ def monthly_top_zones(summary: DataFrame, limit: int = 10) -> DataFrame:
     """For every month at once, its top zones by revenue with their rank."""
     by_month = summary.select("*", month_key(F.col("trip_date")).alias("month"))
     grouped = by_month.groupBy("month", "pickup_zone", "pickup_borough").agg(
-        units_value(F.sum(units(F.col("total_revenue_usd")))).alias("total_revenue_usd"),
+        exact_sum(F.col("total_revenue_usd")).alias("total_revenue_usd"),
         F.sum("total_trips").alias("total_trips"),
     )
     w = Window.partitionBy("month").orderBy(*_revenue_order())
@@ -181,8 +181,8 @@ def overall_kpis(daily: DataFrame) -> DataFrame:
     w = F.col("total_trips")
     return daily.agg(
         F.sum("total_trips").alias("total_trips"),
-        units_value(F.sum(units(F.col("total_revenue_usd")))).alias("total_revenue_usd"),
-        units_value(F.sum(units(F.col("total_tip_usd")))).alias("total_tip_usd"),
+        exact_sum(F.col("total_revenue_usd")).alias("total_revenue_usd"),
+        exact_sum(F.col("total_tip_usd")).alias("total_tip_usd"),
         weighted_mean(F.col("avg_fare_usd"), w).alias("avg_fare_usd"),
         weighted_mean(F.col("avg_duration_minutes"), w).alias("avg_duration_minutes"),
     )
@@ -192,7 +192,7 @@ def _month_figures() -> list:
     w = F.col("total_trips")
     return [
         F.sum("total_trips").alias("total_trips"),
-        units_value(F.sum(units(F.col("total_revenue_usd")))).alias("total_revenue_usd"),
+        exact_sum(F.col("total_revenue_usd")).alias("total_revenue_usd"),
         weighted_mean(F.col("avg_fare_usd"), w).alias("avg_fare_usd"),
         weighted_mean(F.col("avg_duration_minutes"), w).alias("avg_duration_minutes"),
         weighted_mean(F.col("airport_trip_share"), w).alias("airport_trip_share"),
@@ -287,7 +287,7 @@ def payment_mix_by_borough(payment_mix: DataFrame) -> DataFrame:
         F.sum(units(F.col("avg_tip_usd")) * F.col("total_trips")).alias("tip_units"),
         F.count("avg_tip_usd").alias("tipped_rows"),
     )
-    share = exact_ratio(F.col("total_trips"), F.sum("total_trips").over(Window.partitionBy("pickup_borough")))
+    share = share_of_total("total_trips", ["pickup_borough"])
     avg_tip = F.when(F.col("tipped_rows") > 0, units_mean(F.col("tip_units"), F.col("total_trips")))
     return grouped.select(
         "pickup_borough", "payment_method", "total_trips", avg_tip.alias("avg_tip_usd"), share.alias("trip_share")
@@ -299,5 +299,5 @@ def payment_mix_by_hour(payment_mix: DataFrame, borough: str | None = None) -> D
     applies before shares are taken."""
     rows = payment_mix if borough is None else payment_mix.where(F.col("pickup_borough") == F.lit(borough))
     grouped = rows.groupBy("pickup_hour", "payment_method").agg(F.sum("total_trips").alias("total_trips"))
-    share = exact_ratio(F.col("total_trips"), F.sum("total_trips").over(Window.partitionBy("pickup_hour")))
+    share = share_of_total("total_trips", ["pickup_hour"])
     return grouped.select("pickup_hour", "payment_method", "total_trips", share.alias("trip_share"))

@@ -8,6 +8,8 @@ Staging is a narrow transformation: no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,20 @@ def project_trips(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def narrow_period(start: str, end: str, lo: str, hi: str) -> tuple[str, str]:
+    """The part of the period [start, end) inside [lo, hi), as wall-clock texts.
+
+    Queries that only need some dates stage just those pickups, so the range
+    reaches the parquet scan as a bare comparison and row groups outside it
+    are skipped by their statistics. An empty overlap gives an empty range.
+    """
+    fmt = "%Y-%m-%d %H:%M:%S"
+    a = max(dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(lo))
+    b = min(dt.datetime.fromisoformat(end), dt.datetime.fromisoformat(hi))
+    b = max(a, b)
+    return a.strftime(fmt), b.strftime(fmt)
+
+
 def period_rule(start: str = DEFAULT_START, end: str = DEFAULT_END) -> Column:
     """start <= pickup < end on wall-clock time; the dropoff is not bounded."""
     pickup = F.col("pickup_at")

@@ -10,6 +10,8 @@ a DataFrame. Jobs that store tables write under the session's store root
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import marts as M
@@ -18,7 +20,8 @@ from farebox.operators import quality as Q
 from farebox.operators import threads as T
 from farebox.operators import serving as S
 from farebox.operators.enrich import enrich_trips as _enrich
-from farebox.operators.staging import DEFAULT_END, DEFAULT_START
+from farebox.functions.calendar import parse_month
+from farebox.operators.staging import DEFAULT_END, DEFAULT_START, narrow_period
 from farebox.operators.staging import rejected_trip_counts as _rejected
 from farebox.operators.staging import stage_trips as _stage_trips
 from farebox.operators.staging import stage_zones as _stage_zones
@@ -109,12 +112,35 @@ def mart_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serving --------------------------------------------------------------------
 
 
+def _summary_of_dates(spark: SparkSession, data_dir: str, lo: str, hi: str) -> DataFrame:
+    """mart_trip_summary rows of dates in [lo, hi) only, staging just those pickups."""
+    start, end = narrow_period(DEFAULT_START, DEFAULT_END, lo, hi)
+    staged = _stage_trips(trips(spark, data_dir), start, end)
+    return M.mart_trip_summary(_enrich(staged, stage_zones(spark, data_dir)))
+
+
+def _day(date: str) -> tuple[str, str]:
+    d = dt.date.fromisoformat(date)
+    return f"{d} 00:00:00", f"{d + dt.timedelta(days=1)} 00:00:00"
+
+
+def _month(month: str) -> tuple[str, str]:
+    first, following = parse_month(month)
+    return f"{first} 00:00:00", f"{following} 00:00:00"
+
+
+def _daily_of_month(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    start, end = narrow_period(DEFAULT_START, DEFAULT_END, *_month(month))
+    staged = _stage_trips(trips(spark, data_dir), start, end)
+    return M.mart_daily_kpis(_enrich(staged, stage_zones(spark, data_dir)))
+
+
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.zone_summary(mart_trip_summary(spark, data_dir))
+    return S.zone_summary(_summary_of_dates(spark, data_dir, *_day(S.DEFAULT_DATE)))
 
 
 def busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.busiest_zones(mart_trip_summary(spark, data_dir))
+    return S.busiest_zones(_summary_of_dates(spark, data_dir, *_day(S.DEFAULT_DATE)))
 
 
 def daily_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +156,7 @@ def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.month_top_zones(mart_trip_summary(spark, data_dir))
+    return S.month_top_zones(_summary_of_dates(spark, data_dir, *_month(S.DEFAULT_MONTH)))
 
 
 def monthly_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +181,7 @@ def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.month_kpis(mart_daily_kpis(spark, data_dir))
+    return S.month_kpis(_daily_of_month(spark, data_dir, S.DEFAULT_MONTH))
 
 
 def monthly_kpis_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +213,7 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.month_trend(mart_daily_kpis(spark, data_dir))
+    return S.month_trend(_daily_of_month(spark, data_dir, S.DEFAULT_MONTH))
 
 
 def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
