@@ -89,6 +89,21 @@ def _flatten_strip_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: flatten_json(None if pd.isna(t) else t, strip=True))
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _flatten_each_strip_udf(lists: pd.Series) -> pd.Series:
+    return lists.map(
+        lambda items: None
+        if items is None
+        else [flatten_json(None if t is None else t, strip=True) for t in items]
+    )
+
+
 def flatten_rich_text(json_text: Column, strip: bool = False) -> Column:
     """Plain text of a rich-text node held as JSON text; '' for NULL."""
     return (_flatten_strip_udf if strip else _flatten_udf)(json_text)
+
+
+def flatten_each_stripped(json_texts: Column) -> Column:
+    """For an array of rich-text JSON texts, the array of their stripped plain
+    texts, in order; one UDF call per row handles a whole comment list."""
+    return _flatten_each_strip_udf(json_texts)

@@ -3,19 +3,20 @@
 An export row is (issue_key, exported_at, payload) where the payload is the
 tracker's JSON for one issue. The JSON is parsed on the JVM with a declared
 schema; only the rich-text subtrees (description and comment bodies) go
-through the Python flattener. Every per-issue step is keyed by issue_key:
-one issue's comments already travel together inside one payload, so grouping
-by issue never gathers more than one export's worth of data.
+through the Python flattener. The one shuffle picks each issue's latest
+export; after that an issue is one row holding its comment list, and the
+approval cut, transcript and bullets are computed inside that row with
+array functions. No step groups comments, so an issue with a huge thread
+costs no more than its own payload.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.richtext import flatten_rich_text
-from farebox.functions.text import ordered_join
+from farebox.functions.richtext import flatten_each_stripped, flatten_rich_text
 from farebox.sources import store
 from farebox.sources.schemas import ISSUE_PAYLOAD
 
@@ -24,8 +25,6 @@ APPROVAL_MARKER = "approved"
 NO_COMMENTS = "(no comments)"
 NO_REFINEMENTS = "(none — implement the ticket description as-is)"
 
-COMMENT_COLUMNS = ["issue_key", "summary", "description", "pos", "author", "body", "created"]
-
 
 def latest_issue_exports(exports: DataFrame) -> DataFrame:
     """One row per issue_key: its latest export. Repeated deliveries of one
@@ -62,69 +61,71 @@ def flatten_descriptions(latest: DataFrame) -> DataFrame:
     return _parsed(latest).select("issue_key", flatten_rich_text(F.col("p.fields.description")).alias("description_text"))
 
 
-def explode_comments(latest: DataFrame) -> DataFrame:
-    """Ordered comment rows of each issue's export.
+def issue_threads(latest: DataFrame) -> DataFrame:
+    """One row per issue: summary, stripped description and ``thread``, its
+    comments in list order as (pos, author, body, created) structs.
 
-    An issue whose comment list is missing or empty keeps one row with pos,
-    author, body and created NULL. Missing summary or created give '', a
-    missing author 'Unknown'; bodies and the description are flattened and
-    stripped of Unicode whitespace.
+    Missing summary or created give '', a missing or NULL author 'Unknown',
+    a missing body ''. Every later step works on this array inside the row,
+    so no comment is shuffled again after the latest export is chosen.
     """
-    issues = _parsed(latest).select(
+    comments = F.col("p.fields.comment.comments")
+    parsed = _parsed(latest).select(
         "issue_key",
         F.coalesce(F.col("p.fields.summary"), F.lit("")).alias("summary"),
         flatten_rich_text(F.col("p.fields.description"), strip=True).alias("description"),
-        F.col("p.fields.comment.comments").alias("comments"),
-    )
-    exploded = issues.select(
-        "issue_key", "summary", "description", F.posexplode_outer("comments").alias("pos", "c")
+        comments.alias("comments"),
+        flatten_each_stripped(F.transform(comments, lambda c: c["body"])).alias("bodies"),
     )
-    has = F.col("pos").isNotNull()
-    return exploded.select(
-        "issue_key",
-        "summary",
-        "description",
-        F.col("pos").cast("long").alias("pos"),
-        F.when(has, F.coalesce(F.col("c.author.displayName"), F.lit("Unknown"))).alias("author"),
-        F.when(has, flatten_rich_text(F.col("c.body"), strip=True)).alias("body"),
-        F.when(has, F.coalesce(F.col("c.created"), F.lit(""))).alias("created"),
+    thread = F.transform(
+        F.col("comments"),
+        lambda c, i: F.struct(
+            i.cast("long").alias("pos"),
+            F.coalesce(c["author"]["displayName"], F.lit("Unknown")).alias("author"),
+            F.element_at(F.col("bodies"), i + 1).alias("body"),
+            F.coalesce(c["created"], F.lit("")).alias("created"),
+        ),
     )
+    return parsed.select("issue_key", "summary", "description", thread.alias("thread"))
 
 
-def _with_refinement_flag(comments: DataFrame, marker: str) -> DataFrame:
-    """Comment rows with ``refines``: before the issue's last marker (or any
-    position when there is none) and not a marker itself."""
-    is_marker = F.lower(F.col("body")) == F.lit(marker)
-    last_marker = F.max(F.when(is_marker, F.col("pos"))).over(Window.partitionBy("issue_key"))
-    refines = F.col("pos").isNotNull() & ~F.coalesce(is_marker, F.lit(False)) & (
-        last_marker.isNull() | (F.col("pos") < last_marker)
-    )
-    return comments.select("*", refines.alias("refines"))
+def explode_comments(threads: DataFrame) -> DataFrame:
+    """Ordered comment rows of each issue. An issue whose comment list is
+    missing or empty keeps one row with pos, author, body and created NULL."""
+    return threads.select(
+        "issue_key", "summary", "description", F.explode_outer("thread").alias("c")
+    ).select("issue_key", "summary", "description", "c.pos", "c.author", "c.body", "c.created")
+
+
+def _refinements(thread: Column, marker: str) -> Column:
+    """The comments before the last marker (all of them without a marker),
+    markers removed, in list order."""
+
+    def is_marker(c: Column) -> Column:
+        return F.lower(c["body"]) == F.lit(marker)
+
+    last = F.array_max(F.transform(thread, lambda c: F.when(is_marker(c), c["pos"])))
+    return F.filter(thread, lambda c: (last.isNull() | (c["pos"] < last)) & ~is_marker(c))
 
 
-def comments_before_approval(comments: DataFrame, marker: str = APPROVAL_MARKER) -> DataFrame:
+def comments_before_approval(threads: DataFrame, marker: str = APPROVAL_MARKER) -> DataFrame:
     """Per issue, the comments before the last approval marker, markers removed;
     all comments when there is no marker. Order is list position."""
-    flagged = _with_refinement_flag(comments.where(F.col("pos").isNotNull()), marker)
-    return flagged.where("refines").select("issue_key", "pos", "author", "body", "created")
+    kept = threads.select("issue_key", F.explode(_refinements(F.col("thread"), marker)).alias("c"))
+    return kept.select("issue_key", "c.pos", "c.author", "c.body", "c.created")
 
 
-def thread_digest(comments: DataFrame, marker: str = APPROVAL_MARKER) -> DataFrame:
+def thread_digest(threads: DataFrame, marker: str = APPROVAL_MARKER) -> DataFrame:
     """Per issue: the transcript ('[created] author: body' lines) and the
-    refinement bullets ('- body'), with a placeholder for each empty part.
-    The marker window and the grouping share one partitioning by issue_key."""
-    flagged = _with_refinement_flag(comments, marker)
-    has = F.col("pos").isNotNull()
-    line = F.concat(F.lit("["), F.col("created"), F.lit("] "), F.col("author"), F.lit(": "), F.col("body"))
-    bullet = F.concat(F.lit("- "), F.col("body"))
-    grouped = flagged.groupBy("issue_key").agg(
-        ordered_join(has, F.col("pos"), line).alias("transcript"),
-        F.count("pos").alias("n_comments"),
-        ordered_join(F.col("refines"), F.col("pos"), bullet).alias("refinements"),
-        F.count_if(F.col("refines")).alias("n_refinements"),
+    refinement bullets ('- body'), with a placeholder for each empty part."""
+    thread = F.coalesce(F.col("thread"), F.array())
+    lines = F.transform(
+        thread, lambda c: F.concat(F.lit("["), c["created"], F.lit("] "), c["author"], F.lit(": "), c["body"])
     )
-    return grouped.select(
+    kept = _refinements(thread, marker)
+    bullets = F.transform(kept, lambda c: F.concat(F.lit("- "), c["body"]))
+    return threads.select(
         "issue_key",
-        F.when(F.col("n_comments") > 0, F.col("transcript")).otherwise(F.lit(NO_COMMENTS)).alias("transcript"),
-        F.when(F.col("n_refinements") > 0, F.col("refinements")).otherwise(F.lit(NO_REFINEMENTS)).alias("refinements"),
+        F.when(F.size(thread) > 0, F.array_join(lines, "\n")).otherwise(F.lit(NO_COMMENTS)).alias("transcript"),
+        F.when(F.size(kept) > 0, F.array_join(bullets, "\n")).otherwise(F.lit(NO_REFINEMENTS)).alias("refinements"),
     )

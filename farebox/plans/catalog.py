@@ -357,8 +357,12 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.latest_issue_exports(issue_exports(spark, data_dir))
 
 
+def _threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.issue_threads(_latest(spark, data_dir))
+
+
 def explode_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.explode_comments(_latest(spark, data_dir))
+    return T.explode_comments(_threads(spark, data_dir))
 
 
 def flatten_rich_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,11 +370,11 @@ def flatten_rich_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comments_before_approval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.comments_before_approval(explode_comments(spark, data_dir))
+    return T.comments_before_approval(_threads(spark, data_dir))
 
 
 def thread_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.thread_digest(explode_comments(spark, data_dir))
+    return T.thread_digest(_threads(spark, data_dir))
 
 
 # Digests --------------------------------------------------------------------

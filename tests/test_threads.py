@@ -185,9 +185,9 @@ def test_approval_cut_examples(spark):
         ("A-6", "2024-01-01", {"fields": {"comment": {"comments": [_comment(b) for b in ["x", "approved", "y"]]}}}),
         ("A-7", "2024-01-01", {"fields": {"comment": {"comments": [_comment("approved."), _comment("not approved")]}}}),
     ]
-    comments = threads.explode_comments(threads.latest_issue_exports(_exports(spark, rows)))
+    issues = threads.issue_threads(threads.latest_issue_exports(_exports(spark, rows)))
     kept = {}
-    for r in threads.comments_before_approval(comments).collect():
+    for r in threads.comments_before_approval(issues).collect():
         kept.setdefault(r.issue_key, []).append(r.body)
     assert kept == {"A-3": ["x"], "A-4": ["x", "y"], "A-5": ["x", "y"], "A-6": ["x"], "A-7": ["approved.", "not approved"]}
 
@@ -200,8 +200,8 @@ def test_explode_defaults_and_digest_placeholders(spark):
         ("B-2", "2024-02-01", {"fields": {"summary": "new", "comment": {"comments": [_comment("early"), {"body": None}]}}}),
         ("B-3", "2024-01-01", {"fields": {"description": None, "comment": {"comments": [{"author": None, "body": doc(para(text("​z")))}]}}}),
     ]
-    comments = threads.explode_comments(threads.latest_issue_exports(_exports(spark, rows)))
-    got = sorted(tuple(r) for r in comments.collect())
+    issues = threads.issue_threads(threads.latest_issue_exports(_exports(spark, rows)))
+    got = sorted(tuple(r) for r in threads.explode_comments(issues).collect())
     assert got == sorted(
         [
             ("B-1", "", "", None, None, None, None),
@@ -211,7 +211,7 @@ def test_explode_defaults_and_digest_placeholders(spark):
         ],
         key=str,
     )
-    digest = {r.issue_key: (r.transcript, r.refinements) for r in threads.thread_digest(comments).collect()}
+    digest = {r.issue_key: (r.transcript, r.refinements) for r in threads.thread_digest(issues).collect()}
     assert digest["B-1"] == ("(no comments)", "(none — implement the ticket description as-is)")
     assert digest["B-2"] == ("[t1] Ann: early\n[] Unknown: ", "- early\n- ")
 
