@@ -89,13 +89,26 @@ def with_zones(staged: DataFrame, zones: DataFrame, broadcast_max_rows: int = BR
     return staged.transform(join_pickup_zone, dim).transform(join_dropoff_zone, dim)
 
 
+def time_grain_columns(pickup: str = "pickup_at") -> dict:
+    """trip_date, pickup_hour (0-23) and the full English weekday, all from the
+    wall-clock pickup time."""
+    at = F.col(pickup)
+    return {
+        "trip_date": trip_date(at),
+        "pickup_hour": hour_of(at),
+        "pickup_day_of_week": weekday_name(trip_date(at)),
+    }
+
+
+def time_grains(trips: DataFrame, pickup: str = "pickup_at") -> DataFrame:
+    """``trips`` with its time grain columns added."""
+    return trips.select("*", *[c.alias(n) for n, c in time_grain_columns(pickup).items()])
+
+
 def enrichment_columns() -> dict:
     """Derived columns of the enriched grain by name, over staged columns plus zones."""
-    pickup = F.col("pickup_at")
     return {
-        "trip_date": trip_date(pickup),
-        "pickup_hour": hour_of(pickup),
-        "pickup_day_of_week": weekday_name(trip_date(pickup)),
+        **time_grain_columns(),
         "payment_method": payment_method(F.col("payment_type")),
         "tip_pct": tip_pct(F.col("tip_amount"), F.col("fare_amount")),
         "avg_speed_mph": avg_speed_mph(F.col("trip_distance"), F.col("trip_duration_minutes")),

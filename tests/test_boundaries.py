@@ -197,3 +197,11 @@ def test_exact_mean_tie_rounds_half_away(spark):
     enriched = enrich_trips(stage_trips(trips_df(spark, rows)), stage_zones(zones_df(spark)))
     (r,) = mart_trip_summary(enriched.repartition(3)).select(F.col("avg_tip_usd")).collect()
     assert r.avg_tip_usd == 3.17
+
+
+def test_time_grains(spark):
+    from farebox.operators.enrich import time_grains
+
+    rows = [trip(tpep_pickup_datetime=ts("2024-01-07 23:59:59"), tpep_dropoff_datetime=ts("2024-01-08 00:05:00"))]
+    (r,) = time_grains(stage_trips(trips_df(spark, rows))).collect()
+    assert (r.trip_date, r.pickup_hour, r.pickup_day_of_week) == (dt.date(2024, 1, 7), 23, "Sunday")
