@@ -121,6 +121,15 @@ def read_marts(spark: SparkSession, target: str, names: list[str] | None = None)
     return out
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or
+    the folder given to ``SparkContext.setCheckpointDir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+    return folder.rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a parquet table in the cluster's shared checkpoint
     folder (``spark.checkpoint.dir``) and read it back, so later stages
@@ -130,9 +139,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     twice (once to count, once to write) unless it were also cached.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    path = f"{folder.rstrip('/')}/farebox-{uuid.uuid4().hex}"
+    path = f"{checkpoint_folder(spark)}/farebox-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
