@@ -36,7 +36,9 @@ def build_marts(
 
 @dataclass
 class MonthlyReport:
-    """The four tables behind the monthly board report."""
+    """The four tables behind the monthly board report: headline KPIs (one
+    row, with the month and its label such as 'January 2024'), the daily
+    trend, the top revenue zones and the hourly patterns."""
 
     kpis: DataFrame
     trend: DataFrame
@@ -47,11 +49,14 @@ class MonthlyReport:
 def monthly_report(daily: DataFrame, summary: DataFrame, hourly: DataFrame, month: str) -> MonthlyReport:
     """KPIs, daily trend, top revenue zones and hourly patterns of one month.
     A malformed month, or one without trips, is an error."""
-    parse_month(month)
+    first, _ = parse_month(month)
     if daily.where(in_month(F.col("trip_date"), month)).limit(1).count() == 0:
         raise ValueError(f"no trips in {month}")
+    label = F.date_format(F.lit(first), "MMMM yyyy")
     return MonthlyReport(
-        kpis=serving.month_kpis(daily, month),
+        kpis=serving.month_kpis(daily, month).select(
+            F.lit(month).alias("month"), label.alias("month_label"), "*"
+        ),
         trend=serving.month_trend(daily, month),
         top_zones=serving.month_top_zones(summary, month),
         hourly=serving.hourly_for_month(hourly, month),
