@@ -1,5 +1,6 @@
 """Column helpers against exact rational arithmetic."""
 
+import datetime
 import math
 from fractions import Fraction
 
@@ -56,3 +57,34 @@ def test_units_round_trip_two_decimal_money(spark, cents):
     df = spark.createDataFrame([(c / 100.0,) for c in cents], "x double")
     got = [r.u for r in df.select(units(F.col("x")).alias("u")).collect()]
     assert got == [c * 100 for c in cents]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=datetime.datetime(2023, 12, 25), max_value=datetime.datetime(2024, 4, 5)),
+            st.integers(-3 * 86400, 3 * 86400),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    st.sampled_from(["UTC", "America/New_York"]),
+)
+def test_trip_duration_counts_minute_boundaries(spark, pairs, zone):
+    from farebox.functions.calendar import trip_duration
+
+    rows = [(a.replace(microsecond=0), a.replace(microsecond=0) + datetime.timedelta(seconds=s)) for a, s in pairs]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [r.m for r in df.select(trip_duration(F.col("a"), F.col("b")).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+    def floor_minute(t):
+        return t.replace(second=0, microsecond=0)
+
+    want = [int((floor_minute(b) - floor_minute(a)).total_seconds() // 60) for a, b in rows]
+    assert got == want
