@@ -245,16 +245,20 @@ def hourly_for_month(hourly: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame
 
 def demand_matrix(hourly: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
     """Trips of one month as weekday x hour: always seven rows, Monday first,
-    columns h00 to h23, NULL where the mart has no row."""
-    cells = hourly_for_month(hourly, month).groupBy("pickup_day_of_week").pivot(
-        "pickup_hour", list(range(24))
-    ).agg(F.sum("total_trips"))
-    cells = cells.select(
-        "pickup_day_of_week", *[F.col(str(h)).cast("long").alias(f"h{h:02d}") for h in range(24)]
+    columns h00 to h23, NULL where the mart has no row.
+
+    One conditional aggregation over the month's rows plus one placeholder
+    row per weekday, so every weekday appears without a join.
+    """
+    rows = hourly_for_month(hourly, month).where(F.col("pickup_day_of_week").isin(WEEKDAYS))
+    placeholders = hourly.sparkSession.createDataFrame(
+        [(d, None, None) for d in WEEKDAYS], "pickup_day_of_week string, pickup_hour bigint, total_trips bigint"
     )
-    days = hourly.sparkSession.createDataFrame([(d,) for d in WEEKDAYS], "pickup_day_of_week string")
+    cells = rows.select("pickup_day_of_week", "pickup_hour", "total_trips").unionByName(placeholders)
+    hour, trips = F.col("pickup_hour"), F.col("total_trips")
     return (
-        days.join(cells, "pickup_day_of_week", "left")
+        cells.groupBy("pickup_day_of_week")
+        .agg(*[F.sum(F.when(hour == h, trips)).cast("long").alias(f"h{h:02d}") for h in range(24)])
         .orderBy(weekday_order(F.col("pickup_day_of_week")))
     )
 

@@ -43,6 +43,7 @@ def run_daily_kpis_stream(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     max_files_per_trigger: int = 100,
+    state_partitions: int = 16,
 ) -> DataFrame:
     """Consume every trip file now available under ``trips_source`` (a folder
     or glob of parquet files), keep ``output_path`` equal to the daily mart of
@@ -64,13 +65,22 @@ def run_daily_kpis_stream(
     def replace_table(batch: DataFrame, batch_id: int) -> None:
         store.write_table(batch.coalesce(1), output_path)
 
-    query = (
-        kpis.writeStream.outputMode("complete")
-        .foreachBatch(replace_table)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # The state holds one row per date, so a few state partitions suffice
+    # whatever the input volume (micro-batches are combined map-side first).
+    # A query copies the session settings when it starts; the caller's value
+    # is restored right after. A resumed query keeps its first run's count.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            kpis.writeStream.outputMode("complete")
+            .foreachBatch(replace_table)
+            .option("checkpointLocation", checkpoint_path)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     try:
         return store.read_table(spark, output_path)
