@@ -225,12 +225,11 @@ def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The January 2024 board-report tables, built from stored marts, stacked long."""
-    root = _store(spark, data_dir)
-    jobs.build_marts(spark, trips(spark, data_dir), zones(spark, data_dir), root)
-    m = store.read_marts(spark, root)
+    """The January 2024 board-report tables, stacked long; the three marts it
+    reads come from one checkpointed rollup of the trips."""
+    rollup = store.cut_lineage(M.trip_rollup(enrich_trips(spark, data_dir)))
     report = jobs.monthly_report(
-        m["mart_daily_kpis"], m["mart_trip_summary"], m["mart_hourly_patterns"], S.DEFAULT_MONTH
+        M.mart_daily_kpis(rollup), M.mart_trip_summary(rollup), M.mart_hourly_patterns(rollup), S.DEFAULT_MONTH
     )
     return jobs.stack_report(report)
 
