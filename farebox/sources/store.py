@@ -121,6 +121,14 @@ def read_marts(spark: SparkSession, target: str, names: list[str] | None = None)
     return out
 
 
+def register_views(tables: dict[str, DataFrame]) -> list[str]:
+    """Expose tables (for example the marts from ``read_marts``) to SQL as
+    session-scoped temporary views under their names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or
     the folder given to ``SparkContext.setCheckpointDir``."""
