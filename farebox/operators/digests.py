@@ -76,13 +76,8 @@ def monthly_kpi_digest(daily: DataFrame, summary: DataFrame, top: int = 10) -> D
 def overall_digest(daily: DataFrame, summary: DataFrame, top: int = 5) -> DataFrame:
     """One summary text of every date with the top revenue zones; no row for an empty mart."""
     top_zones = serving.top_zones_by_revenue(summary, top)
-    rank = F.row_number().over(
-        Window.orderBy(
-            F.col("total_revenue_usd").desc_nulls_last(),
-            F.col("pickup_zone").asc_nulls_last(),
-            F.col("pickup_borough").asc_nulls_last(),
-        )
-    )
+    # At most ``top`` rows after the limit, so the unpartitioned window is tiny.
+    rank = F.row_number().over(Window.orderBy(*serving.revenue_order()))
     lines = (
         top_zones.select("*", rank.alias("rank"))
         .agg(ordered_join(F.lit(True), F.col("rank"), _revenue_line()).alias("lines"))

@@ -129,7 +129,8 @@ def _revenue_by_zone_name(summary: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_order() -> list:
+def revenue_order() -> list:
+    """Revenue descending, ties by zone then borough ascending, NULL last."""
     return [
         F.col("total_revenue_usd").desc_nulls_last(),
         F.col("pickup_zone").asc_nulls_last(),
@@ -139,7 +140,7 @@ def _revenue_order() -> list:
 
 def top_zones_by_revenue(summary: DataFrame, limit: int = 10) -> DataFrame:
     """Top zones by revenue over all dates; ids sharing a name and borough merge."""
-    return _revenue_by_zone_name(summary).orderBy(*_revenue_order()).limit(limit)
+    return _revenue_by_zone_name(summary).orderBy(*revenue_order()).limit(limit)
 
 
 def month_top_zones(summary: DataFrame, month: str = DEFAULT_MONTH, limit: int = 10) -> DataFrame:
@@ -155,7 +156,7 @@ def monthly_top_zones(summary: DataFrame, limit: int = 10) -> DataFrame:
         exact_sum(F.col("total_revenue_usd")).alias("total_revenue_usd"),
         F.sum("total_trips").alias("total_trips"),
     )
-    w = Window.partitionBy("month").orderBy(*_revenue_order())
+    w = Window.partitionBy("month").orderBy(*revenue_order())
     return (
         grouped.select("*", F.row_number().over(w).alias("rank"))
         .where(F.col("rank") <= limit)

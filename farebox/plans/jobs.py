@@ -78,13 +78,8 @@ def stack_report(report: MonthlyReport) -> DataFrame:
             F.lit(section).alias("section"), F.col("_item").alias("item"), "column_name", "value"
         )
 
-    rank = F.row_number().over(
-        Window.orderBy(
-            F.col("total_revenue_usd").desc_nulls_last(),
-            F.col("pickup_zone").asc_nulls_last(),
-            F.col("pickup_borough").asc_nulls_last(),
-        )
-    )
+    # At most ten rows after the limit, so the unpartitioned window is tiny.
+    rank = F.row_number().over(Window.orderBy(*serving.revenue_order()))
     ranked = report.top_zones.select(F.lpad(rank.cast("string"), 2, "0").alias("_item"), "*")
     hourly_item = F.format_string(
         "%d %s %02d", weekday_order(F.col("pickup_day_of_week")), F.col("pickup_day_of_week"), F.col("pickup_hour")

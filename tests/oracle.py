@@ -10,7 +10,7 @@ import duckdb
 TABLES = ["trip_records", "zone_lookup", "issue_exports"]
 
 
-def duck(data_dir: str, tables: dict | None = None) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
