@@ -18,7 +18,7 @@ Each ``mart_*`` function accepts enriched trips or a rollup of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_key, weekday_name, weekday_order
@@ -57,8 +57,9 @@ def is_rollup(df: DataFrame) -> bool:
     return set(_partial_names()) <= set(df.columns)
 
 
-def partials(df: DataFrame, keys: list) -> DataFrame:
-    """Additive partial columns per group of ``keys``, from trips or from partials."""
+def partials(df: DataFrame, keys: list, extra: list | None = None) -> DataFrame:
+    """Additive partial columns per group of ``keys``, from trips or from
+    partials, plus any ``extra`` aggregate columns."""
     if is_rollup(df):
         aggs = [F.sum(n).alias(n) for n in _partial_names()]
     else:
@@ -68,7 +69,7 @@ def partials(df: DataFrame, keys: list) -> DataFrame:
         ]
         for m, (col, scale) in MEASURES.items():
             aggs += [F.sum(units(F.col(col), scale)).alias(f"s_{m}"), F.count(col).alias(f"c_{m}")]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *(extra or []))
 
 
 def trip_rollup(enriched: DataFrame) -> DataFrame:
@@ -143,13 +144,18 @@ def _occurrences(by_date_hour: DataFrame) -> DataFrame:
 def mart_hourly_patterns(enriched: DataFrame) -> DataFrame:
     """Per month, weekday and hour: trips, trips per observed date, mean fare and tip rate.
 
-    Trips are reduced to (date, hour) partials first; both the hourly groups
-    and the observed-date counts are small aggregates of that table.
+    Trips are reduced to (date, hour) partials first. The observed dates of a
+    (month, weekday) come from a window over those few rows (at most five
+    dates x 24 hours per window), so one aggregation of the trips feeds both
+    the hourly groups and the date counts, and no join is needed.
     """
     by_date_hour = _by_date_hour(enriched)
-    hourly = partials(by_date_hour, ["pickup_month", "pickup_day_of_week", "pickup_hour"])
-    joined = hourly.join(_occurrences(by_date_hour), ["pickup_month", "pickup_day_of_week"], "inner")
-    return joined.select(
+    dates = F.size(F.collect_set("trip_date").over(Window.partitionBy("pickup_month", "pickup_day_of_week")))
+    with_dates = by_date_hour.select("*", dates.alias("n_dates"))
+    hourly = partials(
+        with_dates, ["pickup_month", "pickup_day_of_week", "pickup_hour"], [F.max("n_dates").alias("n_dates")]
+    )
+    return hourly.select(
         "pickup_month",
         "pickup_day_of_week",
         "pickup_hour",

@@ -13,6 +13,7 @@ written independently of the staging filters they verify.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ STAGED_NOT_NULL = [
     "total_amount",
 ]
 ZONES_NOT_NULL = ["location_id", "borough", "zone_name", "service_zone"]
+LOCATION_COLUMNS = ["pickup_location_id", "dropoff_location_id"]
 
 
 # Generic helpers ------------------------------------------------------------
@@ -208,16 +210,22 @@ def _bad_values(df: DataFrame, relation: str, accepted: dict[str, Sequence]) ->
 
 def dq_relationships(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Per location column, non-NULL ids without a zone row and their trip counts.
-    Trips are first reduced to one row per id, so the anti-join sees only ids."""
+
+    One pass: each trip yields its (column, id) pairs, which are reduced to
+    one row per id (map-side first), so the anti-join sees only ids.
+    """
     ids = _known_ids(zones)
-    parts = []
-    for c in ["pickup_location_id", "dropoff_location_id"]:
-        per_id = staged.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("location_id")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        )
-        missing = per_id.join(ids, per_id["location_id"].cast("long") == ids["_zone_id"], "left_anti")
-        parts.append(missing.select(F.lit(c).alias("column_name"), "location_id", "row_count"))
-    return parts[0].unionByName(parts[1])
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("location_id")) for c in LOCATION_COLUMNS]
+    )
+    per_id = (
+        staged.select(F.explode(pairs).alias("p"))
+        .where(F.col("p.location_id").isNotNull())
+        .groupBy("p.column_name", "p.location_id")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    missing = per_id.join(ids, per_id["location_id"].cast("long") == ids["_zone_id"], "left_anti")
+    return missing.select("column_name", "location_id", "row_count")
 
 
 # Mart checks ------------------------------------------------------------------
@@ -316,17 +324,39 @@ def _fused(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     return _unfold(_fused_row(df, checks), "", checks).select("check", "failures")
 
 
-def _count_of(relation: str, check: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(relation).alias("relation"), F.lit(check).alias("check"), F.col("failures").cast("long")
+@dataclass
+class _Combined:
+    row: DataFrame  # one row: c<i> failing-row counts and the named sums
+    checks: list  # (relation, check) of column c<i>
+
+
+def _combined_row(sources: list) -> _Combined:
+    """One aggregate over several relations. ``sources`` holds (relation, df,
+    checks, sums): each relation contributes its check flags and the values
+    to sum; the other relations' columns are NULL in its rows."""
+    checks = [(rel, name, pred) for rel, _, preds, _ in sources for name, pred in preds.items()]
+    sum_names = [name for _, _, _, sums in sources for name in sums]
+    parts = []
+    for rel, df, _, sums in sources:
+        cols = [
+            (F.coalesce(pred, F.lit(False)) if r == rel else F.lit(None).cast("boolean")).alias(f"c{i}")
+            for i, (r, _, pred) in enumerate(checks)
+        ]
+        cols += [(sums[n] if n in sums else F.lit(None).cast("long")).alias(n) for n in sum_names]
+        parts.append(df.select(*cols))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    row = union.agg(
+        *[F.count_if(F.col(f"c{i}")).alias(f"c{i}") for i in range(len(checks))],
+        *[F.sum(n).alias(n) for n in sum_names],
     )
+    return _Combined(row, [(rel, name) for rel, name, _ in checks])
 
 
-def _flag(relation: str, check: str, row: DataFrame, failed: Column) -> DataFrame:
-    return row.select(
-        F.lit(relation).alias("relation"),
-        F.lit(check).alias("check"),
-        F.when(F.coalesce(failed, F.lit(False)), 1).otherwise(0).cast("long").alias("failures"),
+def _count_of(relation: str, check: str, df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(relation).alias("relation"), F.lit(check).alias("check"), F.col("failures").cast("long")
     )
 
 
@@ -385,43 +415,50 @@ def dq_report(
     payment_checks["accepted_values:payment_method"] = outside("payment_method", METHODS)
     daily_checks = {f"not_null:{c}": F.col(c).isNull() for c in daily.columns}
 
-    # Each trip relation is aggregated once; row counts and revenue for the
-    # reconciliations ride along in the same pass and reach the mart checks
-    # as one struct-valued scalar subquery.
-    count = F.count(F.lit(1))
-    staged_row = _fused_row(with_known_flags(staged, zones, loc), staged_checks, [count.alias("rows")])
-    enriched_row = _fused_row(
-        with_known_flags(enriched, zones, loc),
-        enriched_checks,
-        [count.alias("rows"), F.sum(units(F.col("total_amount"))).alias("revenue_units")],
-    )
-    trips = enriched_row.select(F.struct("rows", "revenue_units")).scalar()
-    staged_rows = staged_row.select("rows").scalar()
-    summary_row = _fused_row(
-        with_known_flags(summary, zones, ["pickup_location_id"]),
-        summary_checks,
+    # Staged trips, enriched trips and the summary mart feed one aggregate:
+    # a tagged union in which every check is a boolean column, so each
+    # source is read once and the reconciliations compare numbers of the
+    # same single result row.
+    one = F.lit(1).cast("long")
+    combined = _combined_row(
         [
-            F.sum("total_trips").alias("mart_trips"),
-            F.sum(units(F.col("total_revenue_usd"))).alias("mart_units"),
-            count.alias("mart_rows"),
-        ],
+            ("stg_yellow_trips", with_known_flags(staged, zones, loc), staged_checks, {"staged_rows": one}),
+            (
+                "int_trips_enriched",
+                with_known_flags(enriched, zones, loc),
+                enriched_checks,
+                {"enriched_rows": one, "enriched_units": units(F.col("total_amount"))},
+            ),
+            (
+                "mart_trip_summary",
+                with_known_flags(summary, zones, ["pickup_location_id"]),
+                summary_checks,
+                {
+                    "mart_rows": one,
+                    "mart_trips": F.col("total_trips").cast("long"),
+                    "mart_units": units(F.col("total_revenue_usd")),
+                },
+            ),
+        ]
+    )
+    m = F.col
+    revenue_gap = F.abs(units_value(m("mart_units")) - units_value(m("enriched_units")))
+    flags = [
+        ("int_trips_enriched", "no_fanout", m("enriched_rows") != m("staged_rows")),
+        ("mart_trip_summary", "count_reconciles", m("mart_trips") != m("enriched_rows")),
+        ("mart_trip_summary", "revenue_reconciles", revenue_gap > m("mart_rows") * F.lit(0.01)),
+    ]
+    flagged = combined.row.select(
+        "*", *[F.coalesce(cond, F.lit(False)).cast("long").alias(f"flag{i}") for i, (_, _, cond) in enumerate(flags)]
     )
-    mart_revenue, trip_revenue = units_value(F.col("mart_units")), units_value(trips["revenue_units"])
+    entries = [(rel, name, f"c{i}") for i, (rel, name) in enumerate(combined.checks)]
+    entries += [(rel, name, f"flag{i}") for i, (rel, name, _) in enumerate(flags)]
+    stacked = ", ".join(f"'{rel}', '{name}', CAST({col} AS BIGINT)" for rel, name, col in entries)
     parts = [
-        _unfold(staged_row, "stg_yellow_trips", staged_checks),
+        flagged.select(F.expr(f"stack({len(entries)}, {stacked})").alias("relation", "check", "failures")),
         _unfold(_fused_row(zones, zone_checks), "stg_taxi_zones", zone_checks),
         _count_of("stg_taxi_zones", "unique:location_id", dq_unique(zones)),
-        _unfold(enriched_row, "int_trips_enriched", enriched_checks),
-        _flag("int_trips_enriched", "no_fanout", enriched_row, F.col("rows") != staged_rows),
-        _unfold(summary_row, "mart_trip_summary", summary_checks),
         _count_of("mart_trip_summary", "summary_grain", dq_summary_grain(summary)),
-        _flag("mart_trip_summary", "count_reconciles", summary_row, F.col("mart_trips") != trips["rows"]),
-        _flag(
-            "mart_trip_summary",
-            "revenue_reconciles",
-            summary_row,
-            F.abs(mart_revenue - trip_revenue) > F.col("mart_rows") * F.lit(0.01),
-        ),
         _unfold(_fused_row(daily, daily_checks), "mart_daily_kpis", daily_checks),
         _count_of("mart_daily_kpis", "daily_grain", dq_daily_grain(daily)),
         _unfold(_fused_row(hourly, hourly_checks), "mart_hourly_patterns", hourly_checks),

@@ -101,9 +101,8 @@ def explore_zones(
     list every non-NULL borough counts; an empty list gives no rows.
     """
     if date is None:
-        bounds = summary.agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi"))
-        lo = bounds.select("lo").scalar()
-        hi = bounds.select("hi").scalar()
+        bounds = summary.agg(F.struct(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi"))).scalar()
+        lo, hi = bounds["lo"], bounds["hi"]
         wanted = _date_lit(EXPLORE_DATE)
         day = F.when((wanted >= lo) & (wanted <= hi), wanted).otherwise(lo)
     else:
@@ -213,11 +212,12 @@ def monthly_kpis_all(daily: DataFrame) -> DataFrame:
 def borough_revenue(summary: DataFrame) -> DataFrame:
     """Revenue per pickup borough with its share of the total, largest first.
 
-    The grand total is a scalar subquery over the grouped rows, so no step
-    gathers rows into a single partition.
+    The grand total is a window over the grouped rows: one row per borough
+    (bounded by the zone dimension), so the unpartitioned window is tiny and
+    the summary is read once.
     """
     grouped = summary.groupBy("pickup_borough").agg(F.sum(units(F.col("total_revenue_usd"))).alias("u"))
-    total = grouped.agg(F.sum("u")).scalar()
+    total = F.sum("u").over(Window.partitionBy())
     return grouped.select(
         "pickup_borough",
         units_value(F.col("u")).alias("total_revenue_usd"),

@@ -148,7 +148,9 @@ def daily_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.explore_zones(mart_trip_summary(spark, data_dir))
+    """The default date depends on the mart's date range, so the summary is
+    written once and both the range and the rows are read from it."""
+    return S.explore_zones(store.cut_lineage(mart_trip_summary(spark, data_dir)))
 
 
 def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
