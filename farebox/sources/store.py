@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,9 +94,17 @@ def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def write_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str) -> DataFrame:
     """Store each mart whole, then a manifest of names and row counts, which
-    is returned. Counts are read back from the stored files."""
-    for name, df in marts.items():
-        write_table(df, table_path(target, MARTS_NAMESPACE, name))
+    is returned. Counts are read back from the stored files.
+
+    The marts are independent, so their writes are submitted as concurrent
+    Spark jobs that share the executors instead of queueing one after another.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        write_table(item[1], table_path(target, MARTS_NAMESPACE, item[0]))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
+        list(pool.map(write, marts.items()))
     counts = raw_row_counts(
         {name: read_table(spark, table_path(target, MARTS_NAMESPACE, name)) for name in marts}
     )
