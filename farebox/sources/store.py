@@ -61,8 +61,9 @@ def load_raw(spark: SparkSession, trips: DataFrame, zones: DataFrame, target: st
     """Replace the raw ``yellow_trips`` and ``taxi_zones`` tables under ``target``
     with copies of the inputs (no filter, cast or de-duplication) and return
     their row counts read back from the store."""
-    write_table(trips, table_path(target, RAW_NAMESPACE, "yellow_trips"))
-    write_table(zones, table_path(target, RAW_NAMESPACE, "taxi_zones"))
+    tables = {"yellow_trips": trips, "taxi_zones": zones}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: write_table(item[1], table_path(target, RAW_NAMESPACE, item[0])), tables.items()))
     return raw_row_counts(
         {
             "yellow_trips": read_table(spark, table_path(target, RAW_NAMESPACE, "yellow_trips")),
