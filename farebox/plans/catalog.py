@@ -135,8 +135,22 @@ def _daily_of_month(spark: SparkSession, data_dir: str, month: str) -> DataFrame
     return M.mart_daily_kpis(_enrich(staged, stage_zones(spark, data_dir)))
 
 
+def zone_summary_on(
+    spark: SparkSession,
+    data_dir: str,
+    date: str = S.DEFAULT_DATE,
+    borough: str | None = None,
+    top: int = 10,
+    order_by: str = "total_trips",
+) -> DataFrame:
+    """Top pickup zones of one date, staging only that date's pickups."""
+    if order_by not in S.ZONE_SORT_KEYS:
+        raise ValueError(f"order_by must be one of {', '.join(S.ZONE_SORT_KEYS)}; got {order_by!r}")
+    return S.zone_summary(_summary_of_dates(spark, data_dir, *_day(date)), date, borough, top, order_by)
+
+
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.zone_summary(_summary_of_dates(spark, data_dir, *_day(S.DEFAULT_DATE)))
+    return zone_summary_on(spark, data_dir)
 
 
 def busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
