@@ -131,3 +131,11 @@ def test_top_zones_limits_and_merge_by_name(marts):
     expected = [(z, b, c / 100, n) for (z, b), (c, n) in ordered[:3]]
     got = [tuple(r) for r in serving.top_zones_by_revenue(spark_marts["mart_trip_summary"], 3).collect()]
     _same(got, expected)
+
+
+@pytest.mark.parametrize("date, borough, order_by", [("2024-01-15", "Manhattan", "total_revenue_usd"), ("2024-01-31", None, "avg_fare_usd"), ("2024-03-01", None, "total_trips")])
+def test_date_lookup_stages_only_that_date(spark, sf01, marts, date, borough, order_by):
+    spark_marts, _ = marts
+    whole = serving.zone_summary(spark_marts["mart_trip_summary"], date, borough, 5, order_by).collect()
+    sliced = catalog.zone_summary_on(spark, sf01, date, borough, 5, order_by).collect()
+    assert [tuple(r) for r in sliced] == [tuple(r) for r in whole]
