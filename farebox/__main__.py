@@ -1,5 +1,6 @@
 """Command-line entry: run the jobs against paths on any Spark-readable storage.
 
+    python -m farebox load --source local --dir D --store S
     python -m farebox refresh --trips T --zones Z --store S
     python -m farebox build-marts --trips T --zones Z --store S [--start ..] [--end ..]
     python -m farebox zone-summary --store S --date 2024-01-15 [--borough B] [--top N] [--order-by K]
@@ -26,6 +27,14 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--trips", required=True, help="trip parquet file, folder or glob")
         cmd.add_argument("--zones", required=True, help="zone lookup CSV or parquet")
 
+    load = sub.add_parser("load", help="replace the raw tables from a local, fixture or cloud source")
+    load.add_argument("--source", choices=["local", "fixture", "cloud"], default="local")
+    load.add_argument("--dir", help="folder of the local or fixture source")
+    load.add_argument("--connection-string", help="cloud storage connection string")
+    load.add_argument("--container", help="cloud storage container")
+    load.add_argument("--trips-file", default="yellow_tripdata.parquet")
+    load.add_argument("--zones-file", default="taxi_zone_lookup.csv")
+    load.add_argument("--store", required=True)
     refresh = sub.add_parser("refresh", help="load raw tables, rebuild marts, run and store all checks")
     source(refresh)
     build = sub.add_parser("build-marts", help="rebuild and store the four marts")
@@ -56,7 +65,17 @@ def main(argv: list[str] | None = None) -> int:
     from farebox.sources import readers, store
 
     spark = build_session()
-    if args.command == "refresh":
+    if args.command == "load":
+        settings = {
+            "local_dir": args.dir,
+            "fixture_dir": args.dir,
+            "connection_string": args.connection_string,
+            "container": args.container,
+        }
+        trips_uri, zones_uri = readers.resolve_source(spark, args.source, settings, args.trips_file, args.zones_file)
+        trips, zones = readers.read_trips(spark, trips_uri), readers.read_zones(spark, zones_uri)
+        store.load_raw(spark, trips, zones, args.store).show(truncate=False)
+    elif args.command == "refresh":
         jobs.refresh_and_test(spark, args.trips, args.zones, args.store, args.start, args.end).show(100, truncate=False)
     elif args.command == "build-marts":
         trips, zones = readers.read_trips(spark, args.trips), readers.read_zones(spark, args.zones)

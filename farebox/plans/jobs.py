@@ -15,6 +15,17 @@ from farebox.operators.staging import DEFAULT_END, DEFAULT_START, stage_trips, s
 from farebox.sources import store
 
 
+def load_source(spark: SparkSession, mode: str, settings: dict, target: str) -> DataFrame:
+    """Resolve a local, fixture or cloud source, read the trip file with its own
+    schema and the zones with the declared one, and replace the raw tables
+    under ``target``; returns their row counts. Missing settings fail before
+    anything is read, naming every missing one."""
+    from farebox.sources import readers
+
+    trips_uri, zones_uri = readers.resolve_source(spark, mode, settings)
+    return store.load_raw(spark, readers.read_trips(spark, trips_uri), readers.read_zones(spark, zones_uri), target)
+
+
 def build_marts(
     spark: SparkSession,
     raw_trips: DataFrame,
