@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv``, run the command and return the exit status."""
     args = _parser().parse_args(argv)
     from farebox.operators import serving
     from farebox.plans import jobs

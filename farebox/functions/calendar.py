@@ -34,10 +34,12 @@ def trip_duration(start: Column, end: Column) -> Column:
 
 
 def trip_date(ts: Column) -> Column:
+    """Calendar date of a wall-clock timestamp."""
     return ts.cast("date")
 
 
 def hour_of(ts: Column) -> Column:
+    """Hour (0-23) of a wall-clock timestamp."""
     return F.hour(ts).cast("long")
 
 

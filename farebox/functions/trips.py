@@ -14,6 +14,7 @@ UNKNOWN_METHOD = "Unknown"
 
 
 def payment_method(code: Column) -> Column:
+    """Payment type code as a method name; unknown codes and NULL give 'Unknown'."""
     expr = None
     for value, name in PAYMENT_METHODS.items():
         expr = F.when(code == value, name) if expr is None else expr.when(code == value, name)

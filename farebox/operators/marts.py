@@ -54,6 +54,7 @@ def _partial_names() -> list[str]:
 
 
 def is_rollup(df: DataFrame) -> bool:
+    """Whether ``df`` already holds the additive partial columns."""
     return set(_partial_names()) <= set(df.columns)
 
 
@@ -88,6 +89,7 @@ def total_sql(m: str) -> str:
 
 
 def rounded(sql: str, places: int, name: str) -> Column:
+    """A SQL measure rounded to ``places`` decimals under ``name``."""
     return F.expr(rnd_sql(sql, places)).alias(name)
 
 

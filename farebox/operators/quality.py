@@ -117,14 +117,17 @@ def filter_bound_failures(start: str = DEFAULT_START, end: str = DEFAULT_END) ->
 
 
 def short_trip_failures() -> Column:
+    """Trips under two minutes that are longer than three miles."""
     return (F.col("trip_duration_minutes") < 2) & (F.col("trip_distance") > 3)
 
 
 def dq_filter_bounds(staged: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Staged rows for which some staging rule is false."""
     return violations(staged, filter_bound_failures(start, end))
 
 
 def dq_short_trip_cap(staged: DataFrame) -> DataFrame:
+    """Staged rows under two minutes and over three miles."""
     return violations(staged, short_trip_failures())
 
 
@@ -132,36 +135,44 @@ def dq_short_trip_cap(staged: DataFrame) -> DataFrame:
 
 
 def hour_failures() -> Column:
+    """Pickup hour missing or outside 0-23."""
     h = F.col("pickup_hour")
     return h.isNull() | (h < 0) | (h > 23)
 
 
 def speed_failures() -> Column:
+    """Two minutes or more with a speed outside 0-80 mph."""
     s = F.col("avg_speed_mph")
     return (F.col("trip_duration_minutes") >= 2) & s.isNotNull() & ((s < 0) | (s > 80))
 
 
 def negative_tip_failures() -> Column:
+    """A negative tip rate."""
     return F.col("tip_pct") < 0
 
 
 def zero_duration_speed_failures() -> Column:
+    """A zero-minute trip that carries a speed."""
     return (F.col("trip_duration_minutes") == 0) & F.col("avg_speed_mph").isNotNull()
 
 
 def dq_hour_bounds(enriched: DataFrame) -> DataFrame:
+    """Enriched rows with a missing or out-of-range pickup hour."""
     return violations(enriched, hour_failures())
 
 
 def dq_speed_bounds(enriched: DataFrame) -> DataFrame:
+    """Enriched rows of two minutes or more with a speed outside 0-80 mph."""
     return violations(enriched, speed_failures())
 
 
 def dq_tip_not_negative(enriched: DataFrame) -> DataFrame:
+    """Enriched rows with a negative tip rate."""
     return violations(enriched, negative_tip_failures())
 
 
 def dq_zero_duration_speed(enriched: DataFrame) -> DataFrame:
+    """Enriched zero-minute rows that carry a speed."""
     return violations(enriched, zero_duration_speed_failures())
 
 
@@ -232,27 +243,33 @@ def dq_relationships(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def dq_metrics_positive(summary: DataFrame) -> DataFrame:
+    """Summary rows with no trips or non-positive revenue."""
     return violations(summary, (F.col("total_trips") <= 0) | (F.col("total_revenue_usd") <= 0))
 
 
 def dq_date_range(summary: DataFrame, first: str = DEFAULT_FIRST_DATE, last: str = DEFAULT_LAST_DATE) -> DataFrame:
+    """Summary rows dated before ``first`` or after ``last``."""
     d = F.col("trip_date")
     return violations(summary, (d < F.lit(first).cast("date")) | (d > F.lit(last).cast("date")))
 
 
 def dq_summary_grain(summary: DataFrame) -> DataFrame:
+    """Repeated (date, pickup zone) keys."""
     return duplicate_keys(summary, ["trip_date", "pickup_location_id"])
 
 
 def dq_daily_grain(daily: DataFrame) -> DataFrame:
+    """Repeated dates."""
     return duplicate_keys(daily, ["trip_date"])
 
 
 def dq_hourly_grain(hourly: DataFrame) -> DataFrame:
+    """Repeated (month, weekday, hour) keys."""
     return duplicate_keys(hourly, ["pickup_month", "pickup_day_of_week", "pickup_hour"])
 
 
 def dq_payment_grain(payment_mix: DataFrame) -> DataFrame:
+    """Repeated (borough, method, hour) keys."""
     return duplicate_keys(payment_mix, ["pickup_borough", "payment_method", "pickup_hour"])
 
 

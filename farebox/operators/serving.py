@@ -169,10 +169,12 @@ def date_bounds(daily: DataFrame) -> DataFrame:
 
 
 def distinct_boroughs(summary: DataFrame) -> DataFrame:
+    """Distinct pickup boroughs, sorted, NULL last."""
     return summary.select("pickup_borough").distinct().orderBy(F.col("pickup_borough").asc_nulls_last())
 
 
 def distinct_months(hourly: DataFrame) -> DataFrame:
+    """Distinct months of the hourly mart, sorted."""
     return hourly.select("pickup_month").distinct().orderBy(F.col("pickup_month").asc_nulls_last())
 
 
@@ -241,6 +243,7 @@ def airport_split(daily: DataFrame) -> DataFrame:
 
 
 def hourly_for_month(hourly: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Hourly-pattern rows of one month; an unknown month gives none."""
     return hourly.where(F.col("pickup_month") == F.lit(month))
 
 
@@ -274,10 +277,12 @@ def tip_curve(hourly: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
 
 
 def daily_series(daily: DataFrame) -> DataFrame:
+    """Every daily KPI row in date order."""
     return daily.orderBy("trip_date")
 
 
 def month_trend(daily: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Date, trips and revenue of one month in date order; gaps stay gaps."""
     return (
         daily.where(in_month(F.col("trip_date"), month))
         .select("trip_date", "total_trips", "total_revenue_usd")

@@ -117,10 +117,12 @@ def plausibility_rule(
 
 
 def filter_period(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Trips picked up in [start, end)."""
     return trips.where(period_rule(start, end))
 
 
 def filter_valid(trips: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """Trips that pass the validity rule."""
     return trips.where(validity_rule(max_distance))
 
 
@@ -130,6 +132,7 @@ def filter_plausible(
     short_miles: float = SHORT_MILES,
     max_mph: float = MAX_MPH,
 ) -> DataFrame:
+    """Trips that pass the short-trip and speed rules."""
     return trips.where(plausibility_rule(short_minutes, short_miles, max_mph))
 
 

@@ -35,14 +35,17 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trip records of ``data_dir``, every column as the file carries it."""
     return readers.read_trips(spark, _path(data_dir, "trip_records"))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup of ``data_dir`` with the declared zone schema."""
     return readers.read_zones(spark, _path(data_dir, "zone_lookup"))
 
 
 def issue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported issue snapshots of ``data_dir``."""
     return readers.read_issue_exports(spark, _path(data_dir, "issue_exports"))
 
 
@@ -59,6 +62,7 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the trip and zone inputs, as a load reports them."""
     return store.raw_row_counts({"yellow_trips": trips(spark, data_dir), "taxi_zones": zones(spark, data_dir)})
 
 
@@ -71,18 +75,22 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup under standard column names, nothing filtered."""
     return _stage_zones(zones(spark, data_dir))
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the default period, renamed, with minute durations, minus invalid and implausible rows."""
     return _stage_trips(trips(spark, data_dir))
 
 
 def rejected_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw trips each staging rule group removes, plus the kept count."""
     return _rejected(trips(spark, data_dir))
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips with zone names, time grains, payment method, tip rate, speed and airport flag."""
     return _enrich(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
 
 
@@ -90,22 +98,27 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and pickup zone: trips, rounded means and revenue."""
     return M.mart_trip_summary(enrich_trips(spark, data_dir))
 
 
 def mart_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: trips, revenue, tips, mean fare, duration and tip rate, airport share."""
     return M.mart_daily_kpis(enrich_trips(spark, data_dir))
 
 
 def weekday_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and weekday: how many dates have at least one trip."""
     return M.weekday_occurrences(enrich_trips(spark, data_dir))
 
 
 def mart_hourly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, weekday and hour: trips, trips per observed date, mean fare and tip rate."""
     return M.mart_hourly_patterns(enrich_trips(spark, data_dir))
 
 
 def mart_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough, payment method and hour: trips, mean tip and tip rate, share of the borough-hour."""
     return M.mart_payment_mix(enrich_trips(spark, data_dir))
 
 
@@ -150,14 +163,17 @@ def zone_summary_on(
 
 
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of 2024-01-01."""
     return zone_summary_on(spark, data_dir)
 
 
 def busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of 2024-01-01, without the date column."""
     return S.busiest_zones(_summary_of_dates(spark, data_dir, *_day(S.DEFAULT_DATE)))
 
 
 def daily_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every date, its ten busiest pickup zones with their rank."""
     return S.daily_top_zones(mart_trip_summary(spark, data_dir))
 
 
@@ -168,10 +184,12 @@ def explore_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pickup zones with the most revenue over all dates, equal names merged."""
     return S.top_zones_by_revenue(mart_trip_summary(spark, data_dir))
 
 
 def month_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pickup zones with the most revenue in January 2024."""
     return S.month_top_zones(_summary_of_dates(spark, data_dir, *_month(S.DEFAULT_MONTH)))
 
 
@@ -181,62 +199,77 @@ def monthly_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last date of the daily mart."""
     return S.date_bounds(mart_daily_kpis(spark, data_dir))
 
 
 def distinct_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup boroughs of the summary mart, sorted, NULL last."""
     return S.distinct_boroughs(mart_trip_summary(spark, data_dir))
 
 
 def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the hourly mart, sorted."""
     return S.distinct_months(mart_hourly_patterns(spark, data_dir))
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures over every date: trips, revenue, tips, trip-weighted fare and duration."""
     return S.overall_kpis(mart_daily_kpis(spark, data_dir))
 
 
 def month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of January 2024 from the daily mart."""
     return S.month_kpis(_daily_of_month(spark, data_dir, S.DEFAULT_MONTH))
 
 
 def monthly_kpis_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of every month at once."""
     return S.monthly_kpis_all(mart_daily_kpis(spark, data_dir))
 
 
 def borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per pickup borough with its share, largest first."""
     return S.borough_revenue(mart_trip_summary(spark, data_dir))
 
 
 def airport_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport and non-airport trips rebuilt from daily trips and rounded shares."""
     return S.airport_split(mart_daily_kpis(spark, data_dir))
 
 
 def demand_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024 trips as a weekday x hour matrix, Monday first."""
     return S.demand_matrix(mart_hourly_patterns(spark, data_dir))
 
 
 def tip_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024 mean tip rate by weekday and hour, Monday first."""
     return S.tip_curve(mart_hourly_patterns(spark, data_dir))
 
 
 def hourly_for_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly-pattern row of January 2024."""
     return S.hourly_for_month(mart_hourly_patterns(spark, data_dir))
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily KPI row in date order."""
     return S.daily_series(mart_daily_kpis(spark, data_dir))
 
 
 def month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and revenue of January 2024 in date order."""
     return S.month_trend(_daily_of_month(spark, data_dir, S.DEFAULT_MONTH))
 
 
 def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and payment method: trips, weighted mean tip, share of the borough."""
     return S.payment_mix_by_borough(mart_payment_mix(spark, data_dir))
 
 
 def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and payment method: trips and share of the hour."""
     return S.payment_mix_by_hour(mart_payment_mix(spark, data_dir))
 
 
@@ -260,85 +293,105 @@ def _stages(spark: SparkSession, data_dir: str):
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the enriched columns that must never be NULL."""
     return Q.dq_not_null(enrich_trips(spark, data_dir))
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone ids listed more than once."""
     return Q.dq_unique(stage_zones(spark, data_dir))
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the accepted lists of five coded columns, with row counts."""
     staged, zones_staged, enriched = _stages(spark, data_dir)
     return Q.dq_accepted_values(staged, zones_staged, enriched)
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trip zone ids without a zone row, per location column."""
     return Q.dq_relationships(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
 
 
 def dq_filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips that break a staging rule (none when staging is right)."""
     return Q.dq_filter_bounds(stage_trips(spark, data_dir))
 
 
 def dq_short_trip_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips under two minutes that are longer than three miles."""
     return Q.dq_short_trip_cap(stage_trips(spark, data_dir))
 
 
 def dq_hour_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips whose pickup hour is missing or outside 0-23."""
     return Q.dq_hour_bounds(enrich_trips(spark, data_dir))
 
 
 def dq_speed_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips of two minutes or more with a speed outside 0-80 mph."""
     return Q.dq_speed_bounds(enrich_trips(spark, data_dir))
 
 
 def dq_tip_not_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips with a negative tip rate."""
     return Q.dq_tip_not_negative(enrich_trips(spark, data_dir))
 
 
 def dq_zero_duration_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched zero-minute trips that carry a speed."""
     return Q.dq_zero_duration_speed(enrich_trips(spark, data_dir))
 
 
 def dq_metrics_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows with no trips or non-positive revenue."""
     return Q.dq_metrics_positive(mart_trip_summary(spark, data_dir))
 
 
 def dq_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows dated outside January 2024."""
     return Q.dq_date_range(mart_trip_summary(spark, data_dir))
 
 
 def dq_summary_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (date, pickup zone) keys of the summary mart."""
     return Q.dq_summary_grain(mart_trip_summary(spark, data_dir))
 
 
 def dq_daily_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated dates of the daily mart."""
     return Q.dq_daily_grain(mart_daily_kpis(spark, data_dir))
 
 
 def dq_hourly_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (month, weekday, hour) keys of the hourly mart."""
     return Q.dq_hourly_grain(mart_hourly_patterns(spark, data_dir))
 
 
 def dq_payment_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (borough, method, hour) keys of the payment mix mart."""
     return Q.dq_payment_grain(mart_payment_mix(spark, data_dir))
 
 
 def dq_shares_sum_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough-hours whose rounded payment shares do not add up to one."""
     return Q.dq_shares_sum_to_one(mart_payment_mix(spark, data_dir))
 
 
 def dq_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row if enrichment changed the number of trips."""
     staged, _, enriched = _stages(spark, data_dir)
     return Q.dq_no_fanout(staged, enriched)
 
 
 def dq_count_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row if the summary mart's trips differ from the enriched count."""
     enriched = enrich_trips(spark, data_dir)
     return Q.dq_count_reconciles(M.mart_trip_summary(enriched), enriched)
 
 
 def dq_revenue_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row if summary revenue and trip revenue differ beyond rounding."""
     enriched = enrich_trips(spark, data_dir)
     return Q.dq_revenue_reconciles(M.mart_trip_summary(enriched), enriched)
 
@@ -377,18 +430,22 @@ def _threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered comment rows of each issue's latest export, bodies as plain text."""
     return T.explode_comments(_threads(spark, data_dir))
 
 
 def flatten_rich_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain text of each issue's description tree."""
     return T.flatten_descriptions(_latest(spark, data_dir))
 
 
 def comments_before_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue, the comments before its last approval, approvals removed."""
     return T.comments_before_approval(_threads(spark, data_dir))
 
 
 def thread_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue, the comment transcript and the refinement bullets."""
     return T.thread_digest(_threads(spark, data_dir))
 
 
@@ -396,6 +453,7 @@ def thread_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_zone_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every date, a text digest of its busiest pickup zones."""
     return D.daily_zone_digest(mart_trip_summary(spark, data_dir))
 
 
@@ -406,10 +464,12 @@ def _daily_and_summary(spark: SparkSession, data_dir: str):
 
 
 def monthly_kpi_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every month, its headline figures and top revenue zones as text."""
     return D.monthly_kpi_digest(*_daily_and_summary(spark, data_dir))
 
 
 def overall_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text summary of all dates with the five top revenue zones."""
     return D.overall_digest(*_daily_and_summary(spark, data_dir))
 
 

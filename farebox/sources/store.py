@@ -45,6 +45,7 @@ def scoped_root(spark: SparkSession, *inputs: str) -> str:
 
 
 def table_path(root: str, namespace: str, name: str) -> str:
+    """Folder of table ``name`` in ``namespace`` under ``root``."""
     return f"{root.rstrip('/')}/{namespace}/{name}"
 
 
@@ -54,6 +55,7 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table."""
     return spark.read.parquet(path)
 
 
@@ -73,6 +75,7 @@ def load_raw(spark: SparkSession, trips: DataFrame, zones: DataFrame, target: st
 
 
 def read_raw(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The stored raw trip and zone tables."""
     return (
         read_table(spark, table_path(target, RAW_NAMESPACE, "yellow_trips")),
         read_table(spark, table_path(target, RAW_NAMESPACE, "taxi_zones")),
