@@ -48,13 +48,6 @@ def test_matches_reference_sql(spark, sf01, name):
     assert compare(fn(spark, sf01), sf01, sql, ordered=ordered) == []
 
 
-@pytest.mark.parametrize("name", ["mart_trip_summary", "mart_daily_kpis", "mart_hourly_patterns", "mart_payment_mix", "enrich_trips", "rejected_trip_counts"])
-def test_odd_tables_match_reference_sql(spark, data_root, name):
-    odd = f"{data_root}/odd"
-    fn, sql, ordered = CASES[name]
-    assert compare(fn(spark, odd), odd, sql, ordered=ordered) == []
-
-
 DQ_CASES = {
     name: (getattr(catalog, name), getattr(quality_sql, name.upper() + "_SQL"), False)
     for name in [
@@ -71,3 +64,13 @@ DQ_CASES = {
 def test_checks_match_reference_sql(spark, sf01, name):
     fn, sql, ordered = DQ_CASES[name]
     assert compare(fn(spark, sf01), sf01, sql, ordered=ordered) == []
+
+
+ALL_CASES = {**CASES, **DQ_CASES}
+
+
+@pytest.mark.parametrize("name", sorted(ALL_CASES))
+def test_odd_tables_match_reference_sql(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    fn, sql, ordered = ALL_CASES[name]
+    assert compare(fn(spark, odd), odd, sql, ordered=ordered) == []
