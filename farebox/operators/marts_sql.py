@@ -102,3 +102,10 @@ MART_DAILY_KPIS_SQL = over_marts("SELECT * FROM mart_daily_kpis")
 WEEKDAY_OCCURRENCES_SQL = f"WITH {ENRICHED_CTE}\n{WEEKDAY_OCCURRENCES_BODY}"
 MART_HOURLY_PATTERNS_SQL = over_marts("SELECT * FROM mart_hourly_patterns")
 MART_PAYMENT_MIX_SQL = over_marts("SELECT * FROM mart_payment_mix")
+
+MART_ROW_COUNTS_SQL = over_marts("""
+SELECT 'mart_trip_summary' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM mart_trip_summary
+UNION ALL SELECT 'mart_daily_kpis', CAST(count(*) AS BIGINT) FROM mart_daily_kpis
+UNION ALL SELECT 'mart_hourly_patterns', CAST(count(*) AS BIGINT) FROM mart_hourly_patterns
+UNION ALL SELECT 'mart_payment_mix', CAST(count(*) AS BIGINT) FROM mart_payment_mix
+""")

@@ -8,6 +8,9 @@ from tests.oracle import compare
 
 # query -> (catalog function, reference SQL, whether row order is part of the result)
 CASES = {
+    "raw_row_counts": (catalog.raw_row_counts, staging_sql.RAW_ROW_COUNTS_SQL, False),
+    "load_raw": (catalog.load_raw, staging_sql.RAW_ROW_COUNTS_SQL, False),
+    "build_marts": (catalog.build_marts, marts_sql.MART_ROW_COUNTS_SQL, False),
     "stage_zones": (catalog.stage_zones, staging_sql.STAGE_ZONES_SQL, False),
     "stage_trips": (catalog.stage_trips, staging_sql.STAGE_TRIPS_SQL, False),
     "rejected_trip_counts": (catalog.rejected_trip_counts, staging_sql.REJECTED_TRIP_COUNTS_SQL, False),
