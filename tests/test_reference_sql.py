@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.operators import marts_sql, quality_sql, serving_sql, staging_sql
+from farebox.operators import digests_sql, marts_sql, quality_sql, serving_sql, staging_sql, threads_sql
 from farebox.plans import catalog
 from tests.oracle import compare
 
@@ -11,6 +11,9 @@ CASES = {
     "raw_row_counts": (catalog.raw_row_counts, staging_sql.RAW_ROW_COUNTS_SQL, False),
     "load_raw": (catalog.load_raw, staging_sql.RAW_ROW_COUNTS_SQL, False),
     "build_marts": (catalog.build_marts, marts_sql.MART_ROW_COUNTS_SQL, False),
+    "stream_daily_kpis": (catalog.stream_daily_kpis, marts_sql.MART_DAILY_KPIS_SQL, False),
+    "latest_issue_exports": (catalog.latest_issue_exports, threads_sql.LATEST_ISSUE_EXPORTS_SQL, False),
+    "daily_zone_digest": (catalog.daily_zone_digest, digests_sql.DAILY_ZONE_DIGEST_SQL, False),
     "stage_zones": (catalog.stage_zones, staging_sql.STAGE_ZONES_SQL, False),
     "stage_trips": (catalog.stage_trips, staging_sql.STAGE_TRIPS_SQL, False),
     "rejected_trip_counts": (catalog.rejected_trip_counts, staging_sql.REJECTED_TRIP_COUNTS_SQL, False),
