@@ -111,21 +111,24 @@ FROM mart_payment_mix GROUP BY 1, 2
 HAVING round(CAST(sum(CAST(payment_share AS DECIMAL(18,4))) AS DOUBLE) * 100) / 100 <> 1""")
 
 DQ_NO_FANOUT_SQL = f"""
-SELECT s.n AS staged_rows, e.n AS enriched_rows
-FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM ({STAGE_TRIPS_SQL}) x) s,
-     (SELECT CAST(count(*) AS BIGINT) AS n FROM ({ENRICH_TRIPS_SQL}) y) e
-WHERE s.n <> e.n
+SELECT staged_rows, enriched_rows
+FROM (SELECT CAST(count(*) AS BIGINT) AS staged_rows,
+             (SELECT CAST(count(*) AS BIGINT) FROM ({ENRICH_TRIPS_SQL}) y) AS enriched_rows
+      FROM ({STAGE_TRIPS_SQL}) x) c
+WHERE staged_rows <> enriched_rows
 """
 
 DQ_COUNT_RECONCILES_SQL = over_marts("""
-SELECT m.t AS mart_trips, e.n AS enriched_trips
-FROM (SELECT CAST(sum(total_trips) AS BIGINT) AS t FROM mart_trip_summary) m,
-     (SELECT CAST(count(*) AS BIGINT) AS n FROM enriched) e
-WHERE m.t <> e.n""")
+SELECT mart_trips, enriched_trips
+FROM (SELECT CAST(sum(total_trips) AS BIGINT) AS mart_trips,
+             (SELECT CAST(count(*) AS BIGINT) FROM enriched) AS enriched_trips
+      FROM mart_trip_summary) c
+WHERE mart_trips <> enriched_trips""")
 
 DQ_REVENUE_RECONCILES_SQL = over_marts("""
-SELECT m.r AS mart_revenue, e.r AS enriched_revenue, m.allowed
-FROM (SELECT CAST(sum(CAST(total_revenue_usd AS DECIMAL(18,2))) AS DOUBLE) AS r,
-             CAST(0.01 * count(*) AS DOUBLE) AS allowed FROM mart_trip_summary) m,
-     (SELECT CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS r FROM enriched) e
-WHERE abs(m.r - e.r) > m.allowed""")
+SELECT mart_revenue, enriched_revenue, allowed
+FROM (SELECT CAST(sum(CAST(total_revenue_usd AS DECIMAL(18,2))) AS DOUBLE) AS mart_revenue,
+             (SELECT CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) FROM enriched) AS enriched_revenue,
+             CAST(0.01 * count(*) AS DOUBLE) AS allowed
+      FROM mart_trip_summary) c
+WHERE abs(mart_revenue - enriched_revenue) > allowed""")

@@ -14,6 +14,8 @@ CASES = {
     "stream_daily_kpis": (catalog.stream_daily_kpis, marts_sql.MART_DAILY_KPIS_SQL, False),
     "latest_issue_exports": (catalog.latest_issue_exports, threads_sql.LATEST_ISSUE_EXPORTS_SQL, False),
     "daily_zone_digest": (catalog.daily_zone_digest, digests_sql.DAILY_ZONE_DIGEST_SQL, False),
+    "monthly_kpi_digest": (catalog.monthly_kpi_digest, digests_sql.MONTHLY_KPI_DIGEST_SQL, False),
+    "overall_digest": (catalog.overall_digest, digests_sql.OVERALL_DIGEST_SQL, False),
     "stage_zones": (catalog.stage_zones, staging_sql.STAGE_ZONES_SQL, False),
     "stage_trips": (catalog.stage_trips, staging_sql.STAGE_TRIPS_SQL, False),
     "rejected_trip_counts": (catalog.rejected_trip_counts, staging_sql.REJECTED_TRIP_COUNTS_SQL, False),
