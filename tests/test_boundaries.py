@@ -205,3 +205,14 @@ def test_time_grains(spark):
     rows = [trip(tpep_pickup_datetime=ts("2024-01-07 23:59:59"), tpep_dropoff_datetime=ts("2024-01-08 00:05:00"))]
     (r,) = time_grains(stage_trips(trips_df(spark, rows))).collect()
     assert (r.trip_date, r.pickup_hour, r.pickup_day_of_week) == (dt.date(2024, 1, 7), 23, "Sunday")
+
+
+def test_rollup_gives_the_same_marts_on_odd_tables(spark, data_root):
+    from farebox.operators.marts import all_marts
+    from farebox.plans import catalog
+
+    odd = f"{data_root}/odd"
+    enriched = catalog.enrich_trips(spark, odd)
+    direct = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(enriched).items()}
+    rolled = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(trip_rollup(enriched)).items()}
+    assert direct == rolled
