@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from farebox.operators.marts import mart_trip_summary
 from farebox.plans import catalog
 
@@ -63,3 +65,19 @@ def test_large_dimension_is_not_broadcast(spark, sf001):
         assert df.count() == catalog.enrich_trips(spark, sf001).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_checked_broadcast_hints_only_small_sides(spark):
+    from farebox.operators.enrich import checked_broadcast
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    large = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(1000).select((F.col("id") % 50).alias("k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_text(facts.join(checked_broadcast(small, max_rows=10), "k"))
+        plain = plan_text(facts.join(checked_broadcast(large, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
