@@ -143,23 +143,30 @@ def register_views(tables: dict[str, DataFrame]) -> list[str]:
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or
-    the folder given to ``SparkContext.setCheckpointDir``."""
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or the
+    folder given to ``SparkContext.setCheckpointDir``, else one in the warehouse."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    return folder.rstrip("/")
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it, for any storage."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a parquet table in the cluster's shared checkpoint
     folder (``spark.checkpoint.dir``) and read it back, so later stages
-    survive lost executors without recomputing it from the input files.
+    survive lost executors without recomputing it from the input files. The
+    table goes when the session's JVM ends.
 
     Writing a table runs the plan once; ``DataFrame.checkpoint`` would run it
     twice (once to count, once to write) unless it were also cached.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_folder(spark)}/farebox-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = f"{checkpoint_folder(spark)}/farebox-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    path, files = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.parquet(folder)
