@@ -12,10 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.decontamination import find_benchmark_items
+from farebox.llm.html_text import extract_text
 from farebox.llm.langid import fit_languages, identify_languages
+from farebox.llm.lm_scores import score_documents
 from farebox.llm.mixing import mix_sources, with_quality, word_count
 from farebox.llm.repeats import remove_repeats
+from farebox.llm.scratch import Scratch
 from farebox.llm.simhash import near_duplicate_groups
+from farebox.llm.toxicity import fit_toxicity, score_toxicity
+from farebox.llm.vectors import nearest_vectors
+from farebox.llm.warc import read_archive, write_archive
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +65,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a web archive in the checkpoint folder and report what
+    its records hold when read back."""
+    folder = f"{Scratch(spark).root}/archive"
+    write_archive(_table(spark, data_dir, "pages"), folder)
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from labels of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs.where(~held_out()), _table(spark, data_dir, "labels").where(~held_out()))
+    scored = score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def corpus_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of all documents."""
+    return score_documents(_table(spark, data_dir, "documents"))

@@ -82,6 +82,14 @@ def spread(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
+def runs_of(sorted_values: np.ndarray) -> np.ndarray:
+    """Start of each run of equal values, and the end of the last."""
+    if not len(sorted_values):
+        return np.zeros(1, np.int64)
+    changes = np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1
+    return np.concatenate([[0], changes, [len(sorted_values)]])
+
+
 def _power_table(base: int, length: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < length:
