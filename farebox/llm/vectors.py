@@ -24,6 +24,7 @@ SHARD_VECTORS = 4096
 QUERY_BLOCK = 1024
 DEGREE = 24
 BEAM = 48
+SEARCH_BEAM = 128
 MARGIN = 1.4  # on squared distances
 
 
@@ -166,7 +167,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
         if len(graph) and len(block):
             graph = graph.sort_values("at").reset_index(drop=True)
             exact, wanted = (_unit(np.stack(x).astype(np.float64)) for x in (graph["vector"], block["query"]))
-            found, _ = beam_search(exact.astype(np.float32), np.stack(graph["edges"]), int(graph["start"][0]), wanted.astype(np.float32), max(BEAM, 4 * k))
+            found, _ = beam_search(exact.astype(np.float32), np.stack(graph["edges"]), int(graph["start"][0]), wanted.astype(np.float32), max(SEARCH_BEAM, 8 * k))
             for query, own, row in zip(block["query_id"], wanted, found):
                 row = row[row >= 0]
                 scores = exact[row] @ own
