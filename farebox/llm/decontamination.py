@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.columns import map_texts
 from farebox.llm.words import ALPHANUMERIC, Words, as_texts, split_words, text_slices, window_hashes, word_hashes
 
 # Items are sent to the tasks in blocks of about this many bytes of text; a
@@ -144,7 +145,7 @@ def find_benchmark_items(
 
         item_type = pa.array(items.ids).type if items.ids else pa.int64()
         if items.ids:
-            found = found.unionByName(source.mapInArrow(run, schema))
+            found = found.unionByName(map_texts(source, run, schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -162,5 +163,5 @@ def remove_contaminated(
                 yield batch.filter(pa.array(clean))
 
         if items.ids:
-            docs = docs.mapInArrow(run, docs.schema)
+            docs = map_texts(docs, run, docs.schema)
     return docs

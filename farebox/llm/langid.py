@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.columns import free_name, without
+from farebox.llm.columns import free_name, map_texts, without
 from farebox.llm.words import as_texts, text_bytes, text_slices
 
 DIMENSIONS = 1 << 13
@@ -104,8 +104,9 @@ def fit_languages(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bins, pa.binary()), pa.array(counts, pa.binary())], ["lang", "bins", "counts"])
 
     source = docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sample = source.where("lang is not null and text is not null").join(ids, "id", "left_semi").select("lang", "text")
-    rows = sorted(sample.mapInArrow(count, "lang string, bins binary, counts binary").collect())
+    # At most per_language ids of each language: small enough to broadcast.
+    sample = source.where("lang is not null and text is not null").join(F.broadcast(ids), "id", "left_semi").select("lang", "text")
+    rows = sorted(map_texts(sample, count, "lang string, bins binary, counts binary").collect())
     seen = np.zeros(DIMENSIONS)
     for _, bins, _ in rows:
         seen[np.frombuffer(bins, np.uint16)] += 1
@@ -161,4 +162,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in passed), *results], [*passed, "lang_pred", "score", "rejected"])
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "rejected": F.lit(False)}).schema
-    return docs.withColumn(lettered, has_letter(F.col(text))).mapInArrow(run, schema)
+    return map_texts(docs.withColumn(lettered, has_letter(F.col(text))), run, schema)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from farebox.llm.columns import map_texts
 from farebox.llm.components import connected_components
 from farebox.llm.scratch import Scratch
 
@@ -58,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays([batch.column(0), marks], ["doc_id", "fingerprint"])
 
     source = docs.select(F.col(key).cast("long"), F.col(text))
-    return source.mapInArrow(run, "doc_id long, fingerprint long")
+    return map_texts(source, run, "doc_id long, fingerprint long")
 
 
 def _segment_counts(bits: Column) -> Column:
