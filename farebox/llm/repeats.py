@@ -27,67 +27,66 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.columns import free_name, without
-from farebox.llm.words import as_texts, split_words, text_slices, window_hashes, word_hashes
+from farebox.llm.columns import free_name, map_texts, without
+from farebox.llm.words import as_texts, runs_of, split_words, text_slices, window_hashes, word_hashes
 
 # Windows held in a task at once, and bytes of text per packed group: they
 # bound memory whatever the size of the input.
 HELD_WINDOWS = 1_000_000
 GROUP_BYTES = 8_000_000
 
-_PACKED = "part int, doc_id long, hashes binary, low binary, high binary"
-
-
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """``values`` cut at ``bounds`` into one binary value per piece."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _runs(sorted_values: np.ndarray) -> np.ndarray:
-    """Start of each run of equal values, and the end of the last."""
-    if not len(sorted_values):
-        return np.zeros(1, np.int64)
-    changes = np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1
-    return np.concatenate([[0], changes, [len(sorted_values)]])
+# Either the packed windows of a group, or those known to repeat in the documents
+# of a bucket. Buckets deal out documents by id; there is one more of them than
+# groups, an odd number, so that ids in even steps spread too.
+_NAMES = ["part", "windows", "repeats"]
+_PACKED = "part int, windows binary, repeats binary"
 
 
 def _smallest(hashes: np.ndarray, ids: np.ndarray):
     """Per distinct hash its smallest id, and the entries with a larger one."""
     order = np.argsort(hashes)
     hashes, ids = hashes[order], ids[order]
-    runs = _runs(hashes)
+    runs = runs_of(hashes)
     least = np.minimum.reduceat(ids, runs[:-1]) if len(ids) else ids
     later = ids > np.repeat(least, np.diff(runs))
     return hashes[runs[:-1]], least, hashes[later], ids[later]
 
 
-def _by_document(hashes: np.ndarray, ids: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The repeated hashes of each document as one binary value."""
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    runs = _runs(ids)
-    return pa.array(ids[runs[:-1]], pa.int64()), _binary(hashes[order], runs)
+def _pack(hashes: np.ndarray, ids: np.ndarray, known: int) -> bytes:
+    """Entries in the order of their ids, small enough to shuffle: ``known`` leading
+    bytes of each hash follow from the group, and the steps between ids lie byte
+    by byte, so that their many zeros compress."""
+    steps = np.diff(ids, prepend=np.int64(0)).astype("<i8").view(np.uint8).reshape(-1, 8)
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 8 - known].tobytes() + steps.T.tobytes()
+
+
+def _unpack(packed: bytes, top: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    data, width = np.frombuffer(packed, np.uint8), 8 if top is None else 7
+    count = len(data) // (width + 8)
+    hashes = np.full((count, 8), top or 0, np.uint8)
+    hashes[:, :width] = data[: width * count].reshape(count, width)
+    steps = np.ascontiguousarray(data[width * count :].reshape(8, count).T).view("<i8").ravel()
+    return hashes.view("<u8").ravel(), np.cumsum(steps)
+
+
+def _packed_by(groups: np.ndarray, hashes: np.ndarray, ids: np.ndarray, known: int) -> tuple[pa.Array, pa.Array]:
+    """One binary value per group."""
+    order = np.lexsort((ids, groups))
+    groups, hashes, ids = groups[order], hashes[order], ids[order]
+    runs = runs_of(groups)
+    packed = [_pack(hashes[a:b], ids[a:b], known) for a, b in zip(runs, runs[1:])]
+    return pa.array(groups[runs[:-1]], pa.int32()), pa.array(packed, pa.binary())
 
 
 def _pack_windows(width: int, parts: int):
-    bits = parts.bit_length() - 1
-    edges = np.arange(1, parts, dtype=np.uint64) << np.uint64(64 - bits)
+    shift = np.uint64(64 - (parts.bit_length() - 1))
 
     def pack(held: list) -> Iterator[pa.RecordBatch]:
         hashes, ids, late_hashes, late_ids = _smallest(*(np.concatenate(x) for x in zip(*held)))
-        bounds = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
-        full = np.flatnonzero(np.diff(bounds))
-        bounds = np.append(bounds[full], len(hashes))
-        none = pa.nulls(len(full), pa.int64())
-        low, high = (ids & 0xFFFFFFFF).astype(np.uint32), (ids >> 32).astype(np.int32)
-        columns = [pa.array(full, pa.int32()), none, *(_binary(x, bounds) for x in (hashes, low, high))]
-        yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "hashes", "low", "high"])
-        docs, late = _by_document(late_hashes, late_ids)
-        spread = pc.cast(pc.bit_wise_and(docs, pa.scalar(parts - 1, pa.int64())), pa.int32())
-        none = pa.nulls(len(docs), pa.binary())
-        yield pa.RecordBatch.from_arrays([spread, docs, late, none, none], ["part", "doc_id", "hashes", "low", "high"])
+        part, packed = _packed_by((hashes >> shift).astype(np.int32), hashes, ids, 1)
+        yield pa.RecordBatch.from_arrays([part, packed, pa.nulls(len(part), pa.binary())], _NAMES)
+        bucket, repeats = _packed_by(late_ids % (parts + 1), late_hashes, late_ids, 0)
+        yield pa.RecordBatch.from_arrays([bucket, pa.nulls(len(bucket), pa.binary()), repeats], _NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -107,35 +106,39 @@ def _pack_windows(width: int, parts: int):
     return run
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_repeats(parts: int):
     """Compare the windows of one group at a time; groups arrive in order."""
-    group, held, found, count = None, [], [], 0
+    shift = parts.bit_length() - 1 - 8
 
     def report(found: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(list(_by_document(*(np.concatenate(x) for x in zip(*found)))), ["doc_id", "hashes"])
+        hashes, ids = (np.concatenate(x) for x in zip(*found))
+        return pa.RecordBatch.from_arrays(list(_packed_by(ids % (parts + 1), hashes, ids, 0)), ["part", "repeats"])
 
     def compare(held: list) -> tuple[np.ndarray, np.ndarray]:
-        hashes, low, high = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*held), ("u8", "u4", "i4")))
-        return _smallest(hashes, (high.astype(np.int64) << 32) | low)[2:]
-
-    for batch in batches:
-        known = pc.is_null(batch.column("low"))
-        yield batch.filter(known).select(["doc_id", "hashes"])
-        rows = batch.filter(pc.invert(known))
-        for part, *packed in zip(*(rows.column(c).to_pylist() for c in ("part", "hashes", "low", "high"))):
-            if part != group and held:
-                found.append(compare(held))
-                count += len(found[-1][0])
-                held = []
-                if count >= HELD_WINDOWS:
-                    yield report(found)
-                    found, count = [], 0
-            group = part
-            held.append(packed)
-    if held:
-        found.append(compare(held))
-    if found:
-        yield report(found)
+        return _smallest(*(np.concatenate(x) for x in zip(*held)))[2:]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, found, count = None, [], [], 0
+        for batch in batches:
+            known = pc.is_null(batch.column("windows"))
+            yield batch.filter(known).select(["part", "repeats"])
+            rows = batch.filter(pc.invert(known))
+            for part, packed in zip(rows.column("part").to_pylist(), rows.column("windows")):
+                if part != group and held:
+                    found.append(compare(held))
+                    count += len(found[-1][0])
+                    held = []
+                    if count >= HELD_WINDOWS:
+                        yield report(found)
+                        found, count = [], 0
+                group = part
+                held.append(_unpack(packed.as_buffer(), part >> shift))
+        if held:
+            found.append(compare(held))
+        if found:
+            yield report(found)
+
+    return run
 
 
 def _cut(data: np.ndarray, start: np.ndarray, size: int, covered: np.ndarray) -> bytes:
@@ -149,7 +152,7 @@ def _cut(data: np.ndarray, start: np.ndarray, size: int, covered: np.ndarray) ->
     return b"".join([*kept, data[at:size].tobytes()])
 
 
-def _remove(width: int, key: str, text: str, mark: str):
+def _remove(width: int, key: str, text: str, bucket: str, mark: str):
     def shorten(texts: pa.Array, known: list) -> tuple[list, np.ndarray, np.ndarray]:
         words = split_words(texts)
         n_words = np.diff(words.first)
@@ -173,22 +176,23 @@ def _remove(width: int, key: str, text: str, mark: str):
         return out, n_words, removed
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, marks = None, []
+        # The repeats of a bucket arrive before its documents.
+        last, marks, hashes, owners = None, [], None, None
         for batch in batches:
-            ids, packed = batch.column(key).to_pylist(), batch.column(mark)
-            is_text = pc.is_null(packed)
-            known, array = [], None
-            for doc, hashes in zip(ids, packed.to_pylist()):
-                if doc != last:
-                    last, marks, array = doc, [], None
-                if hashes is not None:
-                    marks.append(hashes)
-                    array = None
-                else:
-                    if marks and array is None:
-                        array = np.frombuffer(b"".join(marks), np.uint64)
-                    known.append(array if marks else None)
-            rows = batch.filter(is_text)
+            known = []
+            for at, doc, packed in zip(*(batch.column(c).to_pylist() for c in (bucket, key, mark))):
+                if at != last:
+                    last, marks, hashes = at, [], None
+                if packed is not None:
+                    marks.append(_unpack(packed))
+                    continue
+                if marks and hashes is None:
+                    hashes, owners = (np.concatenate(x) for x in zip(*marks))
+                    order = np.argsort(owners, kind="stable")
+                    hashes, owners = hashes[order], owners[order]
+                low, high = np.searchsorted(owners, [doc, doc + 1]) if marks and doc is not None else (0, 0)
+                known.append(hashes[low:high] if low < high else None)
+            rows = batch.filter(pc.is_null(batch.column(mark)))
             texts = as_texts(rows.column(text))
             n_words, removed, kept = [], [], {}
             for low, high in text_slices(texts):
@@ -203,8 +207,8 @@ def _remove(width: int, key: str, text: str, mark: str):
                 changed = np.zeros(len(rows), bool)
                 changed[list(kept)] = True
                 column = pc.replace_with_mask(column, pa.array(changed), pa.array([kept[i] for i in sorted(kept)], column.type))
-            columns = [column if c == text else rows.column(c) for c in rows.schema.names if c != mark]
-            names = [c for c in rows.schema.names if c != mark]
+            names = [c for c in rows.schema.names if c not in (bucket, mark)]
+            columns = [column if c == text else rows.column(c) for c in names]
             columns += [pa.array(np.concatenate(x), pa.int64()) for x in (n_words, removed)]
             yield pa.RecordBatch.from_arrays(columns, [*names, "n_words", "n_removed"])
 
@@ -224,14 +228,14 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
     mark = free_name(docs, "repeated_windows")
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text))
     size = source.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = 1 << max(4, math.ceil(math.log2(max(1, size / GROUP_BYTES))))
-    packed = source.mapInArrow(_pack_windows(width, parts), _PACKED)
+    parts = 1 << max(8, math.ceil(math.log2(max(1, size / GROUP_BYTES))))
+    packed = map_texts(source, _pack_windows(width, parts), _PACKED)
     grouped = packed.repartition("part").sortWithinPartitions("part")
-    repeats = grouped.mapInArrow(_find_repeats, "doc_id long, hashes binary")
-    marks = repeats.select(F.col("doc_id").cast(docs.schema[key].dataType).alias(key), F.col("hashes").alias(mark))
-    both = docs.withColumn(mark, F.lit(None).cast("binary")).unionByName(marks, allowMissingColumns=True)
-    # Rows without an id need not meet any other row.
-    salt = F.when(F.col(key).isNull(), F.xxhash64(text))
-    both = both.repartition(key, salt).sortWithinPartitions(key, F.col(mark).isNull())
+    repeats = map_texts(grouped, _find_repeats(parts), "part int, repeats binary")
+    bucket = free_name(docs, "bucket")
+    # Rows without an id repeat nothing and may lie anywhere.
+    spread = F.pmod(F.coalesce(F.col(key).cast("long"), F.xxhash64(text)), F.lit(parts + 1)).cast("int")
+    both = docs.withColumns({bucket: spread, mark: F.lit(None).cast("binary")}).unionByName(repeats.toDF(bucket, mark), allowMissingColumns=True)
+    both = both.repartition(bucket).sortWithinPartitions(bucket, F.col(mark).isNull())
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return both.mapInArrow(_remove(width, key, text, mark), schema)
+    return map_texts(both, _remove(width, key, text, bucket, mark), schema)
