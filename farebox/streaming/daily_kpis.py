@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.enrich import enrich_trips
@@ -58,6 +57,8 @@ def run_daily_kpis_stream(
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # By default the source ignores files a week older than the newest one.
+        .option("maxFileAge", "36500d")
         .parquet(trips_source)
     )
     kpis = daily_kpis_of_stream(stream, raw_zones, start, end)
@@ -84,7 +85,7 @@ def run_daily_kpis_stream(
     query.awaitTermination()
     try:
         return store.read_table(spark, output_path)
-    except AnalysisException:
+    except store.StoreNotFoundError:
         # No file has arrived yet: no dates.
         return spark.createDataFrame([], kpis.schema)
 

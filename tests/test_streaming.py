@@ -1,6 +1,9 @@
 """The streaming daily KPIs equal the batch mart, whatever the file split, and
 resume without losing or double-counting files."""
 
+import os
+import time
+
 import pandas as pd
 import pyarrow.parquet as pq
 
@@ -26,6 +29,9 @@ def test_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     # More files arrive; the same checkpoint resumes.
     for i in range(3):
         pd.DataFrame(second.iloc[i::3]).to_parquet(landing / f"part-{i + 1:03d}.parquet", index=False)
+    # One of them was written a month ago; it counts all the same.
+    month_ago = time.time() - 30 * 86400
+    os.utime(landing / "part-002.parquet", (month_ago, month_ago))
     result = run_daily_kpis_stream(spark, str(landing), zones, out, ckpt, max_files_per_trigger=1)
     assert _rows(result) == _rows(mart_daily_kpis(catalog.enrich_trips(spark, sf001)))
     # A rerun with nothing new changes nothing.
