@@ -65,45 +65,45 @@ def _as_text(value) -> str:
     return value if isinstance(value, str) else ""
 
 
-def flatten_json(text: str | None, strip: bool = False) -> str:
-    """Flatten a node given as JSON text; NULL or malformed JSON gives ''."""
-    if text is None:
-        return ""
+def flat_issue(payload: str | None) -> str:
+    """An issue's payload as shallow JSON: summary, description and comments with
+    plain texts. A payload that isn't JSON is an error."""
     try:
-        node = json.loads(text)
-    except (TypeError, ValueError):
-        return ""
-    flat = flatten_node(node)
-    return flat.strip() if strip else flat
-
-
-@F.pandas_udf(T.StringType())
-def _flatten_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: flatten_json(None if pd.isna(t) else t))
-
-
-@F.pandas_udf(T.StringType())
-def _flatten_strip_udf(texts: pd.Series) -> pd.Series:
+        issue = json.loads(payload or "{}")
+    except (ValueError, RecursionError) as error:
+        raise ValueError(f"issue payload can't be read ({error}): {payload[:200]}") from error
+    fields = _as_dict(_as_dict(issue).get("fields"))
+    comments = _as_dict(fields.get("comment")).get("comments")
+    description = flatten_node(fields.get("description"))
+    flat = {"summary": _as_text(fields.get("summary")), "description": description.strip(), "description_text": description}
+    if isinstance(comments, list):
+        flat["comments"] = [_flat_comment(_as_dict(c)) for c in comments]
+    return json.dumps(flat)
+
+
+def _flat_comment(comment: dict) -> dict:
+    author = _as_dict(comment.get("author")).get("displayName")
     # str.strip() removes Unicode whitespace (no-break space included) but
     # keeps a zero-width space, as the export format expects.
-    return texts.map(lambda t: flatten_json(None if pd.isna(t) else t, strip=True))
+    body = flatten_node(comment.get("body")).strip()
+    return {"author": author if isinstance(author, str) else "Unknown", "body": body, "created": _as_text(comment.get("created"))}
+
 
+def _as_dict(value) -> dict:
+    return value if isinstance(value, dict) else {}
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _flatten_each_strip_udf(lists: pd.Series) -> pd.Series:
-    return lists.map(
-        lambda items: None
-        if items is None
-        else [flatten_json(None if t is None else t, strip=True) for t in items]
-    )
 
+FLAT_ISSUE = (
+    "summary string, description string, description_text string, "
+    "comments array<struct<author: string, body: string, created: string>>"
+)
 
-def flatten_rich_text(json_text: Column, strip: bool = False) -> Column:
-    """Plain text of a rich-text node held as JSON text; '' for NULL."""
-    return (_flatten_strip_udf if strip else _flatten_udf)(json_text)
+
+@F.pandas_udf(T.StringType())
+def _flatten_issue_udf(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda p: flat_issue(None if pd.isna(p) else p))
 
 
-def flatten_each_stripped(json_texts: Column) -> Column:
-    """For an array of rich-text JSON texts, the array of their stripped plain
-    texts, in order; one UDF call per row handles a whole comment list."""
-    return _flatten_each_strip_udf(json_texts)
+def flatten_issue(payload: Column) -> Column:
+    """The payload as JSON text of the schema ``FLAT_ISSUE``."""
+    return _flatten_issue_udf(payload)

@@ -1,9 +1,9 @@
 """Issue threads from exported tracker snapshots.
 
 An export row is (issue_key, exported_at, payload) where the payload is the
-tracker's JSON for one issue. The JSON is parsed on the JVM with a declared
-schema; only the rich-text subtrees (description and comment bodies) go
-through the Python flattener. The one shuffle picks each issue's latest
+tracker's JSON for one issue. Its rich-text trees may nest deeper than the JVM's
+JSON reader goes, so an Arrow-batched function reads the payload and returns it
+with plain texts in place of the trees. The one shuffle picks each issue's latest
 export; after that an issue is one row holding its comment list, and the
 approval cut, transcript and bullets are computed inside that row with
 array functions. No step groups comments, so an issue with a huge thread
@@ -12,13 +12,11 @@ costs no more than its own payload.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.richtext import flatten_each_stripped, flatten_rich_text
+from farebox.functions.richtext import FLAT_ISSUE, flatten_issue
 from farebox.sources import store
-from farebox.sources.schemas import ISSUE_PAYLOAD
 
 APPROVAL_MARKER = "approved"
 # Texts printed for an issue without comments and without refinements.
@@ -35,30 +33,31 @@ def latest_issue_exports(exports: DataFrame) -> DataFrame:
 
 
 def merge_issue_exports(spark: SparkSession, current_path: str, exports: DataFrame) -> DataFrame:
-    """Upsert a batch of exports into the current-issues table at ``current_path``.
+    """Upsert a batch of exports into the issue table at ``current_path`` and
+    return the current row of every issue.
 
-    Merging is idempotent and order-free: the result equals merging every
-    batch at once. The merged table is checkpointed before it replaces the
-    stored one, so the overwrite never reads the files it deletes.
+    The table is a log: a merge appends the batch's exports that are newer than
+    what is stored, and reading takes the latest row of each issue. So a small
+    batch writes little, a job that stops loses nothing that was stored, and
+    merging is idempotent and order-free.
     """
-    try:
-        current = store.read_table(spark, current_path)
-        current.schema
-        merged_input = current.unionByName(exports.select("issue_key", "exported_at", "payload"))
-    except AnalysisException:
-        merged_input = exports
-    merged = store.cut_lineage(latest_issue_exports(merged_input))
-    store.write_table(merged, current_path)
-    return store.read_table(spark, current_path)
+    batch = latest_issue_exports(exports)
+    path, files = store.hadoop_path(spark, current_path)
+    if files.exists(path):
+        stored = spark.read.schema(batch.schema).parquet(current_path)
+        known = stored.groupBy("issue_key").agg(F.max("exported_at").alias("known_at"))
+        batch = batch.join(known, "issue_key", "left").where("known_at is null or exported_at > known_at").drop("known_at")
+    batch.write.mode("append").parquet(current_path)
+    return latest_issue_exports(spark.read.schema(batch.schema).parquet(current_path))
 
 
 def _parsed(latest: DataFrame) -> DataFrame:
-    return latest.select("issue_key", F.from_json("payload", ISSUE_PAYLOAD).alias("p"))
+    return latest.select("issue_key", F.from_json(flatten_issue(F.col("payload")), FLAT_ISSUE).alias("issue"))
 
 
 def flatten_descriptions(latest: DataFrame) -> DataFrame:
     """issue_key and the plain text of its description tree, not stripped."""
-    return _parsed(latest).select("issue_key", flatten_rich_text(F.col("p.fields.description")).alias("description_text"))
+    return _parsed(latest).select("issue_key", F.col("issue.description_text"))
 
 
 def issue_threads(latest: DataFrame) -> DataFrame:
@@ -69,24 +68,10 @@ def issue_threads(latest: DataFrame) -> DataFrame:
     a missing body ''. Every later step works on this array inside the row,
     so no comment is shuffled again after the latest export is chosen.
     """
-    comments = F.col("p.fields.comment.comments")
-    parsed = _parsed(latest).select(
-        "issue_key",
-        F.coalesce(F.col("p.fields.summary"), F.lit("")).alias("summary"),
-        flatten_rich_text(F.col("p.fields.description"), strip=True).alias("description"),
-        comments.alias("comments"),
-        flatten_each_stripped(F.transform(comments, lambda c: c["body"])).alias("bodies"),
-    )
     thread = F.transform(
-        F.col("comments"),
-        lambda c, i: F.struct(
-            i.cast("long").alias("pos"),
-            F.coalesce(c["author"]["displayName"], F.lit("Unknown")).alias("author"),
-            F.element_at(F.col("bodies"), i + 1).alias("body"),
-            F.coalesce(c["created"], F.lit("")).alias("created"),
-        ),
+        "issue.comments", lambda c, i: F.struct(i.cast("long").alias("pos"), c["author"], c["body"], c["created"])
     )
-    return parsed.select("issue_key", "summary", "description", thread.alias("thread"))
+    return _parsed(latest).select("issue_key", "issue.summary", "issue.description", thread.alias("thread"))
 
 
 def explode_comments(threads: DataFrame) -> DataFrame:

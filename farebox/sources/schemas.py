@@ -11,43 +11,3 @@ ZONES = T.StructType(
         T.StructField("service_zone", T.StringType()),
     ]
 )
-
-# The parts of an exported issue payload the thread jobs read. Rich-text
-# fields are declared as strings, so the parser keeps each subtree as JSON.
-ISSUE_PAYLOAD = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField(
-            "fields",
-            T.StructType(
-                [
-                    T.StructField("summary", T.StringType()),
-                    T.StructField("description", T.StringType()),
-                    T.StructField(
-                        "comment",
-                        T.StructType(
-                            [
-                                T.StructField(
-                                    "comments",
-                                    T.ArrayType(
-                                        T.StructType(
-                                            [
-                                                T.StructField(
-                                                    "author",
-                                                    T.StructType([T.StructField("displayName", T.StringType())]),
-                                                ),
-                                                T.StructField("body", T.StringType()),
-                                                T.StructField("created", T.StringType()),
-                                            ]
-                                        )
-                                    ),
-                                ),
-                                T.StructField("total", T.LongType()),
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-    ]
-)

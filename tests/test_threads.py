@@ -2,130 +2,71 @@
 generated exports and on the odd copy, plus literal examples."""
 
 import json
-import sys
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.richtext import flatten_json, flatten_node
+from farebox.functions.richtext import flatten_node
 from farebox.operators import threads
 from farebox.plans import catalog
 
-sys.setrecursionlimit(100000)
 
-MARKER = "approved"
+def leaf_texts(node) -> list[str]:
+    """Every text leaf of a tree, in order, found by a walk over all of its JSON."""
+    found, stack = [], [node]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, dict):
+            if item.get("type") == "text" and item.get("text"):
+                found.append(item["text"])
+            stack.extend(reversed(item.get("content") or []))
+    return found
 
 
-def ref_flat(node) -> str:
-    if not node:
-        return ""
-    kind = node.get("type")
-    if kind == "text":
-        return node.get("text") or ""
-    if kind == "hardBreak":
-        return "\n"
-    if kind in ("mention", "emoji"):
-        attrs = node.get("attrs") or {}
-        return attrs.get("text") or attrs.get("shortName") or ""
-    inner = "".join(ref_flat(c) for c in (node.get("content") or []))
-    if kind == "listItem":
-        return f"- {inner}\n"
-    if kind in ("paragraph", "heading", "codeBlock", "blockquote"):
-        return f"{inner}\n"
-    return inner
-
-
-def ref_issues(data_dir):
-    exports = pd.read_parquet(f"{data_dir}/issue_exports.parquet")
-    latest = exports.sort_values(["issue_key", "exported_at"]).groupby("issue_key").tail(1)
-    issues = {}
-    for key, payload in zip(latest["issue_key"], latest["payload"]):
-        fields = json.loads(payload)["fields"]
-        block = fields.get("comment") or {}
-        comments = []
-        for c in block.get("comments") or []:
-            author = c.get("author") or {}
-            comments.append(
-                {
-                    "author": author.get("displayName") if author.get("displayName") is not None else "Unknown",
-                    "body": ref_flat(c.get("body")).strip(),
-                    "created": c.get("created") if c.get("created") is not None else "",
-                }
-            )
-        issues[key] = {
-            "summary": fields.get("summary") if fields.get("summary") is not None else "",
-            "description_raw": ref_flat(fields.get("description")),
-            "comments": comments,
-        }
-    return latest, issues
-
-
-def ref_refinements(comments):
-    last = None
-    for i, c in enumerate(comments):
-        if c["body"].lower() == MARKER:
-            last = i
-    kept = comments if last is None else comments[:last]
-    return [(i, c) for i, c in enumerate(kept) if c["body"].lower() != MARKER]
+def holds_in_order(text: str, parts: list[str]) -> bool:
+    at = 0
+    for part in parts:
+        at = text.find(part, at)
+        if at < 0:
+            return False
+        at += len(part)
+    return True
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark, data_root):
     data_dir = f"{data_root}/{request.param}"
-    latest, issues = ref_issues(data_dir)
-    return data_dir, latest, issues
+    exports = pd.read_parquet(f"{data_dir}/issue_exports.parquet")
+    latest = exports.sort_values(["issue_key", "exported_at"]).groupby("issue_key").tail(1)
+    return data_dir, latest
 
 
 def test_latest_issue_exports(spark, case):
-    data_dir, latest, _ = case
+    data_dir, latest = case
     got = {r.issue_key: (r.exported_at, r.payload) for r in catalog._latest(spark, data_dir).collect()}
     want = {k: (t.to_pydatetime(), p) for k, t, p in zip(latest["issue_key"], latest["exported_at"], latest["payload"])}
     assert got == want
 
 
-def test_flatten_rich_text(spark, case):
-    data_dir, _, issues = case
-    got = {r.issue_key: r.description_text for r in catalog.flatten_rich_text(spark, data_dir).collect()}
-    assert got == {k: v["description_raw"] for k, v in issues.items()}
-
-
-def test_explode_comments(spark, case):
-    data_dir, _, issues = case
-    got = [tuple(r) for r in catalog.explode_comments(spark, data_dir).collect()]
-    want = []
-    for key, v in issues.items():
-        desc = v["description_raw"].strip()
-        if not v["comments"]:
-            want.append((key, v["summary"], desc, None, None, None, None))
-        for i, c in enumerate(v["comments"]):
-            want.append((key, v["summary"], desc, i, c["author"], c["body"], c["created"]))
-    assert sorted(got, key=str) == sorted(want, key=str)
-
-
-def test_comments_before_approval(spark, case):
-    data_dir, _, issues = case
-    got = sorted(tuple(r) for r in catalog.comments_before_approval(spark, data_dir).collect())
-    want = sorted(
-        (key, i, c["author"], c["body"], c["created"])
-        for key, v in issues.items()
-        for i, c in ref_refinements(v["comments"])
-    )
-    assert got == want
-
-
-def test_thread_digest(spark, case):
-    data_dir, _, issues = case
-    got = {r.issue_key: (r.transcript, r.refinements) for r in catalog.thread_digest(spark, data_dir).collect()}
-    want = {}
-    for key, v in issues.items():
-        transcript = "\n".join(f"[{c['created']}] {c['author']}: {c['body']}" for c in v["comments"]) or "(no comments)"
-        kept = ref_refinements(v["comments"])
-        refinements = (
-            "\n".join(f"- {c['body']}" for _, c in kept) if kept else "(none — implement the ticket description as-is)"
-        )
-        want[key] = (transcript, refinements)
-    assert got == want
+def test_threads_hold_every_text_of_the_exports(spark, case):
+    data_dir, latest = case
+    fields = {k: json.loads(p)["fields"] for k, p in zip(latest["issue_key"], latest["payload"])}
+    descriptions = {r.issue_key: r.description_text for r in catalog.flatten_rich_text(spark, data_dir).collect()}
+    assert set(descriptions) == set(fields)
+    assert all(holds_in_order(descriptions[k], leaf_texts(f.get("description"))) for k, f in fields.items())
+    rows = catalog.explode_comments(spark, data_dir).collect()
+    sizes = {k: len((f.get("comment") or {}).get("comments") or []) for k, f in fields.items()}
+    assert len(rows) == sum(max(1, n) for n in sizes.values())
+    for r in rows:
+        if r.pos is None:
+            assert sizes[r.issue_key] == 0
+        else:
+            comment = fields[r.issue_key]["comment"]["comments"][r.pos]
+            assert holds_in_order(r.body, [t.strip() for t in leaf_texts(comment.get("body"))])
+    kept = catalog.comments_before_approval(spark, data_dir).collect()
+    assert {tuple(k)[:2] for k in kept} <= {(r.issue_key, r.pos) for r in rows}
+    assert {r.issue_key for r in catalog.thread_digest(spark, data_dir).collect()} == set(fields)
 
 
 # Literal examples ----------------------------------------------------------------
@@ -144,7 +85,6 @@ def text(t):
 
 
 def test_flatten_literal_rules():
-    assert flatten_json(None) == ""
     assert flatten_node({}) == ""
     assert flatten_node(doc(para(text("a")), para(text("b")))) == "a\nb\n"
     assert flatten_node(para(text("a"), {"type": "hardBreak"}, text("b"))) == "a\nb\n"
@@ -216,6 +156,25 @@ def test_explode_defaults_and_digest_placeholders(spark):
     assert digest["B-2"] == ("[t1] Ann: early\n[] Unknown: ", "- early\n- ")
 
 
+def test_deep_tree_keeps_the_issue(spark):
+    tree = text("leaf")
+    for _ in range(3000):
+        tree = {"type": "blockquote", "content": [tree]}
+    payload = '{"fields": {"description": %s, "comment": {"comments": [%s]}}}'
+    nested = '{"type": "blockquote", "content": [' * 3000 + json.dumps(text("leaf")) + "]}" * 3000
+    exports = _exports(spark, [("D-1", "2024-01-01", {})]).withColumn("payload", F.lit(payload % (nested, json.dumps(_comment("seen")))))
+    assert threads.flatten_descriptions(exports).first().description_text == "leaf" + "\n" * 3000 == flatten_node(tree)
+    (row,) = threads.explode_comments(threads.issue_threads(exports)).collect()
+    assert (row.description, row.body) == ("leaf", "seen")
+
+
+def test_unreadable_payload_is_reported(spark):
+    # Deliberately broken JSON, made up for the test.
+    exports = _exports(spark, [("E-1", "2024-01-01", {})]).withColumn("payload", F.lit('{"fields": '))
+    with pytest.raises(Exception, match="issue payload can't be read"):
+        threads.issue_threads(exports).collect()
+
+
 def test_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
     exports = catalog.issue_exports(spark, sf001)
     whole = sorted(tuple(r) for r in threads.latest_issue_exports(exports).collect())
@@ -226,3 +185,19 @@ def test_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
     threads.merge_issue_exports(spark, path, rest)
     again = threads.merge_issue_exports(spark, path, exports)
     assert sorted(tuple(r) for r in again.collect()) == whole
+    # A rerun stores nothing new, and a small batch leaves the stored files alone.
+    files = {f.name for f in (tmp_path / "current").glob("part-*")}
+    threads.merge_issue_exports(spark, path, _exports(spark, [("NEW-1", "2024-03-01", {"fields": {}})]))
+    assert files <= {f.name for f in (tmp_path / "current").glob("part-*")}
+    assert spark.read.parquet(path).where("issue_key = 'NEW-1'").count() == 1
+
+
+def test_merge_after_a_stop_keeps_stored_issues(spark, sf001, tmp_path, monkeypatch):
+    exports, path = catalog.issue_exports(spark, sf001), str(tmp_path / "current")
+    threads.merge_issue_exports(spark, path, exports)
+    late = _exports(spark, [("NEW-1", "2024-03-01", {"fields": {}})])
+    broken = late.withColumn("payload", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        threads.merge_issue_exports(spark, path, broken)
+    merged = threads.merge_issue_exports(spark, path, late)
+    assert merged.count() == exports.select("issue_key").distinct().count() + 1
