@@ -59,15 +59,14 @@ GROUP BY 1, 2
 """
 
 MART_HOURLY_PATTERNS_BODY = f"""
-SELECT t.pickup_month, t.pickup_day_of_week, t.pickup_hour,
-       CAST(count(*) AS BIGINT) AS total_trips,
-       round(CAST(count(*) AS DOUBLE) / d.n_dates * 10) / 10 AS avg_trips_per_day,
-       {_mean('t.fare_amount', 2)} AS avg_fare_usd,
-       {_mean('t.tip_pct', 4)} AS avg_tip_pct
-FROM (SELECT *, strftime(trip_date, '%Y-%m') AS pickup_month FROM enriched) t
-JOIN ({WEEKDAY_OCCURRENCES_BODY}) d
-  ON t.pickup_month = d.pickup_month AND t.pickup_day_of_week = d.pickup_day_of_week
-GROUP BY t.pickup_month, t.pickup_day_of_week, t.pickup_hour, d.n_dates
+SELECT pickup_month, pickup_day_of_week, pickup_hour, count(*) AS total_trips,
+       round(count(*)::DOUBLE / any_value(observed_days) * 10) / 10 AS avg_trips_per_day,
+       {_mean('fare_amount', 2)} AS avg_fare_usd, {_mean('tip_pct', 4)} AS avg_tip_pct
+FROM (
+  SELECT *, strftime(trip_date, '%Y-%m') AS pickup_month,
+         count(DISTINCT trip_date) OVER (PARTITION BY strftime(trip_date, '%Y-%m'), pickup_day_of_week) AS observed_days
+  FROM enriched)
+GROUP BY pickup_month, pickup_day_of_week, pickup_hour
 """
 
 MART_PAYMENT_MIX_BODY = f"""
