@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Full English weekday names in calendar order, Monday first.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_MONTH = re.compile(r"^(\d{4})-(0[1-9]|1[0-2])$")
+_MONTH = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 
 
 def trip_duration(start: Column, end: Column) -> Column:
@@ -60,7 +60,7 @@ def weekday_order(name: Column) -> Column:
 
 def parse_month(month: str) -> tuple[dt.date, dt.date]:
     """First day of a 'YYYY-MM' month and of the month after; rejects anything else."""
-    if not isinstance(month, str) or not _MONTH.match(month):
+    if not isinstance(month, str) or not _MONTH.fullmatch(month):
         raise ValueError(f"month must look like 'YYYY-MM', got {month!r}")
     year, mon = int(month[:4]), int(month[5:])
     first = dt.date(year, mon, 1)

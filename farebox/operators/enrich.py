@@ -43,20 +43,14 @@ ENRICHED_COLUMNS = [
 ]
 
 
-_SMALL_PLANS: dict[tuple[int, int], bool] = {}
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
     The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the answer is no. The answer is remembered for the same plan
-    (by semantic hash) so repeated queries over one dimension count it once.
+    even when the answer is no. It is made anew for every job, since the table
+    may have grown.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL_PLANS:
-        _SMALL_PLANS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL_PLANS[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def _zone_side(zones: DataFrame, prefix: str) -> DataFrame:

@@ -384,13 +384,12 @@ def dq_report(
     marts: dict[str, DataFrame],
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
-    first: str = DEFAULT_FIRST_DATE,
-    last: str = DEFAULT_LAST_DATE,
 ) -> DataFrame:
     """All 86 checks as (relation, check, failures, passed).
 
     ``failures`` counts violating rows for row checks, repeated keys for
-    grain and uniqueness checks, and is 1 for a failed reconciliation.
+    grain and uniqueness checks, and is 1 for a failed reconciliation. Marts
+    must hold no date outside the pickup period ``start`` to ``end``.
     """
     summary, daily = marts["mart_trip_summary"], marts["mart_daily_kpis"]
     hourly, payment = marts["mart_hourly_patterns"], marts["mart_payment_mix"]
@@ -423,8 +422,8 @@ def dq_report(
         "pickup_location_id_known"
     ).isNull()
     summary_checks["metrics_positive"] = (F.col("total_trips") <= 0) | (F.col("total_revenue_usd") <= 0)
-    summary_checks["date_range"] = (F.col("trip_date") < F.lit(first).cast("date")) | (
-        F.col("trip_date") > F.lit(last).cast("date")
+    summary_checks["date_range"] = (F.col("trip_date") < ntz(start).cast("date")) | (
+        F.col("trip_date").cast("timestamp_ntz") >= ntz(end)
     )
     hourly_checks = {f"not_null:{c}": F.col(c).isNull() for c in hourly.columns}
     hourly_checks["accepted_values:pickup_day_of_week"] = outside("pickup_day_of_week", WEEKDAYS)
@@ -460,8 +459,13 @@ def dq_report(
     )
     m = F.col
     revenue_gap = F.abs(units_value(m("mart_units")) - units_value(m("enriched_units")))
+
+    def rows(name: str) -> Column:
+        # A relation without rows has no count.
+        return F.coalesce(m(name), F.lit(0))
+
     flags = [
-        ("int_trips_enriched", "no_fanout", m("enriched_rows") != m("staged_rows")),
+        ("int_trips_enriched", "no_fanout", rows("enriched_rows") != rows("staged_rows")),
         ("mart_trip_summary", "count_reconciles", m("mart_trips") != m("enriched_rows")),
         ("mart_trip_summary", "revenue_reconciles", revenue_gap > m("mart_rows") * F.lit(0.01)),
     ]

@@ -1,9 +1,11 @@
 """The table store: raw tables, marts and reports as parquet folders.
 
-Layout under a root folder: ``nyc_tlc/<raw table>``, ``marts/<mart>``,
-``marts/_manifest`` (mart names and row counts of the last build) and
-``quality/<report>``. Every write replaces its table whole, so a rerun after
-a failure part-way leaves the same tables as an uninterrupted run.
+Tables that belong together form a set: ``nyc_tlc`` (raw), ``marts`` and each
+report. A set's folder has two slots, ``a`` and ``b``. A new version is written
+whole into the slot that readers don't use, and a marker with the next
+generation number, written last, turns them to it. A job that stops part-way
+therefore leaves the previous version in place, and a rerun replaces the
+unfinished one.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ RAW_NAMESPACE = "nyc_tlc"
 MARTS_NAMESPACE = "marts"
 MART_NAMES = ["mart_trip_summary", "mart_daily_kpis", "mart_hourly_patterns", "mart_payment_mix"]
 STORE_SETTING = "farebox.store.dir"
+_GENERATION = "_generation-"
 
 
 class StoreNotFoundError(FileNotFoundError):
@@ -49,37 +52,55 @@ def table_path(root: str, namespace: str, name: str) -> str:
     return f"{root.rstrip('/')}/{namespace}/{name}"
 
 
+def current_slot(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Generation and path of the version that readers see; None before the first."""
+    found = []
+    for slot in ("a", "b"):
+        path, files = hadoop_path(spark, f"{folder.rstrip('/')}/{slot}")
+        for entry in files.listStatus(path) if files.exists(path) else []:
+            name = entry.getPath().getName()
+            if name.startswith(_GENERATION):
+                found.append((int(name.removeprefix(_GENERATION)), f"{folder.rstrip('/')}/{slot}"))
+    return max(found, default=None)
+
+
+def replace_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> None:
+    """Replace a set of tables as one. The tables are independent, so they are
+    written by concurrent Spark jobs that share the executors."""
+    generation, current = current_slot(spark, folder) or (0, "")
+    slot = f"{folder.rstrip('/')}/{'b' if current.endswith('/a') else 'a'}"
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{slot}/{item[0]}"), tables.items()))
+    path, files = hadoop_path(spark, f"{slot}/{_GENERATION}{generation + 1}")
+    files.create(path, True).close()
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` whole."""
-    df.write.mode("overwrite").parquet(path)
+    replace_tables(df.sparkSession, path, {"rows": df})
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, name: str = "rows") -> DataFrame:
+    """A stored table, or table ``name`` of a stored set."""
+    current = current_slot(spark, path)
+    if not current:
+        raise StoreNotFoundError(f"nothing is stored under {path}")
+    return spark.read.parquet(f"{current[1]}/{name}")
 
 
 def load_raw(spark: SparkSession, trips: DataFrame, zones: DataFrame, target: str) -> DataFrame:
     """Replace the raw ``yellow_trips`` and ``taxi_zones`` tables under ``target``
     with copies of the inputs (no filter, cast or de-duplication) and return
     their row counts read back from the store."""
-    tables = {"yellow_trips": trips, "taxi_zones": zones}
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        list(pool.map(lambda item: write_table(item[1], table_path(target, RAW_NAMESPACE, item[0])), tables.items()))
-    return raw_row_counts(
-        {
-            "yellow_trips": read_table(spark, table_path(target, RAW_NAMESPACE, "yellow_trips")),
-            "taxi_zones": read_table(spark, table_path(target, RAW_NAMESPACE, "taxi_zones")),
-        }
-    )
+    replace_tables(spark, f"{target.rstrip('/')}/{RAW_NAMESPACE}", {"yellow_trips": trips, "taxi_zones": zones})
+    stored_trips, stored_zones = read_raw(spark, target)
+    return raw_row_counts({"yellow_trips": stored_trips, "taxi_zones": stored_zones})
 
 
 def read_raw(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
     """The stored raw trip and zone tables."""
-    return (
-        read_table(spark, table_path(target, RAW_NAMESPACE, "yellow_trips")),
-        read_table(spark, table_path(target, RAW_NAMESPACE, "taxi_zones")),
-    )
+    folder = f"{target.rstrip('/')}/{RAW_NAMESPACE}"
+    return read_table(spark, folder, "yellow_trips"), read_table(spark, folder, "taxi_zones")
 
 
 def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -97,38 +118,18 @@ def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str) -> DataFrame:
-    """Store each mart whole, then a manifest of names and row counts, which
-    is returned. Counts are read back from the stored files.
-
-    The marts are independent, so their writes are submitted as concurrent
-    Spark jobs that share the executors instead of queueing one after another.
-    """
-
-    def write(item: tuple[str, DataFrame]) -> None:
-        write_table(item[1], table_path(target, MARTS_NAMESPACE, item[0]))
-
-    with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
-        list(pool.map(write, marts.items()))
-    counts = raw_row_counts(
-        {name: read_table(spark, table_path(target, MARTS_NAMESPACE, name)) for name in marts}
-    )
-    manifest_path = table_path(target, MARTS_NAMESPACE, "_manifest")
-    write_table(counts.coalesce(1), manifest_path)
-    return read_table(spark, manifest_path)
+    """Store all marts as one set and return their row counts, read back."""
+    replace_tables(spark, f"{target.rstrip('/')}/{MARTS_NAMESPACE}", marts)
+    return raw_row_counts(read_marts(spark, target, list(marts)))
 
 
 def read_marts(spark: SparkSession, target: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Open stored marts. A store without a build raises StoreNotFoundError; a
     missing mart raises MartNotFoundError."""
-    try:
-        read_table(spark, table_path(target, MARTS_NAMESPACE, "_manifest")).schema
-    except AnalysisException as exc:
-        raise StoreNotFoundError(f"no mart store under {target}") from exc
     out = {}
     for name in names or MART_NAMES:
         try:
-            out[name] = read_table(spark, table_path(target, MARTS_NAMESPACE, name))
-            out[name].schema
+            out[name] = read_table(spark, f"{target.rstrip('/')}/{MARTS_NAMESPACE}", name)
         except AnalysisException as exc:
             raise MartNotFoundError(f"mart {name} is missing from {target}") from exc
     return out

@@ -184,7 +184,7 @@ def test_month_arguments_are_checked():
     from farebox.functions.calendar import parse_month
 
     assert parse_month("2024-12") == (dt.date(2024, 12, 1), dt.date(2025, 1, 1))
-    for bad in ["2024-13", "2024-1", "24-01", "2024/01", "", None]:
+    for bad in ["2024-01\n", "２０２４-01", "2024-13", "2024-1", "24-01", "2024/01", "", None]:
         with pytest.raises(ValueError):
             parse_month(bad)
 

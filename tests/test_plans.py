@@ -81,3 +81,13 @@ def test_checked_broadcast_hints_only_small_sides(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in plain
+
+
+def test_broadcast_check_follows_a_growing_table(spark, tmp_path):
+    from farebox.operators.enrich import checked_broadcast
+
+    path = str(tmp_path / "dimension")
+    for rows, small in ((5, True), (50, False)):
+        spark.range(rows).write.mode("overwrite").parquet(path)
+        hinted = checked_broadcast(spark.read.parquet(path), max_rows=10)
+        assert ("ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()) == small
