@@ -101,11 +101,41 @@ class Unigrams:
         return np.where(pairs > 1, seen, math.log(BACKOFF) + self.alone(word))
 
 
-def _sums(ids: np.ndarray, words: np.ndarray | None, scores: np.ndarray) -> list[pa.Array]:
-    """Document ids with the number of words and the sum of the scores of each."""
+def _add_up(ids: np.ndarray, words: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct document ids with the number of words and the score of each."""
     distinct, at = np.unique(ids, return_inverse=True)
-    counts = np.bincount(at, words, len(distinct)).astype(np.int64)
-    return [pa.array(distinct, pa.int64()), pa.array(counts), pa.array(np.bincount(at, scores, len(distinct)), pa.float64())]
+    return distinct, np.bincount(at, words, len(distinct)).astype(np.int64), np.bincount(at, scores, len(distinct))
+
+
+def _pack_sums(ids: np.ndarray, words: np.ndarray, scores: np.ndarray, buckets: int) -> tuple[pa.Array, pa.Array]:
+    """The sums of all documents of a bucket as one binary value."""
+    sums = _add_up(ids, words, scores)
+    bucket = sums[0] % buckets
+    order = np.argsort(bucket, kind="stable")
+    runs = runs_of(bucket[order])
+    packed = [b"".join(column[order[low:high]].tobytes() for column in sums) for low, high in zip(runs, runs[1:])]
+    return pa.array(bucket[order][runs[:-1]], pa.int32()), pa.array(packed, pa.binary())
+
+
+def _unpack_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document; the values of a bucket arrive together."""
+
+    def total(held: list) -> pa.RecordBatch:
+        columns = []
+        for at, kind in enumerate((np.int64, np.int64, np.float64)):
+            columns.append(np.concatenate([np.frombuffer(h, kind)[at * len(h) // 24 : (at + 1) * len(h) // 24] for h in held]))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in _add_up(*columns)], ["doc_id", "n_words", "log_score"])
+
+    last, held = None, []
+    for batch in batches:
+        for bucket, sums in zip(*(c.to_pylist() for c in batch.columns)):
+            if bucket != last and held:
+                yield total(held)
+                held = []
+            last = bucket
+            held.append(sums)
+    if held:
+        yield total(held)
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,7 +158,9 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     model.pairs = _total(texts, frequent_pairs)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(4, math.ceil(math.log2(max(1, size / GROUP_BYTES))))
-    names = ["part", "doc_id", "n_words", "score", "packed"]
+    # Documents lie in buckets by id; an odd number of them spreads even steps too.
+    buckets = (1 << bits) + 1
+    names = ["part", "pairs", "sums"]
 
     def pack(held: list) -> Iterator[pa.RecordBatch]:
         pairs, ids = (np.concatenate(x) for x in zip(*held))
@@ -141,8 +173,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             # Steps between ids lie byte by byte, so that their zeros compress.
             steps = np.diff(ids[low:high], prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T
             packed.append(pairs[low:high].view(np.uint8).reshape(-1, 8)[:, :5].tobytes() + steps.tobytes())
-        none = [pa.nulls(len(packed), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
-        yield pa.RecordBatch.from_arrays([pa.array(groups[runs[:-1]]), *none, pa.array(packed, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.array(groups[runs[:-1]]), pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.binary())], names)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -159,8 +190,10 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 begin = np.setdiff1d(first[:-1], first[-1:])
                 scores[begin] = model.alone(words[begin])
                 scores[at[known]] = model.score(before[known], after[known], model.pairs[cells[known]])
-                sums = _sums(np.concatenate([owner, ids[low:high]]), np.repeat([1, 0], [len(owner), high - low]), np.concatenate([scores, np.zeros(high - low)]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums[0])) % (1 << bits), pa.int32()), *sums, pa.nulls(len(sums[0]), pa.binary())], names)
+                # Every document gets a sum, also one without words.
+                every = np.concatenate([owner, ids[low:high]])
+                bucket, sums = _pack_sums(every, np.repeat([1, 0], [len(owner), high - low]), np.append(scores, np.zeros(high - low)), buckets)
+                yield pa.RecordBatch.from_arrays([bucket, pa.nulls(len(sums), pa.binary()), sums], names)
                 held.append((before[~known] << BITS | after[~known], owner[at[~known]]))
                 count += len(held[-1][0])
                 if count >= HELD_PAIRS:
@@ -186,27 +219,30 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held, found, count = None, [], [], 0
-        report = lambda: pa.RecordBatch.from_arrays(_sums(ids := np.concatenate([i for i, _ in found]), np.zeros(len(ids)), np.concatenate([s for _, s in found])), names[1:4])
+        def report(found: list) -> pa.RecordBatch:
+            ids, scores = (np.concatenate(x) for x in zip(*found))
+            return pa.RecordBatch.from_arrays(list(_pack_sums(ids, np.zeros(len(ids)), scores, buckets)), ["part", "sums"])
+
         for batch in batches:
-            summed = pc.is_null(batch.column("packed"))
-            yield batch.filter(summed).select(names[1:4])
+            summed = pc.is_null(batch.column("pairs"))
+            yield batch.filter(summed).select(["part", "sums"])
             rows = batch.filter(pc.invert(summed))
-            for part, packed in zip(rows.column("part").to_pylist(), rows.column("packed")):
+            for part, packed in zip(rows.column("part").to_pylist(), rows.column("pairs")):
                 if part != group and held:
                     found.append(compare(held))
                     held, count = [], count + len(found[-1][0])
                     if count >= 4 * HELD_PAIRS:
-                        yield report()
+                        yield report(found)
                         found, count = [], 0
                 group = part
                 held.append(packed.as_buffer())
         if held:
             found.append(compare(held))
         if found:
-            yield report()
+            yield report(found)
 
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-    exploded = map_texts(source, explode, "part int, doc_id long, n_words long, score double, packed binary")
-    sums = map_texts(exploded.repartition("part").sortWithinPartitions("part"), add, "doc_id long, n_words long, score double")
-    total = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
+    exploded = map_texts(source, explode, "part int, pairs binary, sums binary")
+    sums = map_texts(exploded.repartition("part").sortWithinPartitions("part"), add, "part int, sums binary")
+    total = map_texts(sums.repartition("part").sortWithinPartitions("part"), _unpack_sums, "doc_id long, n_words long, log_score double")
     return total.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
