@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.calendar import parse_month
 from farebox.operators import digests as D
 from farebox.operators import marts as M
+from farebox.operators import movement
 from farebox.operators import quality as Q
 from farebox.operators import serving as S
 from farebox.operators import threads as T
@@ -122,6 +123,16 @@ def mart_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mart_payment_mix(enrich_trips(spark, data_dir))
 
 
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup and dropoff zone: trips, usual and slow travel times, mean fare and revenue."""
+    return movement.zone_flows(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: the most trips under way at once, and their mean number."""
+    return movement.trips_in_progress(stage_trips(spark, data_dir))
+
+
 # Serving --------------------------------------------------------------------
 
 

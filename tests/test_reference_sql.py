@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.operators import digests_sql, marts_sql, quality_sql, serving_sql, staging_sql, threads_sql
+from farebox.operators import digests_sql, marts_sql, movement_sql, quality_sql, serving_sql, staging_sql, threads_sql
 from farebox.plans import catalog
 from tests.oracle import compare
 
@@ -25,6 +25,8 @@ CASES = {
     "weekday_occurrences": (catalog.weekday_occurrences, marts_sql.WEEKDAY_OCCURRENCES_SQL, False),
     "mart_hourly_patterns": (catalog.mart_hourly_patterns, marts_sql.MART_HOURLY_PATTERNS_SQL, False),
     "mart_payment_mix": (catalog.mart_payment_mix, marts_sql.MART_PAYMENT_MIX_SQL, False),
+    "zone_flows": (catalog.zone_flows, movement_sql.ZONE_FLOWS_SQL, False),
+    "trips_in_progress": (catalog.trips_in_progress, movement_sql.TRIPS_IN_PROGRESS_SQL, False),
     "zone_summary": (catalog.zone_summary, serving_sql.ZONE_SUMMARY_SQL, True),
     "busiest_zones": (catalog.busiest_zones, serving_sql.BUSIEST_ZONES_SQL, True),
     "daily_top_zones": (catalog.daily_top_zones, serving_sql.DAILY_TOP_ZONES_SQL, False),
