@@ -110,6 +110,13 @@ def enrichment_columns() -> dict:
     }
 
 
+def trip_measures(staged: DataFrame) -> DataFrame:
+    """Staged trips with every derived column that needs no zone: for results that
+    look up zones once per group, or not at all."""
+    derived = enrichment_columns()
+    return staged.select("*", *[derived[n].alias(n) for n in ("trip_date", "pickup_hour", "payment_method", "tip_pct")])
+
+
 def enriched_select(names: list[str]) -> list:
     """Select list producing ``names`` from staged trips joined with zones."""
     derived = enrichment_columns()

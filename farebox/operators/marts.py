@@ -13,7 +13,9 @@ partials can be summed again at any coarser grain, which gives:
 * hourly patterns without joining trips to their own aggregate: both the
   hourly counts and the observed dates come from the (date, hour) partials.
 
-Each ``mart_*`` function accepts enriched trips or a rollup of them.
+Each ``mart_*`` function accepts enriched trips or a rollup of them. To build a
+single mart, ``by_pickup_zone`` groups trips on the zone's id and looks up names
+for the groups, not for every trip.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_key, weekday_name, weekday_order
 from farebox.functions.numeric import ratio_sql, rnd_sql, units
+from farebox.operators.enrich import checked_broadcast, join_pickup_zone, trip_measures
 
 # Measure name -> (enriched column, decimals held exactly).
 MEASURES = {
@@ -54,20 +57,20 @@ def _partial_names() -> list[str]:
 
 
 def is_rollup(df: DataFrame) -> bool:
-    """Whether ``df`` already holds the additive partial columns."""
-    return set(_partial_names()) <= set(df.columns)
+    """Whether ``df`` already holds additive partial columns."""
+    return "n_trips" in df.columns
 
 
 def partials(df: DataFrame, keys: list, extra: list | None = None) -> DataFrame:
     """Additive partial columns per group of ``keys``, from trips or from
-    partials, plus any ``extra`` aggregate columns."""
+    partials, plus any ``extra`` aggregate columns. Airport trips are counted
+    where ``df`` tells them."""
     if is_rollup(df):
-        aggs = [F.sum(n).alias(n) for n in _partial_names()]
+        aggs = [F.sum(n).alias(n) for n in _partial_names() if n in df.columns]
     else:
-        aggs = [
-            F.count(F.lit(1)).alias("n_trips"),
-            F.count_if(F.col("is_airport_trip")).alias("n_airport"),
-        ]
+        aggs = [F.count(F.lit(1)).alias("n_trips")]
+        if "is_airport_trip" in df.columns:
+            aggs.append(F.count_if(F.col("is_airport_trip")).alias("n_airport"))
         for m, (col, scale) in MEASURES.items():
             aggs += [F.sum(units(F.col(col), scale)).alias(f"s_{m}"), F.count(col).alias(f"c_{m}")]
     return df.groupBy(*keys).agg(*aggs, *(extra or []))
@@ -78,6 +81,12 @@ def trip_rollup(enriched: DataFrame) -> DataFrame:
     return partials(enriched, ROLLUP_KEYS)
 
 
+def by_pickup_zone(staged: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
+    """Staged trips as partials per ``keys`` and pickup zone, with the zone's names."""
+    grouped = partials(trip_measures(staged), [*keys, "pickup_location_id"])
+    return join_pickup_zone(grouped, checked_broadcast(zones))
+
+
 def mean_sql(m: str) -> str:
     """SQL text: exact mean of measure ``m`` from partials; NULL without values."""
     return ratio_sql(f"s_{m}", f"c_{m}" + ("" if MEASURES[m][1] == 0 else f" * {10 ** MEASURES[m][1]}"))

@@ -11,10 +11,12 @@ a DataFrame. Jobs that store tables write under the session's store root
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions.calendar import parse_month
+from farebox.operators import demand
 from farebox.operators import digests as D
 from farebox.operators import marts as M
 from farebox.operators import movement
@@ -22,13 +24,14 @@ from farebox.operators import quality as Q
 from farebox.operators import serving as S
 from farebox.operators import threads as T
 from farebox.operators.enrich import enrich_trips as _enrich
+from farebox.operators.enrich import trip_measures
 from farebox.operators.staging import DEFAULT_END, DEFAULT_START, narrow_period
 from farebox.operators.staging import rejected_trip_counts as _rejected
 from farebox.operators.staging import stage_trips as _stage_trips
 from farebox.operators.staging import stage_zones as _stage_zones
 from farebox.plans import jobs
 from farebox.sources import readers, store
-from farebox.streaming.daily_kpis import run_daily_kpis_stream, stream_names
+from farebox.streaming.daily_kpis import run_daily_kpis_stream, run_trip_summary_stream, stream_names
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -100,7 +103,7 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and pickup zone: trips, rounded means and revenue."""
-    return M.mart_trip_summary(enrich_trips(spark, data_dir))
+    return M.mart_trip_summary(M.by_pickup_zone(stage_trips(spark, data_dir), stage_zones(spark, data_dir), ["trip_date"]))
 
 
 def mart_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +113,18 @@ def mart_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and weekday: how many dates have at least one trip."""
-    return M.weekday_occurrences(enrich_trips(spark, data_dir))
+    return M.weekday_occurrences(trip_measures(stage_trips(spark, data_dir)))
 
 
 def mart_hourly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, weekday and hour: trips, trips per observed date, mean fare and tip rate."""
-    return M.mart_hourly_patterns(enrich_trips(spark, data_dir))
+    return M.mart_hourly_patterns(trip_measures(stage_trips(spark, data_dir)))
 
 
 def mart_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough, payment method and hour: trips, mean tip and tip rate, share of the borough-hour."""
-    return M.mart_payment_mix(enrich_trips(spark, data_dir))
+    keys = ["payment_method", "pickup_hour"]
+    return M.mart_payment_mix(M.by_pickup_zone(stage_trips(spark, data_dir), stage_zones(spark, data_dir), keys))
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +137,11 @@ def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.trips_in_progress(stage_trips(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected pickups per zone and hour in the week after the period."""
+    return demand.demand_forecast(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
+
+
 # Serving --------------------------------------------------------------------
 
 
@@ -140,7 +149,7 @@ def _summary_of_dates(spark: SparkSession, data_dir: str, lo: str, hi: str) -> D
     """mart_trip_summary rows of dates in [lo, hi) only, staging just those pickups."""
     start, end = narrow_period(DEFAULT_START, DEFAULT_END, lo, hi)
     staged = _stage_trips(trips(spark, data_dir), start, end)
-    return M.mart_trip_summary(_enrich(staged, stage_zones(spark, data_dir)))
+    return M.mart_trip_summary(M.by_pickup_zone(staged, stage_zones(spark, data_dir), ["trip_date"]))
 
 
 def _day(date: str) -> tuple[str, str]:
@@ -487,15 +496,19 @@ def overall_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming ------------------------------------------------------------------
 
 
-def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily KPIs from the trip records consumed as a file stream."""
+def _run_stream(run: Callable[..., DataFrame], name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     source = f"{data_dir.rstrip('/')}/trip_records*.parquet"
-    name = stream_names(source, DEFAULT_START, DEFAULT_END)
+    folder = stream_names(name, source, DEFAULT_START, DEFAULT_END)
     root = _store(spark, data_dir)
-    return run_daily_kpis_stream(
-        spark,
-        source,
-        zones(spark, data_dir),
-        store.table_path(root, "stream", name),
-        store.table_path(root, "stream", f"_checkpoints/{name}"),
-    )
+    output, checkpoint = (store.table_path(root, "stream", f"{part}{folder}") for part in ("", "_checkpoints/"))
+    return run(spark, source, zones(spark, data_dir), output, checkpoint)
+
+
+def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs from the trip records consumed as a file stream."""
+    return _run_stream(run_daily_kpis_stream, "daily_kpis", spark, data_dir)
+
+
+def stream_daily_kpis_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip summary per date and pickup zone from the trip records consumed as a file stream."""
+    return _run_stream(run_trip_summary_stream, "trip_summary", spark, data_dir)

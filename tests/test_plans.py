@@ -27,15 +27,21 @@ def test_trip_scan_is_pruned_and_filtered(spark, sf001):
         assert unused not in read_schema
 
 
-def test_zone_joins_broadcast_and_one_shuffle(spark, sf001):
+def test_summary_looks_up_zones_once_per_group_and_shuffles_once(spark, sf001):
     df = catalog.mart_trip_summary(spark, sf001)
     plan = plan_text(df)
     tree = plan.split("\n\n")[0]
-    assert tree.count("BroadcastHashJoin") == 2
+    assert tree.count("BroadcastHashJoin") == 1
+    # The tree is printed from the result down: trips are grouped below the lookup.
+    assert "HashAggregate" in tree.split("BroadcastHashJoin")[1]
     assert "SortMergeJoin" not in tree
     assert tree.count("Exchange") - tree.count("BroadcastExchange") == 1
 
 
+def test_hourly_patterns_need_no_zones(spark, sf001):
+    assert "Join" not in plan_text(catalog.mart_hourly_patterns(spark, sf001)).split("\n\n")[0]
+
+
 def test_no_python_on_the_trip_path(spark, sf001):
     for fn in [catalog.enrich_trips, catalog.mart_daily_kpis, catalog.dq_report, catalog.daily_zone_digest]:
         plan = plan_text(fn(spark, sf001))
