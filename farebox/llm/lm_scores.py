@@ -1,141 +1,77 @@
-"""Score documents with a stupid-backoff bigram model of the whole corpus.
-
-The score of a word after another is the share of that pair among all pairs that
-begin with the first word; for a pair seen nowhere else it is 0.4 times the
-word's share of the corpus. Every occurrence is scored against the counts of all
-others, so that no document vouches for itself.
-
-Words are counted in 2^20 hashed bins, a table of fixed size that every task can
-hold. The pairs of the most frequent words are counted in such a table too and
-scored on the spot, which leaves no pair that makes up more than about a
-thousandth of the corpus. All other pairs are exploded, packed into binary
-columns and dealt over the cluster by hash; whichever task gets a pair has all of
-its occurrences, counts them and adds up their scores by document.
+"""Score documents with a stupid-backoff model of the whole corpus.
+
+The score of a word after the words before it is the share of that n-gram among
+all that begin like it; for an n-gram seen nowhere else it is 0.4 times the score
+after one word less, and in the end the word's share of the corpus. Every
+occurrence is scored against the counts of all others, so that no document
+vouches for itself.
+
+Words and n-grams are told apart by full 64-bit hashes. Documents are dealt to
+blocks. Each block counts its own n-grams, so that the most frequent one comes
+from it once like any other. The counts are dealt by hash and added up, and every
+block gets the totals of its own n-grams back to score its documents with. No
+task holds a table of the corpus. The counts travel in sorted order as compressed
+steps, about 6 bytes for each n-gram of a block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.columns import map_texts
-from farebox.llm.words import as_texts, runs_of, split_words, spread, text_slices, word_hashes
+from farebox.llm.mixing import word_count
+from farebox.llm.words import BASE, as_texts, runs_of, split_words, spread, text_slices, word_hashes
 
-BITS = 20
-FREQUENT = 1 << BITS // 2
+ORDER = 2
 BACKOFF = 0.4
-HELD_PAIRS = 1_000_000
-GROUP_BYTES = 8_000_000
-_TABLE_PARTS = 16
+BLOCK_WORDS = 1_500_000
+PART_WORDS = 2_000_000
 
 
-def _bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of every word, and the first word of each text."""
-    words = split_words(texts)
-    return (word_hashes(words) >> np.uint64(64 - BITS)).astype(np.int64), words.first
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, so that their zeros compress."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
 
 
-def _follows(first: np.ndarray) -> np.ndarray:
-    """Words that have another before them in the same text."""
-    follows = np.ones(first[-1], bool)
-    follows[first[:-1][first[:-1] < first[-1]]] = False
-    return np.flatnonzero(follows)
+def _unpack(packed: pa.Scalar, size: int) -> np.ndarray:
+    data = pa.decompress(packed.as_buffer(), decompressed_size=8 * size, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, size).T).view(np.uint64).ravel()
 
 
-def _total(texts: DataFrame, bins: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """Occurrences of each of 2^20 bins in the whole table.
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each word, a row for each length; how
+    many words of its text stand before each word; and the words of each text."""
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for low, high in text_slices(texts):
+        words = split_words(texts[low:high])
+        hashes.append(word_hashes(words))
+        sizes.append(np.diff(words.first))
+    sizes = np.concatenate(sizes)
+    ngrams = np.zeros((ORDER, sizes.sum()), np.uint64)
+    ngrams[0] = np.concatenate(hashes)
+    for n in range(1, ORDER):
+        ngrams[n, 1:] = spread(ngrams[n - 1, :-1] * np.uint64(BASE) + ngrams[0, 1:])
+    return ngrams, np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
+
+
+def _whole(before: np.ndarray) -> np.ndarray:
+    """Which n-grams lie within one text."""
+    return before >= np.arange(ORDER)[:, None]
 
-    Every task adds up an array of its own; the arrays meet in slices.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS, np.int64)
-        for batch in batches:
-            column = as_texts(batch.column(0))
-            for low, high in text_slices(column):
-                total += np.bincount(bins(column[low:high]), minlength=1 << BITS)
-        parts = [part.tobytes() for part in np.split(total, _TABLE_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_TABLE_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
-
-    schema = "part int, counts binary"
-    rows = map_texts(map_texts(texts, count, schema).repartition("part"), add, schema).collect()
-    found = {r.part: np.frombuffer(r.counts, np.int64) for r in rows}
-    return np.concatenate([found.get(i, np.zeros((1 << BITS) // _TABLE_PARTS, np.int64)) for i in range(_TABLE_PARTS)])
-
-
-class Unigrams:
-    """Counts of all words, and of the pairs among the most frequent ones."""
-
-    def __init__(self, words: np.ndarray):
-        self.words, self.total = words, int(words.sum())
-        self.rank = np.full(len(words), -1)
-        top = np.argsort(-words, kind="stable")[:FREQUENT]
-        self.rank[top] = np.arange(FREQUENT)
-        self.pairs = np.zeros(0, np.int64)
-
-    def frequent(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The cell of each pair of frequent words, else -1."""
-        a, b = self.rank[before], self.rank[word]
-        return np.where((a < 0) | (b < 0), -1, a * FREQUENT + b)
-
-    def alone(self, word: np.ndarray) -> np.ndarray:
-        """Log share of each word among all others; one seen nowhere else counts half."""
-        return np.log(np.maximum(self.words[word] - 1, 0.5) / max(self.total - 1, 1))
-
-    def score(self, before: np.ndarray, word: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Log score of each occurrence, given how often its pair occurs in all."""
-        seen = np.log(np.maximum(pairs - 1, 1) / np.maximum(self.words[before] - 1, 1))
-        return np.where(pairs > 1, seen, math.log(BACKOFF) + self.alone(word))
-
-
-def _add_up(ids: np.ndarray, words: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct document ids with the number of words and the score of each."""
-    distinct, at = np.unique(ids, return_inverse=True)
-    return distinct, np.bincount(at, words, len(distinct)).astype(np.int64), np.bincount(at, scores, len(distinct))
-
-
-def _pack_sums(ids: np.ndarray, words: np.ndarray, scores: np.ndarray, buckets: int) -> tuple[pa.Array, pa.Array]:
-    """The sums of all documents of a bucket as one binary value."""
-    sums = _add_up(ids, words, scores)
-    bucket = sums[0] % buckets
-    order = np.argsort(bucket, kind="stable")
-    runs = runs_of(bucket[order])
-    packed = [b"".join(column[order[low:high]].tobytes() for column in sums) for low, high in zip(runs, runs[1:])]
-    return pa.array(bucket[order][runs[:-1]], pa.int32()), pa.array(packed, pa.binary())
-
-
-def _unpack_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document; the values of a bucket arrive together."""
-
-    def total(held: list) -> pa.RecordBatch:
-        columns = []
-        for at, kind in enumerate((np.int64, np.int64, np.float64)):
-            columns.append(np.concatenate([np.frombuffer(h, kind)[at * len(h) // 24 : (at + 1) * len(h) // 24] for h in held]))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in _add_up(*columns)], ["doc_id", "n_words", "log_score"])
-
-    last, held = None, []
-    for batch in batches:
-        for bucket, sums in zip(*(c.to_pylist() for c in batch.columns)):
-            if bucket != last and held:
-                yield total(held)
-                held = []
-            last = bucket
-            held.append(sums)
-    if held:
-        yield total(held)
+def _log_scores(times: np.ndarray, before: np.ndarray, total: int) -> np.ndarray:
+    """Log score of each word, given how often its n-grams occur in the corpus."""
+    # A word seen nowhere else counts half.
+    scores = np.log(np.maximum(times[0] - 1, 0.5) / max(total - 1, 1))
+    for n in range(1, ORDER):
+        scores[before >= n] += math.log(BACKOFF)
+        seen = np.flatnonzero(times[n] > 1)
+        scores[seen] = np.log((times[n, seen] - 1) / (times[n - 1, seen - 1] - 1))
+    return scores
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,103 +82,54 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     mean. Rows of equal id count as one document; rows without an id are counted
     in the model but not scored.
     """
-    texts = docs.select(text)
-    model = Unigrams(_total(texts, lambda column: _bins(column)[0]))
-
-    def frequent_pairs(column: pa.Array) -> np.ndarray:
-        words, first = _bins(column)
-        at = _follows(first)
-        cells = model.frequent(words[at - 1], words[at])
-        return cells[cells >= 0]
-
-    model.pairs = _total(texts, frequent_pairs)
-    size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    bits = max(4, math.ceil(math.log2(max(1, size / GROUP_BYTES))))
-    # Documents lie in buckets by id; an odd number of them spreads even steps too.
-    buckets = (1 << bits) + 1
-    names = ["part", "pairs", "sums"]
-
-    def pack(held: list) -> Iterator[pa.RecordBatch]:
-        pairs, ids = (np.concatenate(x) for x in zip(*held))
-        groups = (spread(pairs.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
-        order = np.lexsort((ids, groups))
-        pairs, ids, groups = pairs[order], ids[order], groups[order]
-        runs = runs_of(groups)
-        packed = []
-        for low, high in zip(runs, runs[1:]):
-            # Steps between ids lie byte by byte, so that their zeros compress.
-            steps = np.diff(ids[low:high], prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T
-            packed.append(pairs[low:high].view(np.uint8).reshape(-1, 8)[:, :5].tobytes() + steps.tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(groups[runs[:-1]]), pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.binary())], names)
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            column, ids = as_texts(batch.column(1)), batch.column(0).to_numpy()
-            for low, high in text_slices(column):
-                words, first = _bins(column[low:high])
-                owner = np.repeat(ids[low:high], np.diff(first))
-                at = _follows(first)
-                before, after = words[at - 1], words[at]
-                cells = model.frequent(before, after)
-                known = cells >= 0
-                scores = np.zeros(len(words))
-                begin = np.setdiff1d(first[:-1], first[-1:])
-                scores[begin] = model.alone(words[begin])
-                scores[at[known]] = model.score(before[known], after[known], model.pairs[cells[known]])
-                # Every document gets a sum, also one without words.
-                every = np.concatenate([owner, ids[low:high]])
-                bucket, sums = _pack_sums(every, np.repeat([1, 0], [len(owner), high - low]), np.append(scores, np.zeros(high - low)), buckets)
-                yield pa.RecordBatch.from_arrays([bucket, pa.nulls(len(sums), pa.binary()), sums], names)
-                held.append((before[~known] << BITS | after[~known], owner[at[~known]]))
-                count += len(held[-1][0])
-                if count >= HELD_PAIRS:
-                    yield from pack(held)
-                    held, count = [], 0
-        if count:
-            yield from pack(held)
-
-    def compare(held: list) -> tuple[np.ndarray, np.ndarray]:
-        pairs, ids = [], []
-        for packed in held:
-            data = np.frombuffer(packed, np.uint8)
-            n = len(data) // 13
-            codes = np.zeros((n, 8), np.uint8)
-            codes[:, :5] = data[: 5 * n].reshape(n, 5)
-            pairs.append(codes.view(np.int64).ravel())
-            ids.append(np.cumsum(np.ascontiguousarray(data[5 * n :].reshape(8, n).T).view(np.int64).ravel()))
-        pairs, ids = np.concatenate(pairs), np.concatenate(ids)
-        order = np.argsort(pairs)
-        pairs, ids = pairs[order], ids[order]
-        times = np.diff(runs_of(pairs))
-        return ids, model.score(pairs >> BITS, pairs & ((1 << BITS) - 1), np.repeat(times, times))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held, found, count = None, [], [], 0
-        def report(found: list) -> pa.RecordBatch:
-            ids, scores = (np.concatenate(x) for x in zip(*found))
-            return pa.RecordBatch.from_arrays(list(_pack_sums(ids, np.zeros(len(ids)), scores, buckets)), ["part", "sums"])
-
-        for batch in batches:
-            summed = pc.is_null(batch.column("pairs"))
-            yield batch.filter(summed).select(["part", "sums"])
-            rows = batch.filter(pc.invert(summed))
-            for part, packed in zip(rows.column("part").to_pylist(), rows.column("pairs")):
-                if part != group and held:
-                    found.append(compare(held))
-                    held, count = [], count + len(found[-1][0])
-                    if count >= 4 * HELD_PAIRS:
-                        yield report(found)
-                        found, count = [], 0
-                group = part
-                held.append(packed.as_buffer())
-        if held:
-            found.append(compare(held))
-        if found:
-            yield report(found)
-
-    source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-    exploded = map_texts(source, explode, "part int, pairs binary, sums binary")
-    sums = map_texts(exploded.repartition("part").sortWithinPartitions("part"), add, "part int, sums binary")
-    total = map_texts(sums.repartition("part").sortWithinPartitions("part"), _unpack_sums, "doc_id long, n_words long, log_score double")
-    return total.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+    total = docs.agg(F.sum(word_count(F.col(text)))).first()[0] or 0
+    bits = max(1, math.ceil(math.log2(max(1, total / PART_WORDS))))
+    block = F.pmod(F.xxhash64(key, text), F.lit(total // BLOCK_WORDS + 1)).cast("int")
+    blocks = docs.select(block.alias("block"), F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).groupBy("block")
+
+    def count(of: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        """The n-grams of a block and how often each occurs there, by part."""
+        ngrams, before, _ = _ngrams(as_texts(rows["text"]))
+        ngrams = np.sort(ngrams[_whole(before)])
+        runs = runs_of(ngrams)
+        ngrams, times = ngrams[runs[:-1]], np.diff(runs)
+        ends = runs_of(ngrams >> np.uint64(64 - bits))
+        packed = [(_pack(np.diff(ngrams[a:b], prepend=np.uint64(0))), _pack(times[a:b])) for a, b in zip(ends, ends[1:])]
+        parts = (ngrams[ends[:-1]] >> np.uint64(64 - bits)).astype(np.int32)
+        return pa.table({
+            "part": pa.array(parts), "block": pa.array([of[0].as_py()] * len(parts), pa.int32()), "size": pa.array(np.diff(ends), pa.int32()),
+            "ngrams": pa.array([p[0] for p in packed], pa.binary()), "times": pa.array([p[1] for p in packed], pa.binary()),
+        })
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """How often the n-grams of each block occur in all blocks."""
+        sizes = rows["size"].to_pylist()
+        ngrams = np.concatenate([np.cumsum(_unpack(p, n), dtype=np.uint64) for p, n in zip(rows["ngrams"], sizes)])
+        times = np.concatenate([_unpack(p, n) for p, n in zip(rows["times"], sizes)])
+        order = np.argsort(ngrams)
+        runs = runs_of(ngrams[order])
+        times[order] = np.repeat(np.add.reduceat(times[order], runs[:-1]), np.diff(runs))
+        packed = [_pack(t) for t in np.split(times, np.cumsum(sizes)[:-1])]
+        return rows.select(["part", "block", "size"]).append_column("times", pa.array(packed, pa.binary()))
+
+    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        """Words and score of each text of a block."""
+        ngrams, before, sizes = _ngrams(as_texts(rows["text"]))
+        whole = _whole(before)
+        ngrams = ngrams[whole]
+        order = np.argsort(ngrams)
+        found = np.zeros(len(ngrams), np.int64)
+        if len(ngrams):
+            totals = totals.sort_by("part")
+            each = np.concatenate([_unpack(p, n) for p, n in zip(totals["times"], totals["size"].to_pylist())])
+            found[order] = np.repeat(each, np.diff(runs_of(ngrams[order])))
+        times = np.zeros(whole.shape, np.int64)
+        times[whole] = found
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), _log_scores(times, before, total), len(sizes))
+        return pa.table({"doc_id": rows["doc_id"], "n_words": pa.array(sizes), "log_score": pa.array(sums)})
+
+    counts = blocks.applyInArrow(count, "part int, block int, size int, ngrams binary, times binary")
+    totals = counts.groupBy("part").applyInArrow(add_up, "part int, block int, size int, times binary")
+    scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, log_score double")
+    scores = scores.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+    return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
