@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from farebox.llm.mixing import word_count
 from farebox.llm.words import BASE, as_texts, runs_of, split_words, spread, text_slices, word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 1_500_000
 PART_WORDS = 2_000_000

@@ -28,7 +28,7 @@ def plain_scores(rows, order):
 
 def check(spark, rows):
     out = lm_scores.score_documents(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, score int")).collect()
-    want = plain_scores(rows, lm_scores.ORDER)
+    want = plain_scores(rows, 3)
     assert len(out) == len(want)
     for r in out:
         n, score = want[r.doc_id]
