@@ -1,23 +1,29 @@
-"""Main text of web pages, by mark-up and by comparison with a neighbour.
+"""Main text of web pages, by comparison with their neighbours and by mark-up.
 
 A page becomes lines, one per block element. Elements that never hold the
 article (menus, footers, forms, scripts and such, by tag or by the words of
-their class, id and role) are left out. Where a page names its article, the
-lines outside it go; where it does not, page differencing finds the template:
-pages of a host lie next to each other by URL path, each is aligned with the one
-before it by the longest common subsequence of their lines, and the lines they
-share are deleted.
+their class, id and role) are left out. Page differencing then finds the
+template: pages of a host lie next to each other by URL path, each is aligned
+with the nearest one by the longest common subsequence of their lines, and the
+lines they share are deleted if most pages around have them too.
 
 Pages that share most of their text are copies, not pages of one template, so
-sharing a line says nothing there and all lines stay.
+they say nothing about each other.
+
+Mark-up checks the result: a line inside the article only goes if all pages
+around have it, two at least, and if the article holds most of what is left, the
+lines outside it go.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from html.parser import HTMLParser
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +36,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 #: Elements that are never part of an article.
 SKIPPED = frozenset("head title script style noscript template svg canvas iframe object nav footer aside form button select textarea dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+#: Pages before and after each that it is compared with.
+AROUND = 3
 #: Words that mark such elements in a class, an id or a role.
 SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
@@ -122,23 +130,60 @@ def common_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
+class Page(NamedTuple):
+    host: str
+    lines: list[tuple[str, bool]]
+    texts: frozenset[str]
+
+
+def template_lines(page: Page, around: Sequence[Page]) -> set[int]:
+    """Positions of the page's lines that belong to the template of its host.
+
+    ``around`` has other pages of the host, the nearest first.
+    """
+    others = list({other.texts: other for other in around if other.texts and other.texts != page.texts}.values())
+    size = sum(len(text) for text, _ in page.lines)
+    shared = [sum(len(text) for text, _ in page.lines if text in other.texts) for other in others]
+    judges = [other for other, n in zip(others, shared) if 2 * n <= size]
+    nearest = next((judge for judge in judges if not page.texts.isdisjoint(judge.texts)), None)
+    if not nearest:
+        return set()
+    found = set()
+    for at in common_lines([text for text, _ in page.lines], [text for text, _ in nearest.lines]):
+        text, inside = page.lines[at]
+        times = sum(text in judge.texts for judge in judges)
+        if times == len(judges) > 1 if inside else 2 * times > len(judges):
+            found.add(at)
+    return found
+
+
+def main_text(page: Page, around: Sequence[Page]) -> str:
     """Join what is left of a page's lines without its template."""
-    if any(inside for _, inside in lines):
-        return " ".join(text for text, inside in lines if inside)
-    texts = [text for text, _ in lines]
-    shared = common_lines(texts, [text for text, _ in neighbour or ()])
-    if 2 * sum(len(texts[i]) for i in shared) > sum(map(len, texts)):
-        shared = set()
-    return " ".join(text for i, text in enumerate(texts) if i not in shared)
+    template = template_lines(page, around)
+    left = [line for at, line in enumerate(page.lines) if at not in template]
+    article = [text for text, inside in left if inside]
+    if 2 * sum(map(len, article)) >= sum(len(text) for text, _ in left):
+        return " ".join(article)
+    return " ".join(text for text, _ in left)
+
+
+def _main_texts(pages: Iterable[Page]) -> Iterator[str]:
+    """The main text of each page, given the pages before and after it."""
+    held: deque[Page | None] = deque([None] * (2 * AROUND + 1), 2 * AROUND + 1)
+    for page in chain(pages, [None] * AROUND):
+        held.append(page)
+        own = held[AROUND]
+        if own:
+            near = (held[AROUND + step] for n in range(1, AROUND + 1) for step in (-n, n))
+            yield main_text(own, [other for other in near if other and other.host == own.host])
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``pages`` with the column ``text`` in place of the page's source.
 
-    A NULL or empty page gives the empty text. The neighbour of a page is the one
-    before it in the order of host and path, or the one after it at the start of
-    a partition. A host of any size is dealt over many partitions.
+    A NULL or empty page gives the empty text. The neighbours of a page are those
+    before and after it in the order of host and path, within its partition. A
+    host of any size is dealt over many partitions.
     """
     host, path = free_name(pages, "host"), free_name(pages, "path")
     address = F.coalesce(F.regexp_replace(url, r"^[a-zA-Z]+://", ""), F.lit(""))
@@ -148,18 +193,22 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     schema = ordered.drop(html, host, path).withColumn("text", F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before_host, before = None, None
-        for batch in batches:
-            hosts = batch.column(host).to_pylist()
-            lines = [page_lines(source.as_py()) for source in batch.column(html)]
-            texts = []
-            for at, own in enumerate(lines):
-                if hosts[at] != before_host:
-                    follows = at + 1 < len(lines) and hosts[at + 1] == hosts[at]
-                    before = lines[at + 1] if follows else None
-                texts.append(main_text(own, before))
-                before_host, before = hosts[at], own
-            passed = [c for c in batch.schema.names if c not in (html, host, path)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in passed), pa.array(texts, pa.string())], [*passed, "text"])
+        waiting: deque[pa.RecordBatch] = deque()
+
+        def pages() -> Iterator[Page]:
+            for batch in batches:
+                waiting.append(batch.select([c for c in batch.schema.names if c not in (html, host, path)]))
+                for name, source in zip(batch.column(host).to_pylist(), batch.column(html)):
+                    lines = page_lines(source.as_py())
+                    yield Page(name, lines, frozenset(text for text, _ in lines))
+
+        texts: list[str] = []
+        for text in _main_texts(pages()):
+            texts.append(text)
+            # The last pages of a batch wait for the first of the next.
+            if len(texts) == len(waiting[0]):
+                batch = waiting.popleft()
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+                texts = []
 
     return map_texts(ordered, run, schema)

@@ -35,6 +35,20 @@ def test_template_lines_go_by_comparison(spark):
     assert all(out[100 + i] == "The very same page" for i in range(3))
 
 
+def texts_of(spark, bodies):
+    rows = [(i, f"http://host/{i:03}", body) for i, body in enumerate(bodies)]
+    out = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    return [r.text for r in sorted(out, key=lambda r: r.page_id)]
+
+
+def test_comparison_decides_on_pages_with_mark_up_too(spark):
+    story = "Story {0} stands in a plain block and is told at some length, far longer than any teaser."
+    teasers = [f"<div>{story.format(i)}</div><article>Read {i}</article>" for i in range(12)]
+    assert all(story.format(i) in text for i, text in enumerate(texts_of(spark, teasers)))
+    inside = [f"<main><p>Print this page</p><p>{story.format(i)}</p></main>" for i in range(12)]
+    assert texts_of(spark, inside) == [story.format(i) for i in range(12)]
+
+
 def test_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
