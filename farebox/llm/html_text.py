@@ -7,8 +7,9 @@ template: pages of a host lie next to each other by URL path, each is aligned
 with the nearest one by the longest common subsequence of their lines, and the
 lines they share are deleted if most pages around have them too.
 
-Pages that share most of their text are copies, not pages of one template, so
-they say nothing about each other.
+Pages that share most of their text are copies or have a long template. Pages
+around that are less alike tell which: they have the template's lines, but not
+those of a copied article.
 
 Mark-up checks the result: a line inside the article only goes if all pages
 around have it, two at least, and if the article holds most of what is left, the
@@ -145,6 +146,11 @@ def template_lines(page: Page, around: Sequence[Page]) -> set[int]:
     size = sum(len(text) for text, _ in page.lines)
     shared = [sum(len(text) for text, _ in page.lines if text in other.texts) for other in others]
     judges = [other for other, n in zip(others, shared) if 2 * n <= size]
+    if len(judges) < 2 and all(page.texts.isdisjoint(judge.texts) for judge in judges):
+        # All pages of this layout are alike; a single one could be a copy.
+        judges = [other for other, n in zip(others, shared) if n]
+        if len(judges) < 2:
+            return set()
     nearest = next((judge for judge in judges if not page.texts.isdisjoint(judge.texts)), None)
     if not nearest:
         return set()

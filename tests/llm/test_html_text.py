@@ -1,6 +1,6 @@
 import random
 
-from farebox.llm.html_text import common_lines, extract_text
+from farebox.llm.html_text import Page, _main_texts, common_lines, extract_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="page">
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy &amp; save</div><!-- ad -->
@@ -49,6 +49,27 @@ def test_comparison_decides_on_pages_with_mark_up_too(spark):
     assert texts_of(spark, inside) == [story.format(i) for i in range(12)]
 
 
+def test_short_article_in_a_long_template_and_copied_article(spark):
+    template = "".join(f"<div>Line {n} of a long template that every page of the host repeats</div>" for n in range(9))
+    assert texts_of(spark, [f"{template}<p>News {i}</p>" for i in range(12)]) == [f"News {i}" for i in range(12)]
+    article = "A long article that two pages of the host have in common, word for word and line for line."
+    bodies = [f"<div>Welcome</div><p>{article if i in (5, 6) else f'Another story, number {i}, with words of its own'}</p><p>Seen {i} times</p>" for i in range(12)]
+    found = texts_of(spark, bodies)
+    assert found[5:7] == [f"{article} Seen {i} times" for i in (5, 6)] and "Welcome" not in " ".join(found)
+
+
+def test_result_does_not_depend_on_batches(spark):
+    pages = [Page(f"host{i // 3}", [("Welcome", False), (f"Story {i} has words of its own", False)], frozenset(("Welcome", f"Story {i} has words of its own"))) for i in range(9)]
+    assert list(_main_texts(pages)) == [f"Story {i} has words of its own" for i in range(9)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        assert texts_of(spark, [f"<div>Welcome</div><p>Story {i} has words of its own</p>" for i in range(9)]) == [f"Story {i} has words of its own" for i in range(9)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
