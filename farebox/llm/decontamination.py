@@ -34,9 +34,10 @@ BLOCK_BYTES = 16_000_000
 
 
 class Items(NamedTuple):
-    """One block of items: ids and shingles, and the sorted sketch hashes with
-    the item each belongs to."""
+    """One block of items: the words in a shingle, ids and shingles, and the
+    sorted sketch hashes with the item each belongs to."""
 
+    width: int
     ids: list
     shingles: list[frozenset[bytes]]
     hashes: np.ndarray
@@ -77,17 +78,17 @@ def _sketch(ids: list, texts: list, width: int, containment: float) -> Items:
             owner.append(np.full(len(sketches[-1]), i))
     joined = np.concatenate([np.zeros(0, np.uint64), *sketches])
     order = np.argsort(joined, kind="stable")
-    return Items(ids, [_shingles(words, i, width) for i in range(len(ids))], joined[order], np.concatenate([np.zeros(0, np.int64), *owner])[order])
+    return Items(width, ids, [_shingles(words, i, width) for i in range(len(ids))], joined[order], np.concatenate([np.zeros(0, np.int64), *owner])[order])
 
 
-def _search(column: pa.Array, items: Items, width: int, containment: float) -> Iterator[tuple[int, int, float]]:
+def _search(column: pa.Array, items: Items, containment: float) -> Iterator[tuple[int, int, float]]:
     """(row, item, share of its shingles found) for every match in the column."""
     texts = pc.utf8_lower(as_texts(column))
     known = np.zeros(1 << 20, bool)  # by the lower bits of a hash
     known[items.hashes & np.uint64(len(known) - 1)] = True
     for low, high in text_slices(texts):
         words = split_words(texts[low:high], ALPHANUMERIC)
-        hashes, bounds = _hashes(words, width)
+        hashes, bounds = _hashes(words, items.width)
         at = np.flatnonzero(known[hashes & np.uint64(len(known) - 1)])
         first, last = (np.searchsorted(items.hashes, hashes[at], side) for side in ("left", "right"))
         rows = np.searchsorted(bounds, at, "right") - 1
@@ -96,7 +97,7 @@ def _search(column: pa.Array, items: Items, width: int, containment: float) -> I
             if a < b:
                 candidates.setdefault(row, set()).update(items.owner[a:b].tolist())
         for row, found in candidates.items():
-            own = _shingles(words, row, width)
+            own = _shingles(words, row, items.width)
             for item in found:
                 share = len(items.shingles[item] & own) / len(items.shingles[item])
                 if share >= containment - 1e-9:
@@ -104,12 +105,18 @@ def _search(column: pa.Array, items: Items, width: int, containment: float) -> I
 
 
 def _blocks(benchmark: DataFrame, width: int, containment: float, item: str, text: str) -> Iterator[Items]:
+    """Items to search for in one pass; those of fewer than ``width`` words take
+    a pass for each length, with shingles as long as they are."""
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield _sketch([r.item for r in rows], [r.text for r in rows], width, containment)
+        texts = pc.utf8_lower(as_texts(pa.array([r.text for r in rows], pa.large_string())))
+        widths = np.minimum(np.diff(split_words(texts, ALPHANUMERIC).first), width).tolist()
+        for own in sorted({*widths} - {0}):
+            chosen = [r for r, n in zip(rows, widths) if n == own]
+            yield _sketch([r.item for r in chosen], [r.text for r in chosen], own, containment)
 
 
 def find_benchmark_items(
@@ -123,8 +130,8 @@ def find_benchmark_items(
 ) -> DataFrame:
     """(doc_id, item_id, containment), one row per document and item found in it.
 
-    A text of fewer than ``width`` words is one shingle, so a very short item is
-    found only in documents that consist of it. Texts without words, or NULL,
+    An item of fewer than ``width`` words is one shingle of its own length, found
+    wherever a document has these words in a row. Texts without words, or NULL,
     match nothing. Repeated documents and items give one row per pair of ids.
     """
     columns = [F.col(key).alias("doc_id"), F.col(text).alias("text")]
@@ -135,7 +142,7 @@ def find_benchmark_items(
 
         def run(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = list(_search(batch.column(1), items, width, containment))
+                hits = list(_search(batch.column(1), items, containment))
                 columns = [
                     batch.column(0).take(pa.array([row for row, _, _ in hits], pa.int64())),
                     pa.array([items.ids[i] for _, i, _ in hits], item_type),
@@ -159,7 +166,7 @@ def remove_contaminated(
         def run(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), bool)
-                clean[[row for row, _, _ in _search(batch.column(text), items, width, containment)]] = False
+                clean[[row for row, _, _ in _search(batch.column(text), items, containment)]] = False
                 yield batch.filter(pa.array(clean))
 
         if items.ids:

@@ -4,9 +4,13 @@ import re
 from farebox.llm.decontamination import find_benchmark_items, remove_contaminated
 
 
-def shingles(text):
-    words = re.findall(r"[a-z0-9\u0080-\U0010ffff]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)) if words}
+def split(text):
+    return re.findall(r"[a-z0-9\u0080-\U0010ffff]+", (text or "").lower())
+
+
+def shingles(text, width):
+    words = split(text)
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1)) if words}
 
 
 def test_equals_exact_containment(spark):
@@ -24,9 +28,11 @@ def test_equals_exact_containment(spark):
     docs.append(docs[-1])
     want = set()
     for d, t in docs:
-        own = shingles(t)
+        held = {width: shingles(t, width) for width in range(1, 6)}
         for i, item in items:
-            if (s := shingles(item)) and len(s & own) >= 0.8 * len(s):
+            width = min(5, max(1, len(split(item))))
+            own = held[width]
+            if (s := shingles(item, width)) and len(s & own) >= 0.8 * len(s):
                 want.add((d, i))
     df = spark.createDataFrame([(*d, "extra") for d in docs], "doc_id long, text string, item_id string")
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -38,6 +44,13 @@ def test_equals_exact_containment(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _ in docs if d not in hit)
 
 
+def test_short_item_inside_a_longer_document(spark):
+    docs = spark.createDataFrame([(1, "They asked: who wrote Hamlet? Nobody knew."), (2, "Hamlet wrote who knows what to whom")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who wrote Hamlet?")], "item_id long, text string")
+    assert [tuple(r) for r in find_benchmark_items(docs, items).collect()] == [(1, 7, 1.0)]
+    assert [r.doc_id for r in remove_contaminated(docs, items).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
