@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.clusters import cluster_vectors
 from farebox.llm.decontamination import find_benchmark_items
 from farebox.llm.html_text import extract_text
 from farebox.llm.langid import fit_languages, identify_languages
@@ -98,3 +99,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a language model of all documents."""
     return score_documents(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings of 64 components in 40 clusters."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"))
