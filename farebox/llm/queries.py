@@ -19,6 +19,7 @@ from farebox.llm.lm_scores import score_documents
 from farebox.llm.mixing import mix_sources, with_quality, word_count
 from farebox.llm.repeats import remove_repeats
 from farebox.llm.scratch import Scratch
+from farebox.llm.search import rank_documents
 from farebox.llm.simhash import near_duplicate_groups
 from farebox.llm.toxicity import fit_toxicity, score_toxicity
 from farebox.llm.vectors import nearest_vectors
@@ -104,3 +105,8 @@ def corpus_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings of 64 components in 40 clusters."""
     return cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
