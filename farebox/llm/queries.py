@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.clusters import cluster_vectors
 from farebox.llm.decontamination import find_benchmark_items
+from farebox.llm.forest import near_duplicate_vectors
 from farebox.llm.html_text import extract_text
 from farebox.llm.langid import fit_languages, identify_languages
 from farebox.llm.lm_scores import score_documents
@@ -110,3 +111,8 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point the same way."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
