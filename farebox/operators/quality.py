@@ -191,12 +191,19 @@ def dq_unique(zones: DataFrame) -> DataFrame:
     return duplicate_keys(zones.where(F.col("location_id").isNotNull()), ["location_id"])
 
 
-def dq_accepted_values(staged: DataFrame, zones: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Distinct non-NULL values outside the accepted lists, with row counts."""
+def dq_accepted_values(staged: DataFrame, zones: DataFrame, enriched: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    """Distinct non-NULL values outside the accepted lists of all coded columns,
+    with row counts."""
     parts = [
         _bad_values(staged, "stg_yellow_trips", {"vendor_id": VENDOR_IDS, "payment_type": PAYMENT_TYPES}),
         _bad_values(zones, "stg_taxi_zones", {"borough": BOROUGHS}),
-        _bad_values(enriched, "int_trips_enriched", {"payment_method": METHODS, "pickup_day_of_week": WEEKDAYS}),
+        _bad_values(
+            enriched,
+            "int_trips_enriched",
+            {"payment_type": PAYMENT_TYPES, "payment_method": METHODS, "pickup_day_of_week": WEEKDAYS},
+        ),
+        _bad_values(marts["mart_payment_mix"], "mart_payment_mix", {"payment_method": METHODS}),
+        _bad_values(marts["mart_hourly_patterns"], "mart_hourly_patterns", {"pickup_day_of_week": WEEKDAYS}),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the data-quality checks of the
 default period, over ``trip_records`` and ``zone_lookup``."""
 
-from farebox.operators.marts_sql import ENRICHED_CTE, over_marts
+from farebox.operators.marts_sql import ENRICHED_CTE, MART_CTES, over_marts
 from farebox.operators.staging_sql import ENRICH_TRIPS_SQL, STAGE_TRIPS_SQL, STAGE_ZONES_SQL
 
 _STAGED = f"WITH staged AS ({STAGE_TRIPS_SQL}), zones AS ({STAGE_ZONES_SQL}), {ENRICHED_CTE}\n"
@@ -22,25 +22,29 @@ SELECT location_id, CAST(count(*) AS BIGINT) AS row_count FROM ({STAGE_ZONES_SQL
 WHERE location_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
 
-DQ_ACCEPTED_VALUES_SQL = _STAGED + """
-SELECT 'stg_yellow_trips' AS relation, 'vendor_id' AS column_name, CAST(vendor_id AS VARCHAR) AS value,
-       CAST(count(*) AS BIGINT) AS row_count
-FROM staged WHERE vendor_id NOT IN (1, 2, 6) GROUP BY 3
-UNION ALL
-SELECT 'stg_yellow_trips', 'payment_type', CAST(payment_type AS VARCHAR), CAST(count(*) AS BIGINT)
-FROM staged WHERE payment_type NOT IN (0, 1, 2, 3, 4) GROUP BY 3
-UNION ALL
-SELECT 'stg_taxi_zones', 'borough', borough, CAST(count(*) AS BIGINT) FROM zones
-WHERE borough NOT IN ('Bronx', 'Brooklyn', 'EWR', 'Manhattan', 'N/A', 'Queens', 'Staten Island', 'Unknown')
-GROUP BY 3
-UNION ALL
-SELECT 'int_trips_enriched', 'payment_method', payment_method, CAST(count(*) AS BIGINT) FROM enriched
-WHERE payment_method NOT IN ('Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown') GROUP BY 3
-UNION ALL
-SELECT 'int_trips_enriched', 'pickup_day_of_week', pickup_day_of_week, CAST(count(*) AS BIGINT) FROM enriched
-WHERE pickup_day_of_week NOT IN ('Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday')
-GROUP BY 3
-"""
+_METHODS = "'Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown'"
+_WEEKDAYS = "'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'"
+_BOROUGHS = "'Bronx', 'Brooklyn', 'EWR', 'Manhattan', 'N/A', 'Queens', 'Staten Island', 'Unknown'"
+# (relation, its table here, column, accepted values)
+_ACCEPTED = [
+    ("stg_yellow_trips", "staged", "vendor_id", "1, 2, 6"),
+    ("stg_yellow_trips", "staged", "payment_type", "0, 1, 2, 3, 4"),
+    ("stg_taxi_zones", "zones", "borough", _BOROUGHS),
+    ("int_trips_enriched", "enriched", "payment_type", "0, 1, 2, 3, 4"),
+    ("int_trips_enriched", "enriched", "payment_method", _METHODS),
+    ("int_trips_enriched", "enriched", "pickup_day_of_week", _WEEKDAYS),
+    ("mart_payment_mix", "mart_payment_mix", "payment_method", _METHODS),
+    ("mart_hourly_patterns", "mart_hourly_patterns", "pickup_day_of_week", _WEEKDAYS),
+]
+
+DQ_ACCEPTED_VALUES_SQL = (
+    f"WITH staged AS ({STAGE_TRIPS_SQL}), zones AS ({STAGE_ZONES_SQL}), {MART_CTES}\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{relation}' AS relation, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, count(*) AS row_count "
+        f"FROM {table} WHERE {column} NOT IN ({values}) GROUP BY {column}"
+        for relation, table, column, values in _ACCEPTED
+    )
+)
 
 DQ_RELATIONSHIPS_SQL = _STAGED + """
 SELECT 'pickup_location_id' AS column_name, pickup_location_id AS location_id, CAST(count(*) AS BIGINT) AS row_count

@@ -323,9 +323,11 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values outside the accepted lists of five coded columns, with row counts."""
+    """Values outside the accepted lists of eight coded columns, with row counts."""
     staged, zones_staged, enriched = _stages(spark, data_dir)
-    return Q.dq_accepted_values(staged, zones_staged, enriched)
+    rollup = store.cut_lineage(M.trip_rollup(enriched))
+    marts = {name: M.MART_BUILDERS[name](rollup) for name in ("mart_payment_mix", "mart_hourly_patterns")}
+    return Q.dq_accepted_values(staged, zones_staged, enriched, marts)
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

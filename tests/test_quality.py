@@ -87,6 +87,36 @@ def test_staged_checks_fail_on_corruption(clean, spark, sf001):
     assert Q.dq_short_trip_cap(unfiltered).count() > 0
 
 
+def test_a_bad_value_in_every_coded_column_is_found(clean):
+    staged, zones, enriched, marts = clean
+    known = {tuple(r)[:3] for r in Q.dq_accepted_values(staged, zones, enriched, marts).collect()}
+
+    def spoiled(df, *columns):
+        """``df`` with one more row that has a made-up bad value in each column."""
+        bad = {c: F.lit(77 if dict(df.dtypes)[c] in ("int", "bigint") else " cash ").cast(df.schema[c].dataType) for c in columns}
+        return df.unionByName(df.limit(1).withColumns(bad))
+
+    found = Q.dq_accepted_values(
+        spoiled(staged, "vendor_id", "payment_type"),
+        spoiled(zones, "borough"),
+        spoiled(enriched, "payment_type", "payment_method", "pickup_day_of_week"),
+        {
+            "mart_payment_mix": spoiled(marts["mart_payment_mix"], "payment_method"),
+            "mart_hourly_patterns": spoiled(marts["mart_hourly_patterns"], "pickup_day_of_week"),
+        },
+    )
+    assert {tuple(r) for r in found.collect() if tuple(r)[:3] not in known} == {
+        ("stg_yellow_trips", "vendor_id", "77", 1),
+        ("stg_yellow_trips", "payment_type", "77", 1),
+        ("stg_taxi_zones", "borough", " cash ", 1),
+        ("int_trips_enriched", "payment_type", "77", 1),
+        ("int_trips_enriched", "payment_method", " cash ", 1),
+        ("int_trips_enriched", "pickup_day_of_week", " cash ", 1),
+        ("mart_payment_mix", "payment_method", " cash ", 1),
+        ("mart_hourly_patterns", "pickup_day_of_week", " cash ", 1),
+    }
+
+
 def test_zone_duplicates_fail_unique_and_fanout(clean):
     staged, zones, enriched, marts = clean
     doubled = zones.unionByName(zones.where("location_id = 237"))
