@@ -1,10 +1,10 @@
-"""Forecast of pickups per zone and hour of the week."""
+"""Pickups per zone and hour: their forecast, and hours far from the usual."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.staging import DEFAULT_END, DEFAULT_START, filter_period
@@ -51,3 +51,46 @@ def demand_forecast(
         # No trips in the zone, or none anywhere at this hour: none expected.
         F.coalesce(rate, F.lit(0.0)).alias("expected_trips"),
     )
+
+
+def _median(sorted_values: Column) -> Column:
+    """Median of a sorted array: the mean of its middle two values, if there are two."""
+    size = F.size(sorted_values)
+    low, high = (sorted_values[F.floor((size + shift) / 2).cast("int")] for shift in (-1, 0))
+    return (low + high) / F.lit(2.0)
+
+
+def demand_anomalies(staged: DataFrame, start: str, end: str, threshold: float = 3.0) -> DataFrame:
+    """Zone hours of [start, end) with far more or fewer pickups than usual for the
+    weekday and hour.
+
+    The usual number is the median over all dates with that weekday, dates without
+    trips included. An hour stands out if it is more than ``threshold`` spreads away;
+    the spread is the median distance from the usual number, but at least its square
+    root, by which counts vary anyway, and at least one.
+
+    Trips shrink to hourly counts inside each task. A zone's counts for one weekday
+    and hour then fit in one row, with one number for each week of the period.
+    """
+    first, after = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+    if first.time() != dt.time() or after.time() != dt.time() or first >= after:
+        raise ValueError(f"start and end must be midnights in order, got {start!r} and {end!r}")
+    trips = filter_period(staged, start, end).select(
+        "pickup_location_id", F.col("pickup_at").cast("date").alias("trip_date"), F.hour("pickup_at").cast("long").alias("pickup_hour")
+    )
+    counts = trips.groupBy("pickup_location_id", "trip_date", "pickup_hour").agg(F.count("*").alias("n"))
+    day = F.pmod(F.datediff("trip_date", F.lit(first.date())), F.lit(7)).alias("day")
+    # Without a trip on any of its dates, an hour has nothing unusual.
+    weekly = counts.groupBy("pickup_location_id", "pickup_hour", day).agg(F.map_from_entries(F.collect_list(F.struct("trip_date", "n"))).alias("known"))
+    dates = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit((after - first).days // 7)), lambda week: F.date_add(F.lit(first.date()), F.col("day") + 7 * week)),
+        lambda date: date < F.lit(after.date()),
+    )
+    weekly = weekly.withColumn("dates", dates)
+    weekly = weekly.withColumn("counts", F.transform("dates", lambda date: F.coalesce(F.col("known")[date], F.lit(0))))
+    weekly = weekly.withColumn("usual_trips", _median(F.array_sort("counts")))
+    away = F.array_sort(F.transform("counts", lambda n: F.abs(n - F.col("usual_trips"))))
+    weekly = weekly.withColumn("spread", F.greatest(_median(away), F.sqrt("usual_trips"), F.lit(1.0)))
+    hours = weekly.select("*", F.explode(F.arrays_zip(F.col("dates").alias("trip_date"), F.col("counts").alias("total_trips"))).alias("at"))
+    far = F.abs(F.col("at.total_trips") - F.col("usual_trips")) > threshold * F.col("spread")
+    return hours.where(far).select("pickup_location_id", "at.trip_date", "pickup_hour", "at.total_trips", "usual_trips")

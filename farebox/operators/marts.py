@@ -49,7 +49,8 @@ ROLLUP_KEYS = [
 ]
 
 
-def _partial_names() -> list[str]:
+def partial_names() -> list[str]:
+    """The additive columns, all longs."""
     names = ["n_trips", "n_airport"]
     for m in MEASURES:
         names += [f"s_{m}", f"c_{m}"]
@@ -66,7 +67,7 @@ def partials(df: DataFrame, keys: list, extra: list | None = None) -> DataFrame:
     partials, plus any ``extra`` aggregate columns. Airport trips are counted
     where ``df`` tells them."""
     if is_rollup(df):
-        aggs = [F.sum(n).alias(n) for n in _partial_names() if n in df.columns]
+        aggs = [F.sum(n).alias(n) for n in partial_names() if n in df.columns]
     else:
         aggs = [F.count(F.lit(1)).alias("n_trips")]
         if "is_airport_trip" in df.columns:

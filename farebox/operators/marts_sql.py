@@ -2,7 +2,7 @@
 ``zone_lookup``. Means and sums are taken exactly with DECIMAL arithmetic,
 then rounded by scaling, rounding half away from zero and scaling back."""
 
-from farebox.operators.staging_sql import ENRICH_TRIPS_SQL
+from farebox.operators.staging_sql import ENRICH_TRIPS_SQL, STAGE_TRIPS_SQL
 
 
 def _mean(col: str, places: int) -> str:
@@ -108,3 +108,11 @@ UNION ALL SELECT 'mart_daily_kpis', CAST(count(*) AS BIGINT) FROM mart_daily_kpi
 UNION ALL SELECT 'mart_hourly_patterns', CAST(count(*) AS BIGINT) FROM mart_hourly_patterns
 UNION ALL SELECT 'mart_payment_mix', CAST(count(*) AS BIGINT) FROM mart_payment_mix
 """)
+
+# The trips that had ended by 2024-01-15, on the dates that this day's delivery touches.
+MART_INCREMENTAL_REFRESH_SQL = f"""
+SELECT pickup_at::DATE AS trip_date, count(*) FILTER (dropoff_at >= '2024-01-15') AS added_trips, count(*) AS total_trips,
+       {_sum('total_amount', 2)} AS total_revenue_usd
+FROM ({STAGE_TRIPS_SQL}) WHERE dropoff_at < '2024-01-16'
+GROUP BY 1 HAVING added_trips > 0
+"""

@@ -1,4 +1,4 @@
-"""Where trips go and how many are under way at once."""
+"""Where trips go, how many are under way at once, and the cabs they take."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import ntz
+from farebox.functions.calendar import ntz, trip_date
 from farebox.functions.numeric import units
 from farebox.operators.enrich import with_zones
 from farebox.operators.marts import rounded
@@ -88,3 +88,35 @@ def trips_in_progress(staged: DataFrame, start: str = DEFAULT_START, end: str =
         (F.col("carried") + F.col("peak")).alias("peak_trips"),
         ((F.col("carried") * HOUR_MICROS + F.col("busy")).cast("double") / float(HOUR_MICROS)).alias("avg_trips"),
     )
+
+
+def fleet_plan(staged: DataFrame) -> DataFrame:
+    """Per pickup date and zone: how many cabs must start the date there, and how many
+    end there, if the fewest cabs serve all of the date's trips without ever
+    driving empty.
+
+    A cab that has dropped someone off waits in that zone for a later pickup. Which
+    of the waiting cabs takes it doesn't matter, so no trips are paired: a zone needs
+    as many cabs from the start as its pickups ever run ahead of its dropoffs. Both
+    are summed per instant before they are shuffled, and running counts stay within
+    an hour, so that a busy zone is dealt over many tasks.
+    """
+    pickup = F.struct(F.col("pickup_location_id").alias("location_id"), F.col("pickup_at").alias("at"), F.lit(1).alias("ahead"))
+    dropoff = F.struct(F.col("dropoff_location_id").alias("location_id"), F.col("dropoff_at").alias("at"), F.lit(-1).alias("ahead"))
+    events = staged.where("dropoff_at > pickup_at").select(
+        trip_date(F.col("pickup_at")).alias("trip_date"), F.explode(F.array(pickup, dropoff)).alias("event")
+    )
+    zone = ["trip_date", "location_id"]
+    # A cab is free for a pickup at the very instant of its dropoff.
+    instants = events.select("trip_date", "event.*").groupBy(*zone, "at").agg(F.sum("ahead").alias("ahead"))
+    hour = F.datediff(F.col("at").cast("date"), F.col("trip_date")) * 24 + F.hour("at")
+    running = Window.partitionBy(*zone, "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = instants.withColumn("hour", hour).withColumn("level", F.sum("ahead").over(running)).groupBy(*zone, "hour").agg(
+        F.sum("ahead").alias("ahead"), F.max("level").alias("peak")
+    )
+    earlier = Window.partitionBy(*zone).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("ahead").over(earlier), F.lit(0))
+    zones = hours.withColumn("peak", carried + F.col("peak")).groupBy(*zone).agg(
+        F.greatest(F.max("peak"), F.lit(0)).alias("start_cabs"), F.sum("ahead").alias("ahead")
+    )
+    return zones.select(*zone, "start_cabs", (F.col("start_cabs") - F.col("ahead")).alias("end_cabs"))

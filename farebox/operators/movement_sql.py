@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB dialect) for zone flows and trips in progress."""
+"""Reference SQL (DuckDB dialect) for zone flows, trips in
+progress and the fleet plan."""
 
 from farebox.operators.staging_sql import ENRICH_TRIPS_SQL, STAGE_TRIPS_SQL
 
@@ -29,3 +30,15 @@ busy AS (
 SELECT hour_start, peak_trips, coalesce(micros, 0)::DOUBLE / 3600000000 AS avg_trips
 FROM peaks LEFT JOIN busy USING (hour_start)
 """
+
+# A zone needs as many cabs from the start as pickups have ever run ahead of dropoffs.
+FLEET_CHAINING_SQL = f"""
+WITH trips AS (SELECT *, pickup_at::DATE AS trip_date FROM ({STAGE_TRIPS_SQL}) WHERE dropoff_at > pickup_at),
+events AS (
+  SELECT trip_date, pickup_location_id AS location_id, pickup_at AS moment, 1 AS ahead FROM trips
+  UNION ALL SELECT trip_date, dropoff_location_id, dropoff_at, -1 FROM trips),
+levels AS (
+  SELECT *, sum(ahead) OVER (PARTITION BY trip_date, location_id ORDER BY moment RANGE UNBOUNDED PRECEDING) AS level FROM events)
+SELECT trip_date, location_id, greatest(max(level), 0)::BIGINT AS start_cabs, (greatest(max(level), 0) - sum(ahead))::BIGINT AS end_cabs
+FROM levels GROUP BY trip_date, location_id
+"""

@@ -33,22 +33,23 @@ def latest_issue_exports(exports: DataFrame) -> DataFrame:
 
 
 def merge_issue_exports(spark: SparkSession, current_path: str, exports: DataFrame) -> DataFrame:
-    """Upsert a batch of exports into the issue table at ``current_path`` and
-    return the current row of every issue.
+    """Upsert a batch of exports into the issue table at ``current_path`` and return
+    the table: one row per issue, its latest export.
 
-    The table is a log: a merge appends the batch's exports that are newer than
-    what is stored, and reading takes the latest row of each issue. So a small
-    batch writes little, a job that stops loses nothing that was stored, and
-    merging is idempotent and order-free.
+    The merged table is written beside the stored one and then takes its place, so a
+    merge that stops leaves what was stored. A batch without news writes nothing.
+    Merging is idempotent, and the order of batches doesn't matter.
     """
-    batch = latest_issue_exports(exports)
-    path, files = store.hadoop_path(spark, current_path)
-    if files.exists(path):
-        stored = spark.read.schema(batch.schema).parquet(current_path)
-        known = stored.groupBy("issue_key").agg(F.max("exported_at").alias("known_at"))
-        batch = batch.join(known, "issue_key", "left").where("known_at is null or exported_at > known_at").drop("known_at")
-    batch.write.mode("append").parquet(current_path)
-    return latest_issue_exports(spark.read.schema(batch.schema).parquet(current_path))
+    merged = latest_issue_exports(exports)
+    if store.current_slot(spark, current_path):
+        stored = store.read_table(spark, current_path)
+        known = stored.select("issue_key", F.col("exported_at").alias("known_at"))
+        news = merged.join(known, "issue_key", "left").where("known_at is null or exported_at > known_at")
+        if news.isEmpty():
+            return stored
+        merged = latest_issue_exports(stored.unionByName(merged))
+    store.write_table(merged, current_path)
+    return store.read_table(spark, current_path)
 
 
 def _parsed(latest: DataFrame) -> DataFrame:

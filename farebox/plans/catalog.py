@@ -14,12 +14,13 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.functions.calendar import parse_month
+from farebox.functions.calendar import ntz, parse_month
 from farebox.operators import demand
 from farebox.operators import digests as D
 from farebox.operators import marts as M
-from farebox.operators import movement
+from farebox.operators import movement, percentiles
 from farebox.operators import quality as Q
 from farebox.operators import serving as S
 from farebox.operators import threads as T
@@ -29,7 +30,7 @@ from farebox.operators.staging import DEFAULT_END, DEFAULT_START, narrow_period
 from farebox.operators.staging import rejected_trip_counts as _rejected
 from farebox.operators.staging import stage_trips as _stage_trips
 from farebox.operators.staging import stage_zones as _stage_zones
-from farebox.plans import jobs
+from farebox.plans import deliveries, jobs
 from farebox.sources import readers, store
 from farebox.streaming.daily_kpis import run_daily_kpis_stream, run_trip_summary_stream, stream_names
 
@@ -75,6 +76,20 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_marts(spark, trips(spark, data_dir), zones(spark, data_dir), _store(spark, data_dir))
 
 
+def mart_incremental_refresh_on(spark: SparkSession, data_dir: str, delivery_date: str) -> DataFrame:
+    """Build the marts from all trips that ended before ``delivery_date``, then add that
+    date's delivery; its trip dates with their trips added and their new totals."""
+    raw_trips, raw_zones, target = trips(spark, data_dir), zones(spark, data_dir), _store(spark, data_dir)
+    earlier = raw_trips.where(F.col("tpep_dropoff_datetime") < ntz(f"{delivery_date} 00:00:00"))
+    deliveries.start_marts(spark, earlier, raw_zones, target)
+    return deliveries.add_delivery(spark, raw_trips, raw_zones, target, delivery_date)
+
+
+def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivery of 2024-01-15 to marts of all earlier ones."""
+    return mart_incremental_refresh_on(spark, data_dir, "2024-01-15")
+
+
 # Staging and enrichment -----------------------------------------------------
 
 
@@ -142,6 +157,29 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_forecast(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
 
 
+def fleet_chaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and zone: cabs that start and end there in a plan with the fewest cabs."""
+    return movement.fleet_plan(stage_trips(spark, data_dir))
+
+
+def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone hours of the first quarter of 2024 with far more or fewer pickups than usual."""
+    period = ("2024-01-01 00:00:00", "2024-04-01 00:00:00")
+    return demand.demand_anomalies(_stage_trips(trips(spark, data_dir), *period), *period)
+
+
+def period_percentiles_on(spark: SparkSession, data_dir: str, first: str, last: str) -> DataFrame:
+    """Sketch every date of the default period, then answer one range from the sketches."""
+    path = store.table_path(_store(spark, data_dir), "percentiles", "daily")
+    percentiles.store_sketches(enrich_trips(spark, data_dir), path)
+    return percentiles.period_percentiles(spark, path, first, last)
+
+
+def period_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile fares and durations per borough in January 2024."""
+    return period_percentiles_on(spark, data_dir, "2024-01-01", "2024-01-31")
+
+
 # Serving --------------------------------------------------------------------
 
 

@@ -2,27 +2,28 @@
 
 Tables that belong together form a set: ``nyc_tlc`` (raw), ``marts`` and each
 report. A set's folder has two slots, ``a`` and ``b``. A new version is written
-whole into the slot that readers don't use, and a marker with the next
-generation number, written last, turns them to it. A job that stops part-way
+whole into the slot that readers don't use, and then the next generation number
+into the slot's marker, which turns them to it. A job that stops part-way
 therefore leaves the previous version in place, and a rerun replaces the
-unfinished one.
+unfinished one. A reader has until the next replacement but one to finish.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_NAMESPACE = "nyc_tlc"
 MARTS_NAMESPACE = "marts"
 MART_NAMES = ["mart_trip_summary", "mart_daily_kpis", "mart_hourly_patterns", "mart_payment_mix"]
 STORE_SETTING = "farebox.store.dir"
-_GENERATION = "_generation-"
+_MARKER = "_generation"
 
 
 class StoreNotFoundError(FileNotFoundError):
@@ -55,12 +56,15 @@ def table_path(root: str, namespace: str, name: str) -> str:
 def current_slot(spark: SparkSession, folder: str) -> tuple[int, str] | None:
     """Generation and path of the version that readers see; None before the first."""
     found = []
-    for slot in ("a", "b"):
-        path, files = hadoop_path(spark, f"{folder.rstrip('/')}/{slot}")
-        for entry in files.listStatus(path) if files.exists(path) else []:
-            name = entry.getPath().getName()
-            if name.startswith(_GENERATION):
-                found.append((int(name.removeprefix(_GENERATION)), f"{folder.rstrip('/')}/{slot}"))
+    for slot in (f"{folder.rstrip('/')}/{name}" for name in ("a", "b")):
+        path, files = hadoop_path(spark, f"{slot}/{_MARKER}")
+        if files.exists(path):
+            stream = files.open(path)
+            number = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            # A marker whose writing was cut short ends without a line break.
+            if number.endswith("\n"):
+                found.append((int(number), slot))
     return max(found, default=None)
 
 
@@ -71,8 +75,10 @@ def replace_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame
     slot = f"{folder.rstrip('/')}/{'b' if current.endswith('/a') else 'a'}"
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{slot}/{item[0]}"), tables.items()))
-    path, files = hadoop_path(spark, f"{slot}/{_GENERATION}{generation + 1}")
-    files.create(path, True).close()
+    path, files = hadoop_path(spark, f"{slot}/{_MARKER}")
+    marker = files.create(path, True)
+    marker.writeBytes(f"{generation + 1}\n")
+    marker.close()
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -80,6 +86,19 @@ def write_table(df: DataFrame, path: str) -> None:
     replace_tables(df.sparkSession, path, {"rows": df})
 
 
+def write_partitions(df: DataFrame, path: str, column: str, order: Sequence[Column] = (), keep_others: bool = True) -> None:
+    """Write ``df`` to the table at ``path``, one folder for each value of ``column``,
+    sorted by ``order`` within.
+
+    Folders of values that ``df`` doesn't have stay as they are, unless
+    ``keep_others`` is off. A write that stops part-way is mended by repeating it.
+    """
+    mode = "dynamic" if keep_others else "static"
+    # One task writes all of a folder's rows, in one file.
+    rows = df.repartition(column).sortWithinPartitions(column, *order)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, name: str = "rows") -> DataFrame:
     """A stored table, or table ``name`` of a stored set."""
     current = current_slot(spark, path)

@@ -1,11 +1,11 @@
-"""The demand forecast: its rows, its inputs, and its error on a week it never saw."""
+"""The demand forecast, its error on a week it never saw, and unusual hours."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators.demand import demand_forecast
+from farebox.operators.demand import demand_anomalies, demand_forecast
 from farebox.operators.staging import stage_trips, stage_zones
 from farebox.plans import catalog
 from tests.builders import trip, trips_df, ts, zones_df
@@ -60,3 +60,16 @@ def test_beats_repeating_last_week(spark, sf01):
     ).first()
     assert error < 0.7 * naive
     assert abs(expected - total) < 0.25 * total
+
+
+def test_hours_far_from_the_usual_stand_out(spark):
+    start, end = "2024-01-01 00:00:00", "2024-01-31 00:00:00"
+    # Mondays at 8: 1, 9, 1, 1, 2 trips. Tuesdays at 8: 20 trips, but none on the last.
+    pickups = [ts(f"2024-01-{day:02} 08:{minute:02}:00") for day, n in [(1, 1), (8, 9), (15, 1), (22, 1), (29, 2)] for minute in range(n)]
+    pickups += [ts(f"2024-01-{day:02} 08:{minute:02}:00") for day in (2, 9, 16, 23) for minute in range(20)]
+    rows = demand_anomalies(_staged(spark, pickups, start, end), start, end).collect()
+    found = {(r.pickup_location_id, str(r.trip_date), r.pickup_hour, r.total_trips, r.usual_trips) for r in rows}
+    assert found == {(10, "2024-01-08", 8, 9, 1.0), (10, "2024-01-30", 8, 0, 20.0)}
+    assert demand_anomalies(_staged(spark, [], start, end), start, end).collect() == []
+    with pytest.raises(ValueError, match="midnights"):
+        demand_anomalies(_staged(spark, [], start, end), end, start)

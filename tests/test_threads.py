@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.functions.richtext import flatten_node
 from farebox.operators import threads
 from farebox.plans import catalog
+from farebox.sources import store
 
 
 def leaf_texts(node) -> list[str]:
@@ -185,11 +186,19 @@ def test_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
     threads.merge_issue_exports(spark, path, rest)
     again = threads.merge_issue_exports(spark, path, exports)
     assert sorted(tuple(r) for r in again.collect()) == whole
-    # A rerun stores nothing new, and a small batch leaves the stored files alone.
-    files = {f.name for f in (tmp_path / "current").glob("part-*")}
+    _one_row_per_issue(spark, path, len(whole))
+    # A rerun stores nothing at all.
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "current").rglob("*") if f.is_file()}
+    assert threads.merge_issue_exports(spark, path, exports).count() == len(whole)
+    assert {f: f.stat().st_mtime_ns for f in (tmp_path / "current").rglob("*") if f.is_file()} == files
     threads.merge_issue_exports(spark, path, _exports(spark, [("NEW-1", "2024-03-01", {"fields": {}})]))
-    assert files <= {f.name for f in (tmp_path / "current").glob("part-*")}
-    assert spark.read.parquet(path).where("issue_key = 'NEW-1'").count() == 1
+    _one_row_per_issue(spark, path, len(whole) + 1)
+
+
+def _one_row_per_issue(spark, path, count):
+    """The stored files that readers see hold every issue once."""
+    stored = spark.read.parquet(f"{store.current_slot(spark, path)[1]}/rows")
+    assert stored.count() == stored.select("issue_key").distinct().count() == count
 
 
 def test_merge_after_a_stop_keeps_stored_issues(spark, sf001, tmp_path, monkeypatch):
@@ -201,3 +210,4 @@ def test_merge_after_a_stop_keeps_stored_issues(spark, sf001, tmp_path, monkeypa
         threads.merge_issue_exports(spark, path, broken)
     merged = threads.merge_issue_exports(spark, path, late)
     assert merged.count() == exports.select("issue_key").distinct().count() + 1
+    _one_row_per_issue(spark, path, merged.count())
