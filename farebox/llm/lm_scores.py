@@ -12,14 +12,20 @@ from it once like any other. The counts are dealt by hash and added up, and ever
 block gets the totals of its own n-grams back to score its documents with. No
 task holds a table of the corpus. The counts travel in sorted order as compressed
 steps, about 6 bytes for each n-gram of a block.
+
+Words and pairs are counted first. A longer n-gram can only occur twice if both
+n-grams within it do, so only those are counted at all; the others, most of them,
+are known to occur once.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +69,42 @@ def _whole(before: np.ndarray) -> np.ndarray:
     return before >= np.arange(ORDER)[:, None]
 
 
+def _restore(ngrams: np.ndarray, totals: pa.Table) -> np.ndarray:
+    """How often each of a block's n-grams occurs in the corpus."""
+    times = np.zeros(len(ngrams), np.int64)
+    if len(ngrams):
+        order = np.argsort(ngrams)
+        totals = totals.sort_by("part")
+        each = np.concatenate([_unpack(p, n) for p, n in zip(totals["times"], totals["size"].to_pylist())])
+        times[order] = np.repeat(each, np.diff(runs_of(ngrams[order])))
+    return times
+
+
+class Block(NamedTuple):
+    """N-grams of a block's texts, how often they occur in the corpus as far as that is
+    counted, and which of them to count next."""
+
+    ngrams: np.ndarray
+    before: np.ndarray
+    sizes: np.ndarray
+    times: np.ndarray
+    open: np.ndarray
+
+
+def _block(texts: pa.ChunkedArray, totals: pa.Table | None, counted: int) -> Block:
+    """A block after ``counted`` rounds of counting: words and pairs, then one length
+    a round."""
+    ngrams, before, sizes = _ngrams(as_texts(texts))
+    times, whole = np.ones(ngrams.shape, np.int64), _whole(before)
+    due = whole & (np.arange(ORDER)[:, None] < 2)
+    for done in range(counted):
+        times[due] = _restore(ngrams[due], totals.filter(pc.equal(totals["round"], done)))
+        due, n = np.zeros_like(whole), done + 2
+        if n < ORDER:
+            due[n, 1:] = whole[n, 1:] & (times[n - 1, 1:] > 1) & (times[n - 1, :-1] > 1)
+    return Block(ngrams, before, sizes, times, due)
+
+
 def _log_scores(times: np.ndarray, before: np.ndarray, total: int) -> np.ndarray:
     """Log score of each word, given how often its n-grams occur in the corpus."""
     # A word seen nowhere else counts half.
@@ -87,18 +129,18 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     block = F.pmod(F.xxhash64(key, text), F.lit(total // BLOCK_WORDS + 1)).cast("int")
     blocks = docs.select(block.alias("block"), F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).groupBy("block")
 
-    def count(of: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        """The n-grams of a block and how often each occurs there, by part."""
-        ngrams, before, _ = _ngrams(as_texts(rows["text"]))
-        ngrams = np.sort(ngrams[_whole(before)])
+    def count(block: int, done: int, texts: pa.ChunkedArray, totals: pa.Table | None = None) -> pa.Table:
+        """The next n-grams of a block and how often each occurs there, by part."""
+        own = _block(texts, totals, done)
+        ngrams = np.sort(own.ngrams[own.open])
         runs = runs_of(ngrams)
         ngrams, times = ngrams[runs[:-1]], np.diff(runs)
         ends = runs_of(ngrams >> np.uint64(64 - bits))
         packed = [(_pack(np.diff(ngrams[a:b], prepend=np.uint64(0))), _pack(times[a:b])) for a, b in zip(ends, ends[1:])]
         parts = (ngrams[ends[:-1]] >> np.uint64(64 - bits)).astype(np.int32)
         return pa.table({
-            "part": pa.array(parts), "block": pa.array([of[0].as_py()] * len(parts), pa.int32()), "size": pa.array(np.diff(ends), pa.int32()),
-            "ngrams": pa.array([p[0] for p in packed], pa.binary()), "times": pa.array([p[1] for p in packed], pa.binary()),
+            "part": pa.array(parts), "round": pa.array([done] * len(parts), pa.int32()), "block": pa.array([block] * len(parts), pa.int32()),
+            "size": pa.array(np.diff(ends), pa.int32()), "ngrams": pa.array([p[0] for p in packed], pa.binary()), "times": pa.array([p[1] for p in packed], pa.binary()),
         })
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -110,26 +152,23 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         runs = runs_of(ngrams[order])
         times[order] = np.repeat(np.add.reduceat(times[order], runs[:-1]), np.diff(runs))
         packed = [_pack(t) for t in np.split(times, np.cumsum(sizes)[:-1])]
-        return rows.select(["part", "block", "size"]).append_column("times", pa.array(packed, pa.binary()))
+        return rows.select(["part", "round", "block", "size"]).append_column("times", pa.array(packed, pa.binary()))
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         """Words and score of each text of a block."""
-        ngrams, before, sizes = _ngrams(as_texts(rows["text"]))
-        whole = _whole(before)
-        ngrams = ngrams[whole]
-        order = np.argsort(ngrams)
-        found = np.zeros(len(ngrams), np.int64)
-        if len(ngrams):
-            totals = totals.sort_by("part")
-            each = np.concatenate([_unpack(p, n) for p, n in zip(totals["times"], totals["size"].to_pylist())])
-            found[order] = np.repeat(each, np.diff(runs_of(ngrams[order])))
-        times = np.zeros(whole.shape, np.int64)
-        times[whole] = found
-        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), _log_scores(times, before, total), len(sizes))
-        return pa.table({"doc_id": rows["doc_id"], "n_words": pa.array(sizes), "log_score": pa.array(sums)})
-
-    counts = blocks.applyInArrow(count, "part int, block int, size int, ngrams binary, times binary")
-    totals = counts.groupBy("part").applyInArrow(add_up, "part int, block int, size int, times binary")
+        own = _block(rows["text"], totals, ORDER - 1)
+        sums = np.bincount(np.repeat(np.arange(len(own.sizes)), own.sizes), _log_scores(own.times, own.before, total), len(own.sizes))
+        return pa.table({"doc_id": rows["doc_id"], "n_words": pa.array(own.sizes), "log_score": pa.array(sums)})
+
+    def counter(done: int):
+        return lambda of, rows, totals: count(of[0].as_py(), done, rows["text"], totals)
+
+    shape = "part int, round int, block int, size int"
+    counts = blocks.applyInArrow(lambda of, rows: count(of[0].as_py(), 0, rows["text"]), f"{shape}, ngrams binary, times binary")
+    totals = counts.groupBy("part").applyInArrow(add_up, f"{shape}, times binary")
+    for done in range(1, ORDER - 1):
+        counts = blocks.cogroup(totals.groupBy("block")).applyInArrow(counter(done), f"{shape}, ngrams binary, times binary")
+        totals = totals.unionByName(counts.groupBy("part").applyInArrow(add_up, f"{shape}, times binary"))
     scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, log_score double")
     scores = scores.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
