@@ -35,16 +35,52 @@ from farebox.llm.columns import free_name, map_texts, without
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that are never part of an article.
-SKIPPED = frozenset("head title script style noscript template svg canvas iframe object nav footer aside form button select textarea dialog menu".split())
+SKIPPED = frozenset("head title script style noscript template svg canvas iframe object nav footer aside button select textarea dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
 #: Pages before and after each that it is compared with.
 AROUND = 3
-#: Words that mark such elements in a class, an id or a role.
+#: Names of such elements, as a class, an id or a role; also joined with each other or
+#: with the words below, as in "cookie-notice" or "site-footer". Any other word makes it
+#: a different name: a "post no-comments" is a post.
 SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related reply replies respond search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box buttons container form global group inner item items left links list main mobile page panel post posts primary right "
+    "secondary section site stories top wrapper".split()
+)
+#: Elements whose end tag may be missing: the tags that end them, and the elements
+#: beyond which these have no effect.
+_BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main "
+    "menu nav ol p pre section table ul".split()
+)
+_CELLS = frozenset("td th tr tbody tfoot thead".split())
+_TABLE = frozenset(("table",))
+ENDED_BY = {
+    "p": (_BLOCKS, frozenset("button caption object td th".split())),
+    "li": (frozenset(("li",)), frozenset("menu ol ul".split())),
+    "dt": (frozenset(("dd", "dt")), frozenset(("dl",))),
+    "dd": (frozenset(("dd", "dt")), frozenset(("dl",))),
+    "td": (_CELLS, _TABLE),
+    "th": (_CELLS, _TABLE),
+    "tr": (_CELLS - {"td", "th"}, _TABLE),
+}
+#: What may stand in a page's head.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: A form around one of these is around the page, not a part of it.
+_PAGE_PARTS = frozenset("article footer h1 header main nav".split())
+
+
+def _is_apart(names: str) -> bool:
+    """Whether a class, id or role says that an element is not part of an article."""
+    for name in names.split():
+        words = {word for word in re.split(r"[^a-z]+", name) if word}
+        if words & SKIPPED_WORDS and words <= SKIPPED_WORDS | NEUTRAL_WORDS:
+            return True
+    return False
 
 
 class _Lines(HTMLParser):
@@ -55,6 +91,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, in the article
         self.lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
+        self.form: int | None = None  # lines before the form that is open
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -62,15 +99,34 @@ class _Lines(HTMLParser):
             self.lines.append((line, bool(self.open) and self.open[-1][2]))
         self.text = []
 
+    def end_missing(self, tag: str) -> None:
+        """End the open elements that can't go on at this start tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.open.pop()
+        ended, beyond = None, set()
+        for at in range(len(self.open) - 1, -1, -1):
+            name = self.open[at][0]
+            by, limit = ENDED_BY.get(name, ((), ()))
+            if tag in by and name not in beyond:
+                ended = at
+            beyond.update(other for other, (_, limits) in ENDED_BY.items() if name in limits)
+        if ended is not None:
+            del self.open[ended:]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_line()
+            self.end_missing(tag)
         if tag in VOID:
             return
+        if tag == "form" and self.form is None:
+            self.form = len(self.lines)
+        elif tag in _PAGE_PARTS:
+            self.form = None
         skipped, inside = self.open[-1][1:] if self.open else (False, False)
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         apart = tag in SKIPPED or (tag == "header" and not inside)
-        apart = apart or (tag not in ("html", "body") and not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", named)))
+        apart = apart or (tag not in ("html", "body", "main") and _is_apart(named))
         if apart and not skipped and tag in INLINE:
             self.text.append(" ")
         self.open.append((tag, skipped or apart, inside or tag in ARTICLE or "main" in named.split()))
@@ -83,6 +139,9 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_line()
+        if tag == "form" and self.form is not None:
+            del self.lines[self.form :]
+            self.form = None
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 del self.open[at:]
@@ -92,6 +151,8 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
 

@@ -72,10 +72,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a web archive in the checkpoint folder and report what
-    its records hold when read back."""
+    the records hold that its index finds by their URLs."""
     folder = f"{Scratch(spark).root}/archive"
-    write_archive(_table(spark, data_dir, "pages"), folder)
-    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    pages = _table(spark, data_dir, "pages")
+    write_archive(pages, folder)
+    return read_archive(spark, folder, pages.select("url")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@
 can be read by its byte range. A payload that an earlier page has too becomes a
 revisit record. Captures are indexed by URL key, the host reversed
 (``com,example,www)/path``), in sorted and compressed blocks; a small directory
-holds the first and last key of each block. ``read_archive`` searches the
-directory, then the block, and then reads only the records' byte ranges.
+holds the first and last key of each block. ``read_archive`` takes URLs, a few or a
+whole table of them: their sorted keys are looked up in the directory, then in the
+blocks, and only the byte ranges of the records found are read.
 
 Files are written and read by the tasks through Arrow's file systems, so the
 folder may be local, on HDFS or in an object store. A file counts only if its
@@ -18,12 +19,14 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import math
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
 import pyarrow as pa
+from pyarrow import dataset
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +34,14 @@ from pyspark.sql import functions as F
 from farebox.llm.columns import map_texts
 
 BLOCK_CAPTURES = 2000
+#: Compressed records that one task reads, roughly.
+READ_BYTES = 1 << 22
 SMALLEST_REVISIT = 100
 _CAPTURE = "key string, page_id long, file string, offset long, length long"
 _BLOCK = "first string, last string, file string, offset long, length long"
+_DIRECTORY = pa.schema([("first", pa.string()), ("last", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+#: Archive files that a task keeps open.
+OPEN_FILES = 50
 
 
 def url_key(url: str | None) -> str:
@@ -146,51 +154,84 @@ def write_archive(pages: DataFrame, folder: str, date: datetime | None = None) -
     map_texts(ordered, pack, _BLOCK).write.parquet(f"{folder}/directory")
 
 
-def read_archive(spark: SparkSession, folder: str, urls: Sequence[str] | None = None) -> DataFrame:
-    """Records of an archive: all, or those of the given URLs.
+def _find_blocks(spark: SparkSession, folder: str, urls: DataFrame, parts: int) -> DataFrame:
+    """(file, offset, length, key) for each URL key and each index block that may have it."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([url_key(u) for u in batch.column(0).to_pylist()], pa.string())], ["key"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder)
+        directory = dataset.dataset(f"{root}/directory", filesystem=files, format="parquet", schema=_DIRECTORY)
+        for batch in batches:
+            wanted = batch.column(0).to_pylist()
+            # The keys of a batch lie close together, and so do their blocks.
+            near = (dataset.field("last") >= wanted[0]) & (dataset.field("first") <= wanted[-1])
+            blocks = sorted(directory.to_table(filter=near).to_pylist(), key=lambda b: (b["first"], b["last"]))
+            ends, found = [b["last"] for b in blocks], []
+            for key in wanted:
+                at = bisect_left(ends, key)
+                while at < len(blocks) and blocks[at]["first"] <= key:
+                    found.append(blocks[at] | {"key": key})
+                    at += 1
+            if found:
+                yield pa.RecordBatch.from_pylist(found).select(["file", "offset", "length", "key"])
+
+    wanted = map_texts(urls, keys, "key string").distinct().repartitionByRange(parts, "key").sortWithinPartitions("key")
+    return map_texts(wanted, search, "file string, offset long, length long, key string")
+
+
+def read_archive(spark: SparkSession, folder: str, urls: DataFrame | Sequence[str | None]) -> DataFrame:
+    """Records of the given URLs: a list, or a table with one column. A NULL URL stands
+    for the pages without one; repeated URLs count once, unknown ones are passed over.
 
     Columns: page_id, url, record_type (response or revisit), refers_to,
     payload_bytes, payload_digest (SHA-256 in hexadecimal, computed anew from a
     response's payload) and payload, NULL for a revisit.
     """
-    wanted = None if urls is None else sorted({url_key(u) for u in urls})
+    if not isinstance(urls, DataFrame):
+        urls = spark.createDataFrame([(u,) for u in urls], "url string")
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
-    def entries(files: FileSystem, root: str, block: dict) -> list:
-        low, high = (0, 0) if wanted is None else (bisect_left(wanted, block["first"]), bisect_right(wanted, block["last"]))
-        if wanted is not None and low == high:
-            return []
-        with files.open_input_file(f"{root}/{block['file']}") as index:
-            data = gzip.decompress(index.read_at(block["length"], block["offset"]))
-        found = [json.loads(line) for line in data.decode().split("\n")]
-        if wanted is None:
-            return found
-        keys = [entry[0] for entry in found]
-        return [e for key in wanted[low:high] for e in found[bisect_left(keys, key) : bisect_right(keys, key)]]
+    def entries(batches: Iterator[pa.RecordBatch], files: FileSystem, root: str) -> Iterator[list]:
+        """Index entries of the wanted keys, block by block."""
+        at, keys, block = None, [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if (row["file"], row["offset"]) != at:
+                    at = row["file"], row["offset"]
+                    with files.open_input_file(f"{root}/{row['file']}") as index:
+                        data = gzip.decompress(index.read_at(row["length"], row["offset"]))
+                    block = [json.loads(line) for line in data.decode().split("\n")]
+                    keys = [entry[0] for entry in block]
+                yield from block[bisect_left(keys, row["key"]) : bisect_right(keys, row["key"])]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         names = [part.split()[0] for part in schema.split(", ")]
         types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        for batch in batches:
-            for block in batch.to_pylist():
-                # In the order of the files, so that each is opened once a block.
-                found, name, archive, rows, size = sorted(entries(files, root, block), key=lambda e: e[2:4]), None, None, [], 0
-                for _, page, file, offset, length in found:
-                    if file != name:
-                        name, archive = file, files.open_input_file(f"{root}/{file}")
-                    warc, http, payload = parse_record(gzip.decompress(archive.read_at(length, offset)))
-                    revisit = warc["warc-type"] == "revisit"
-                    digest = warc["warc-payload-digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
-                    refers = _page(warc["warc-refers-to"]) if revisit else None
-                    bytes_ = int(http["content-length"]) if revisit else len(payload)
-                    rows.append((_page(warc["warc-record-id"]), warc.get("warc-target-uri"), warc["warc-type"], refers, bytes_, digest, None if revisit else payload))
-                    size += len(payload)
-                    if size > 1 << 22:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                        rows, size = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    directory = spark.read.schema(_BLOCK).parquet(f"{folder}/directory")
-    return map_texts(directory.repartition("file", "offset"), read, schema)
+        archives, rows, size = {}, [], 0
+        for _, _, file, offset, length in entries(batches, files, root):
+            if file not in archives:
+                if len(archives) == OPEN_FILES:
+                    archives.pop(next(iter(archives))).close()
+                archives[file] = files.open_input_file(f"{root}/{file}")
+            warc, http, payload = parse_record(gzip.decompress(archives[file].read_at(length, offset)))
+            revisit = warc["warc-type"] == "revisit"
+            digest = warc["warc-payload-digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
+            refers = _page(warc["warc-refers-to"]) if revisit else None
+            bytes_ = int(http["content-length"]) if revisit else len(payload)
+            rows.append((_page(warc["warc-record-id"]), warc.get("warc-target-uri"), warc["warc-type"], refers, bytes_, digest, None if revisit else payload))
+            size += len(payload)
+            if size > 1 << 22 or len(rows) == BLOCK_CAPTURES:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    stored = spark.read.schema(_CAPTURE).parquet(f"{folder}/captures").agg(F.sum("length")).first()[0] or 0
+    # A number of its own keeps Spark from merging the tasks, whose input is tiny.
+    parts = max(1, math.ceil(stored / READ_BYTES))
+    found = _find_blocks(spark, folder, urls, parts).repartition(parts, "file", "offset").sortWithinPartitions("file", "offset", "key")
+    return map_texts(found, read, schema)

@@ -1,6 +1,8 @@
 import random
 
-from farebox.llm.html_text import Page, _main_texts, common_lines, extract_text
+import pytest
+
+from farebox.llm.html_text import Page, _main_texts, common_lines, extract_text, page_lines
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="page">
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy &amp; save</div><!-- ad -->
@@ -27,6 +29,24 @@ def test_article_and_odd_pages(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><p>The story</p></body>",
+    "<html><head><title>T</title><p>The story</p>",
+    "<head><title>T</title>The story",
+    '<div class="content with-sidebar"><div class="sidebar-right">Links</div><p>The story</p></div>',
+    '<article class="post no-comments"><p>The story<section id="comments"><article>Nice!</article></section></article>',
+    '<div><p class="notice">Mind the gap<p>The story</div>',
+    '<div><p class="notice">Mind <b>the gap<h2>The</h2><p>story</div>',
+    "<ul><li class=ad>Buy<li>The<ul><li>story</ul></ul>",
+    "<table><tr><td class=ad>Buy<td>The<tr><td>story</table>",
+    "<dl><dt class=promo>New<dd>The<dt>story</dl>",
+    '<form action="/page"><nav>Menu</nav><article>The story</article><div class="site-footer">End</div></form>',
+    "<div>The story</div><form><p>Your name</p><input name=q><label>Send</label></form>",
+])
+def test_valid_pages_keep_their_article(page):
+    assert " ".join(text for text, _ in page_lines(page)) == "The story"
+
+
 def test_template_lines_go_by_comparison(spark):
     body = lambda i: f"<div>Welcome to our site</div><div>Story {i} has its own words, told at length here.</div><p>Part two of {i}.</p><div>All rights kept</div>"
     rows = [(i, f"http://host/{i:03}", body(i)) for i in range(40)] + [(100 + i, f"http://copy/{i}", "<p>The very same page</p>") for i in range(3)]

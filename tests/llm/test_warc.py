@@ -1,17 +1,23 @@
 import gzip
 import hashlib
 
+import pytest
+
+from farebox.llm import warc
 from farebox.llm.warc import read_archive, url_key, write_archive
 
 
-def test_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("block", [2000, 2])
+def test_round_trip(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", block)
+    monkeypatch.setattr(warc, "READ_BYTES", 1000)
     same, short = "<p>é</p>" * 40, "<p>x</p>"
     rows = [(5, "http://a.example.com/1", same), (3, "http://a.example.com/2?q= 1", same), (9, None, same), (1, "https://b.example.org", short), (2, "https://b.example.org", short)]
     rows += [(4, "http://a.example.com/1", None), (6, "x", ""), (7, "http://c.example.com/big\r\nline", "WARC/1.1\r\n\r\n" * 200_000), (5, "http://a.example.com/1", same)]
     pages = spark.createDataFrame([(*r, "extra") for r in rows], "page_id long, url string, html string, digest string")
     folder = f"{tmp_path}/archive"
     write_archive(pages, folder)
-    out = read_archive(spark, folder).collect()
+    out = read_archive(spark, folder, pages.select("url")).collect()
     want = []
     for page, _, html in rows:
         data = (html or "").encode()
@@ -29,5 +35,5 @@ def test_round_trip(spark, tmp_path):
 def test_empty_table_and_keys(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     write_archive(pages, f"{tmp_path}/none")
-    assert read_archive(spark, f"{tmp_path}/none").collect() == []
+    assert read_archive(spark, f"{tmp_path}/none", [None, "http://a"]).collect() == []
     assert url_key("http://WWW.a.example.com/Path?x=1") == "com,example,a,www)/Path?x=1" and url_key(None) == ")"
