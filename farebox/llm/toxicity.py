@@ -1,8 +1,8 @@
 """Score texts for toxicity with a small recurrent network.
 
 A text is read in overlapping windows of words. Each word enters as a learned
-vector of its own plus the mean of learned vectors of its characters, so that
-unseen spellings are not blank. A gated recurrent unit reads the window in
+vector of its own plus the mean of learned vectors of its runs of characters, so
+that unseen spellings and inflections are not blank. A gated recurrent unit reads the window in
 either direction, attention pools its states, and a logistic unit scores the
 result. A text is as toxic as its worst window.
 
@@ -13,6 +13,7 @@ and learns from the worst one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from farebox.llm.words import ALPHANUMERIC, as_texts, split_words, text_slices,
 
 WIDTH, STEP = 32, 16
 VOCABULARY = 1 << 14
+# A run ends at each byte of a word and holds up to this many; it tells apart words of the same letters.
+RUN = 4
 INPUT, HIDDEN = 16, 8
 _SLICE = 1 << 18
 Model = dict[str, np.ndarray]
@@ -41,12 +44,17 @@ def _tanh(x: np.ndarray) -> np.ndarray:
 
 def new_model(seed: int = 0) -> Model:
     draw = np.random.default_rng(seed)
-    shapes = {"words": (VOCABULARY, INPUT), "chars": (256, INPUT), "attention": (2 * HIDDEN,), "out": (2 * HIDDEN,)}
+    shapes = {"attention": (2 * HIDDEN,), "out": (2 * HIDDEN,)}
     for side in ("forward", "backward"):
         shapes |= {f"{side}.in": (INPUT, 3 * HIDDEN), f"{side}.state": (HIDDEN, 3 * HIDDEN), f"{side}.bias": (3 * HIDDEN,)}
     model = {name: (draw.normal(size=shape) * 0.3).astype(np.float32) for name, shape in shapes.items()}
-    # A word that training never meets adds nothing to its characters.
-    return model | {"words": np.zeros((VOCABULARY, INPUT), np.float32), "bias": np.zeros(1, np.float32)}
+    # Words and runs that training never meets add nothing.
+    entries = {name: np.zeros((VOCABULARY, INPUT), np.float32) for name in ("words", "chars")}
+    return model | entries | {"bias": np.zeros(1, np.float32)}
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - 14)).astype(np.int64)
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +75,14 @@ class Texts:
     def __init__(self, texts: pa.Array):
         words = split_words(texts, ALPHANUMERIC)
         hashes, seen, self.word = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        self.bucket = (hashes >> np.uint64(64 - 14)).astype(np.int64)
+        self.bucket = _bucket(hashes)
         self.length = words.end[seen] - words.start[seen]
         self.first_char = np.cumsum(self.length) - self.length
         inside = np.arange(self.length.sum()) - np.repeat(self.first_char, self.length)
-        self.chars = words.data[np.repeat(words.start[seen], self.length) + inside]
+        runs = chars = words.data[np.repeat(words.start[seen], self.length) + inside].astype(np.uint64)
+        for back in range(1, RUN):
+            runs = runs | np.where(inside >= back, np.roll(chars, back), 0) << np.uint64(8 * back)
+        self.chars = _bucket(runs * np.uint64(0x9E3779B97F4A7C15))  # 2^64 over the golden ratio
         self.start, self.text = windows(words.first)
         self.size = np.minimum(WIDTH, words.first[self.text + 1] - self.start)
 
@@ -81,7 +92,7 @@ class Texts:
         return self.word[np.minimum(places, len(self.word) - 1)], np.arange(WIDTH)[:, None] < self.size[chosen]
 
     def inputs(self, words: np.ndarray, chars: np.ndarray) -> np.ndarray:
-        """A row per distinct word: its own entry plus the mean of its characters'."""
+        """A row per distinct word: its own entry plus the mean of its runs'."""
         if not len(self.length):
             return np.zeros((0, words.shape[1]), np.float32)
         return words[self.bucket] + np.add.reduceat(chars[self.chars], self.first_char) / self.length[:, None].astype(np.float32)
@@ -171,13 +182,13 @@ def _worst(logits: np.ndarray, text: np.ndarray) -> np.ndarray:
     return order[np.flatnonzero(np.diff(text[order], prepend=-1))]
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 64, rate: float = 0.01) -> Model:
-    """Fit a network with Adam."""
+def train(texts: list[str], labels: list[int], steps: int = 160, batch: int = 64, rate: float = 0.01) -> Model:
+    """Fit a network with Adam, in passes over all texts until ``steps`` are done."""
     model, labels = new_model(), np.array(labels, np.float32)
     texts = pc.utf8_lower(pa.array(texts, pa.large_string()))
     mean, square = ({n: np.zeros_like(v) for n, v in model.items()} for _ in range(2))
     draw, step = np.random.default_rng(1), 0
-    for _ in range(epochs):
+    for _ in range(math.ceil(steps / math.ceil(len(texts) / batch)) if len(texts) else 0):
         order = draw.permutation(len(texts))
         for low in range(0, len(order), batch):
             some = Texts(texts.take(pa.array(order[low : low + batch])))

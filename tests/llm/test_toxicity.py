@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from farebox.llm.toxicity import STEP, WIDTH, Texts, fit_toxicity, gradients, new_model, score_toxicity, window_logits, windows
+from farebox.llm.toxicity import STEP, WIDTH, Texts, fit_toxicity, gradients, new_model, score_toxicity, train, window_logits, windows
 
 
 def test_windows_cover_every_word():
@@ -37,6 +37,25 @@ def test_gradients_equal_differences():
         model[name][at] = value
 
 
+def test_order_of_characters_tells_words_apart():
+    # Made-up words: the marked ones hold "drax", the others the same letters in another order.
+    rng = random.Random(4)
+
+    def text(part):
+        words = ["".join(rng.choice("eioubcfg") for _ in range(5)) for _ in range(30)]
+        return " ".join(w[:2] + part + w[2:4] if i % 6 == 0 else w for i, w in enumerate(words))
+
+    def texts(count):
+        return [text("drax" if i % 2 else rng.choice(["xard", "rdxa", "axdr"])) for i in range(count)]
+
+    model = train(texts(600), [i % 2 for i in range(600)])
+    seen = Texts(pa.array(texts(200), pa.large_string()))
+    logits = window_logits(model, seen)
+    worst = np.full(200, -np.inf)
+    np.maximum.at(worst, seen.text, logits)
+    assert np.mean((worst > 0) == (np.arange(200) % 2)) > 0.9
+
+
 def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(8)
     insults = ["zork", "blarg", "fnord"]  # made up for the test
