@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import ntz, parse_month
-from farebox.operators import demand
+from farebox.operators import audit, demand
 from farebox.operators import digests as D
 from farebox.operators import marts as M
 from farebox.operators import movement, percentiles
@@ -157,6 +157,16 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_forecast(stage_trips(spark, data_dir), stage_zones(spark, data_dir))
 
 
+def near_repeat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records that nearly repeat an earlier one, within a minute and a dollar."""
+    return audit.near_repeat_trips(stage_trips(spark, data_dir))
+
+
+def unusual_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips charged far more or less than their borough's fares for such miles and minutes."""
+    return audit.unusual_fares(enrich_trips(spark, data_dir))
+
+
 def fleet_chaining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and zone: cabs that start and end there in a plan with the fewest cabs."""
     return movement.fleet_plan(stage_trips(spark, data_dir))

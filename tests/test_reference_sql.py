@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.operators import demand_sql, digests_sql, marts_sql, movement_sql, quality_sql, serving_sql, staging_sql, threads_sql
+from farebox.operators import audit_sql, demand_sql, digests_sql, marts_sql, movement_sql, quality_sql, serving_sql, staging_sql, threads_sql
 from farebox.plans import catalog
 from tests.oracle import compare
 
@@ -28,6 +28,7 @@ CASES = {
     "zone_flows": (catalog.zone_flows, movement_sql.ZONE_FLOWS_SQL, False),
     "trips_in_progress": (catalog.trips_in_progress, movement_sql.TRIPS_IN_PROGRESS_SQL, False),
     "fleet_chaining": (catalog.fleet_chaining, movement_sql.FLEET_CHAINING_SQL, False),
+    "near_repeat_trips": (catalog.near_repeat_trips, audit_sql.NEAR_REPEAT_TRIPS_SQL, False),
     "demand_anomalies": (catalog.demand_anomalies, demand_sql.DEMAND_ANOMALIES_SQL, False),
     "mart_incremental_refresh": (catalog.mart_incremental_refresh, marts_sql.MART_INCREMENTAL_REFRESH_SQL, False),
     "zone_summary": (catalog.zone_summary, serving_sql.ZONE_SUMMARY_SQL, True),
