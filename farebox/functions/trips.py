@@ -31,7 +31,12 @@ def avg_speed_mph(miles: Column, minutes: Column) -> Column:
     return rnd(F.try_divide(F.lit(60) * miles, minutes), 2)
 
 
+def is_airport(zone: Column) -> Column:
+    """The zone name contains 'airport' in any case."""
+    return zone.ilike("%airport%")
+
+
 def is_airport_trip(pickup_zone: Column, dropoff_zone: Column) -> Column:
     """Either zone name contains 'airport' in any case; SQL three-valued OR, so
     an unknown zone gives NULL unless the other end is an airport."""
-    return pickup_zone.ilike("%airport%") | dropoff_zone.ilike("%airport%")
+    return is_airport(pickup_zone) | is_airport(dropoff_zone)

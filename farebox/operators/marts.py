@@ -8,8 +8,8 @@ partials can be summed again at any coarser grain, which gives:
 * map-side combining for every group, so a hot zone or date is reduced
   inside each task before the shuffle;
 * one scan of the trips for a full build: ``trip_rollup`` aggregates once to
-  the finest grain the marts share (date, hour, pickup zone, payment method,
-  airport flag), and each mart re-aggregates that small table;
+  the finest grain the marts share (date, hour, pickup zone, payment method),
+  and each mart re-aggregates that small table;
 * hourly patterns without joining trips to their own aggregate: both the
   hourly counts and the observed dates come from the (date, hour) partials.
 
@@ -20,12 +20,15 @@ for the groups, not for every trip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_key, weekday_name, weekday_order
 from farebox.functions.numeric import ratio_sql, rnd_sql, units
-from farebox.operators.enrich import checked_broadcast, join_pickup_zone, trip_measures
+from farebox.functions.trips import is_airport
+from farebox.operators.enrich import checked_broadcast, join_dropoff_zone, join_pickup_zone, trip_measures
 
 # Measure name -> (enriched column, decimals held exactly).
 MEASURES = {
@@ -38,15 +41,7 @@ MEASURES = {
     "tip_pct": ("tip_pct", 4),
 }
 
-ROLLUP_KEYS = [
-    "trip_date",
-    "pickup_hour",
-    "pickup_location_id",
-    "pickup_zone",
-    "pickup_borough",
-    "payment_method",
-    "is_airport_trip",
-]
+ROLLUP_KEYS = ["trip_date", "pickup_hour", "payment_method"]
 
 
 def partial_names() -> list[str]:
@@ -77,17 +72,26 @@ def partials(df: DataFrame, keys: list, extra: list | None = None) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs, *(extra or []))
 
 
-def trip_rollup(enriched: DataFrame) -> DataFrame:
-    """Enriched trips reduced to the finest grain the marts share."""
-    return partials(enriched, ROLLUP_KEYS)
-
-
 def by_pickup_zone(staged: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
     """Staged trips as partials per ``keys`` and pickup zone, with the zone's names."""
     grouped = partials(trip_measures(staged), [*keys, "pickup_location_id"])
     return join_pickup_zone(grouped, checked_broadcast(zones))
 
 
+def trip_rollup(staged: DataFrame, zones: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Staged trips reduced to the finest grain the marts share, and to ``keys``.
+
+    A trip's own zones matter only for the count of airport trips. Trips to an
+    airport are told one by one; all trips of a group come from the same zone, so
+    that is looked up per group.
+    """
+    dim = checked_broadcast(zones)
+    trips = join_dropoff_zone(trip_measures(staged), dim).withColumn("is_airport_trip", is_airport(F.col("dropoff_zone")))
+    grouped = join_pickup_zone(partials(trips, [*keys, *ROLLUP_KEYS, "pickup_location_id"]), dim)
+    n_airport = F.when(is_airport(F.col("pickup_zone")), F.col("n_trips")).otherwise(F.col("n_airport"))
+    return grouped.withColumn("n_airport", n_airport)
+
+
 def mean_sql(m: str) -> str:
     """SQL text: exact mean of measure ``m`` from partials; NULL without values."""
     return ratio_sql(f"s_{m}", f"c_{m}" + ("" if MEASURES[m][1] == 0 else f" * {10 ** MEASURES[m][1]}"))

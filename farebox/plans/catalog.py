@@ -116,6 +116,12 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # Marts ----------------------------------------------------------------------
 
 
+def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored partials from which every mart follows, so that a job that needs
+    several marts scans the trips once."""
+    return store.cut_lineage(M.trip_rollup(stage_trips(spark, data_dir), stage_zones(spark, data_dir)))
+
+
 def mart_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and pickup zone: trips, rounded means and revenue."""
     return M.mart_trip_summary(M.by_pickup_zone(stage_trips(spark, data_dir), stage_zones(spark, data_dir), ["trip_date"]))
@@ -344,7 +350,7 @@ def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January 2024 board-report tables, stacked long; the three marts it
     reads come from one checkpointed rollup of the trips."""
-    rollup = store.cut_lineage(M.trip_rollup(enrich_trips(spark, data_dir)))
+    rollup = _rollup(spark, data_dir)
     report = jobs.monthly_report(
         M.mart_daily_kpis(rollup), M.mart_trip_summary(rollup), M.mart_hourly_patterns(rollup), S.DEFAULT_MONTH
     )
@@ -373,7 +379,7 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the accepted lists of eight coded columns, with row counts."""
     staged, zones_staged, enriched = _stages(spark, data_dir)
-    rollup = store.cut_lineage(M.trip_rollup(enriched))
+    rollup = _rollup(spark, data_dir)
     marts = {name: M.MART_BUILDERS[name](rollup) for name in ("mart_payment_mix", "mart_hourly_patterns")}
     return Q.dq_accepted_values(staged, zones_staged, enriched, marts)
 
@@ -456,20 +462,18 @@ def dq_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_count_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row if the summary mart's trips differ from the enriched count."""
-    enriched = enrich_trips(spark, data_dir)
-    return Q.dq_count_reconciles(M.mart_trip_summary(enriched), enriched)
+    return Q.dq_count_reconciles(mart_trip_summary(spark, data_dir), enrich_trips(spark, data_dir))
 
 
 def dq_revenue_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row if summary revenue and trip revenue differ beyond rounding."""
-    enriched = enrich_trips(spark, data_dir)
-    return Q.dq_revenue_reconciles(M.mart_trip_summary(enriched), enriched)
+    return Q.dq_revenue_reconciles(mart_trip_summary(spark, data_dir), enrich_trips(spark, data_dir))
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full check suite; marts come from a checkpointed rollup of the trips."""
     staged, zones_staged, enriched = _stages(spark, data_dir)
-    rollup = store.cut_lineage(M.trip_rollup(enriched))
+    rollup = _rollup(spark, data_dir)
     marts = {name: build(rollup) for name, build in M.MART_BUILDERS.items()}
     return Q.dq_report(staged, zones_staged, enriched, marts)
 
@@ -529,7 +533,7 @@ def daily_zone_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_and_summary(spark: SparkSession, data_dir: str):
     """Both marts from one checkpointed rollup, so the trips are scanned once."""
-    rollup = store.cut_lineage(M.trip_rollup(enrich_trips(spark, data_dir)))
+    rollup = _rollup(spark, data_dir)
     return M.mart_daily_kpis(rollup), M.mart_trip_summary(rollup)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import marts as M
-from farebox.operators.enrich import ENRICHED_COLUMNS, enriched_select, with_zones
 from farebox.operators.staging import DEFAULT_END, DEFAULT_START, stage_trips, stage_zones
 from farebox.sources import store
 
@@ -27,15 +26,14 @@ DATED = ("mart_trip_summary", "mart_daily_kpis")
 UNDATED = ("mart_hourly_patterns", "mart_payment_mix")
 _PARTIALS = (
     "delivery_date date, trip_date date, pickup_hour long, pickup_location_id int, pickup_zone string, pickup_borough string, "
-    "payment_method string, is_airport_trip boolean, " + ", ".join(f"{name} long" for name in M.partial_names())
+    "payment_method string, " + ", ".join(f"{name} long" for name in M.partial_names())
 )
 
 
 def _partials(raw_trips: DataFrame, raw_zones: DataFrame, start: str, end: str) -> DataFrame:
     """The partials that all marts share, for each delivery on its own."""
-    trips = with_zones(stage_trips(raw_trips, start, end), stage_zones(raw_zones))
-    delivered = F.col("dropoff_at").cast("date").alias("delivery_date")
-    return M.partials(trips.select(*enriched_select(ENRICHED_COLUMNS), delivered), ["delivery_date", *M.ROLLUP_KEYS])
+    trips = stage_trips(raw_trips, start, end).withColumn("delivery_date", F.col("dropoff_at").cast("date"))
+    return M.trip_rollup(trips, stage_zones(raw_zones), ["delivery_date"])
 
 
 def _stored_partials(spark: SparkSession, target: str) -> DataFrame:

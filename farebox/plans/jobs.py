@@ -36,12 +36,11 @@ def build_marts(
 ) -> DataFrame:
     """Rebuild and store all four marts; returns table_name, row_count per mart.
 
-    Trips are scanned once: staged, enriched and reduced to the shared rollup,
-    which is checkpointed; the four marts are small aggregates of it. Staged
-    and enriched trips are never stored.
+    Trips are scanned once: staged and reduced to the shared rollup, which is
+    checkpointed; the four marts are small aggregates of it. Staged trips are
+    never stored.
     """
-    enriched = enrich_trips(stage_trips(raw_trips, start, end), stage_zones(raw_zones))
-    rollup = store.cut_lineage(trip_rollup(enriched))
+    rollup = store.cut_lineage(trip_rollup(stage_trips(raw_trips, start, end), stage_zones(raw_zones)))
     return store.write_marts(spark, all_marts(rollup), target)
 
 

@@ -116,8 +116,8 @@ def test_unknown_zones_and_airport_flag(spark):
 def test_observed_dates_per_weekday(spark):
     monday_10 = trip(tpep_pickup_datetime=ts("2024-01-01 10:00:00"), tpep_dropoff_datetime=ts("2024-01-01 10:10:00"))
     monday_11 = trip(tpep_pickup_datetime=ts("2024-01-08 11:00:00"), tpep_dropoff_datetime=ts("2024-01-08 11:10:00"))
-    enriched = enrich_trips(stage_trips(trips_df(spark, [monday_10, monday_11])), stage_zones(zones_df(spark)))
-    for source in (enriched, trip_rollup(enriched)):
+    staged, zones = stage_trips(trips_df(spark, [monday_10, monday_11])), stage_zones(zones_df(spark))
+    for source in (enrich_trips(staged, zones), trip_rollup(staged, zones)):
         got = sorted((r.pickup_hour, r.avg_trips_per_day) for r in mart_hourly_patterns(source).collect())
         assert got == [(10, 0.5), (11, 0.5)]
 
@@ -161,9 +161,9 @@ def test_rollup_gives_the_same_marts(spark, sf001):
     from farebox.operators.marts import all_marts
     from farebox.plans import catalog
 
-    enriched = catalog.enrich_trips(spark, sf001)
-    direct = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(enriched).items()}
-    rolled = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(trip_rollup(enriched)).items()}
+    rollup = trip_rollup(catalog.stage_trips(spark, sf001), catalog.stage_zones(spark, sf001))
+    direct = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(catalog.enrich_trips(spark, sf001)).items()}
+    rolled = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(rollup).items()}
     assert direct == rolled
 
 
@@ -212,7 +212,7 @@ def test_rollup_gives_the_same_marts_on_odd_tables(spark, data_root):
     from farebox.plans import catalog
 
     odd = f"{data_root}/odd"
-    enriched = catalog.enrich_trips(spark, odd)
-    direct = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(enriched).items()}
-    rolled = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(trip_rollup(enriched)).items()}
+    rollup = trip_rollup(catalog.stage_trips(spark, odd), catalog.stage_zones(spark, odd))
+    direct = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(catalog.enrich_trips(spark, odd)).items()}
+    rolled = {n: sorted(map(tuple, df.collect()), key=str) for n, df in all_marts(rollup).items()}
     assert direct == rolled

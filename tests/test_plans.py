@@ -51,7 +51,7 @@ def test_no_python_on_the_trip_path(spark, sf001):
 def test_rollup_feeds_every_mart(spark, sf001):
     from farebox.operators.marts import MART_BUILDERS, trip_rollup
 
-    rollup = trip_rollup(catalog.enrich_trips(spark, sf001))
+    rollup = trip_rollup(catalog.stage_trips(spark, sf001), catalog.stage_zones(spark, sf001))
     for name, build in MART_BUILDERS.items():
         plan = plan_text(build(rollup))
         assert "trip_records.parquet" in plan, name
