@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from farebox.llm.scratch import Scratch
 
 SHARD_VECTORS = 4096
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 1 << 14  # queries that share one copy of a shard
+SEARCH_ROWS = 512  # queries that advance together
 DEGREE = 24
 BEAM = 48
 SEARCH_BEAM = 128
@@ -167,12 +168,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
         if len(graph) and len(block):
             graph = graph.sort_values("at").reset_index(drop=True)
             exact, wanted = (_unit(np.stack(x).astype(np.float64)) for x in (graph["vector"], block["query"]))
-            found, _ = beam_search(exact.astype(np.float32), np.stack(graph["edges"]), int(graph["start"][0]), wanted.astype(np.float32), max(SEARCH_BEAM, 8 * k))
-            for query, own, row in zip(block["query_id"], wanted, found):
-                row = row[row >= 0]
-                scores = exact[row] @ own
-                pairs = [(-s, i) for s, p in zip(scores, row) for i in graph["ids"][p] if i != query]
-                out += [(query, i, -s) for s, i in sorted(pairs)[:k]]
+            points, edges, start = exact.astype(np.float32), np.stack(graph["edges"]), int(graph["start"][0])
+            for low in range(0, len(wanted), SEARCH_ROWS):
+                part = wanted[low : low + SEARCH_ROWS]
+                found, _ = beam_search(points, edges, start, part.astype(np.float32), max(SEARCH_BEAM, 8 * k))
+                for query, own, row in zip(block["query_id"][low:], part, found):
+                    row = row[row >= 0]
+                    scores = exact[row] @ own
+                    pairs = [(-s, i) for s, p in zip(scores, row) for i in graph["ids"][p] if i != query]
+                    out += [(query, i, -s) for s, i in sorted(pairs)[:k]]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     pairs = graphs.groupBy("size", "shard", "block").cogroup(asked.groupBy("length", "part", "block"))

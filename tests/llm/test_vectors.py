@@ -1,5 +1,6 @@
 import numpy as np
 
+from farebox.llm import vectors
 from farebox.llm.vectors import nearest_vectors
 
 
@@ -28,6 +29,20 @@ def test_recall_against_brute_force(spark):
     assert hits >= 0.95 * 5 * 180
 
 
+def test_queries_in_several_steps_and_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=8).astype(np.float32).tolist()) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 40)
+    monkeypatch.setattr(vectors, "SEARCH_ROWS", 7)
+    found = {}
+    for r in nearest_vectors(df, df.where("vec_id % 3 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    want = brute_force(rows, range(0, 300, 3), 5)
+    hits = sum(len(set(found[q]) & {i for i, _ in want[q]}) for q in want)
+    assert len(found) == 100 and hits >= 0.99 * 500
+
+
 def test_odd_vectors_and_copies(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0, 0.5]) for i in range(30, 0, -1)] + [(50, [1.0, 2.0, 0.5]), (100, [-1.0, 0.0, 0.0]), (150, [0.0, 0.0, 0.0]), (200, None)]
