@@ -12,7 +12,7 @@ costs no more than its own payload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.richtext import FLAT_ISSUE, flatten_issue
@@ -52,8 +52,8 @@ def merge_issue_exports(spark: SparkSession, current_path: str, exports: DataFra
     return store.read_table(spark, current_path)
 
 
-def _parsed(latest: DataFrame) -> DataFrame:
-    return latest.select("issue_key", F.from_json(flatten_issue(F.col("payload")), FLAT_ISSUE).alias("issue"))
+def _parsed(exports: DataFrame, *others: str) -> DataFrame:
+    return exports.select("issue_key", *others, F.from_json(flatten_issue(F.col("payload")), FLAT_ISSUE).alias("issue"))
 
 
 def flatten_descriptions(latest: DataFrame) -> DataFrame:
@@ -94,6 +94,32 @@ def _refinements(thread: Column, marker: str) -> Column:
     return F.filter(thread, lambda c: (last.isNull() | (c["pos"] < last)) & ~is_marker(c))
 
 
+def issue_history(exports: DataFrame, marker: str = APPROVAL_MARKER) -> DataFrame:
+    """How long each issue held each value: (issue_key, field, value, valid_from, valid_to).
+
+    The fields are summary, description, comments (their number) and approved
+    (whether any comment is the marker), all as text. A value holds from the first
+    export that shows it to the next one that shows another; ``valid_to`` is NULL for
+    the current value. A value that comes back later gets a row of its own. Repeated
+    exports change nothing.
+    """
+    comments = F.coalesce("issue.comments", F.array())
+    fields = {
+        "summary": F.col("issue.summary"),
+        "description": F.col("issue.description"),
+        "comments": F.size(comments).cast("string"),
+        "approved": F.exists(comments, lambda c: F.lower(c["body"]) == F.lit(marker)).cast("string"),
+    }
+    pairs = F.array(*[F.struct(F.lit(name).alias("field"), value.alias("value")) for name, value in fields.items()])
+    seen = _parsed(exports, "exported_at").select("issue_key", "exported_at", F.inline(pairs))
+    by_time = Window.partitionBy("issue_key", "field").orderBy("exported_at")
+    before = F.lag(F.struct("value")).over(by_time)
+    changes = seen.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value")))
+    return changes.select(
+        "issue_key", "field", "value", F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(by_time).alias("valid_to")
+    )
+
+
 def comments_before_approval(threads: DataFrame, marker: str = APPROVAL_MARKER) -> DataFrame:
     """Per issue, the comments before the last approval marker, markers removed;
     all comments when there is no marker. Order is list position."""

@@ -495,6 +495,12 @@ def latest_issue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.merge_issue_exports(spark, path, issue_exports(spark, data_dir))
 
 
+def issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each issue held each summary, description, number of
+    comments and approval."""
+    return T.issue_history(issue_exports(spark, data_dir))
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.latest_issue_exports(issue_exports(spark, data_dir))
 
