@@ -2,7 +2,7 @@
 
 An export row is (issue_key, exported_at, payload) where the payload is the
 tracker's JSON for one issue. Its rich-text trees may nest deeper than the JVM's
-JSON reader goes, so an Arrow-batched function reads the payload and returns it
+JSON reader goes, so a row-wise Python function reads the payload and returns it
 with plain texts in place of the trees. The one shuffle picks each issue's latest
 export; after that an issue is one row holding its comment list, and the
 approval cut, transcript and bullets are computed inside that row with

@@ -230,6 +230,16 @@ def test_unreadable_payload_is_reported(spark):
         threads.issue_threads(exports).collect()
 
 
+def test_payloads_are_read_a_few_at_a_time(spark):
+    # The first text comes out although a payload 5,000 rows on, deliberately broken for this test, can't be read.
+    payload = F.when(F.col("id") < 5000, '{"fields": {"description": {"type": "text", "text": "first"}}}').otherwise("{")
+    exports = spark.range(0, 5001, 1, 1).select(F.col("id").cast("string").alias("issue_key"), payload.alias("payload"))
+    texts = threads.flatten_descriptions(exports).where("description_text != ''")
+    assert texts.first().description_text == "first"
+    with pytest.raises(Exception, match="issue payload can't be read"):
+        texts.collect()
+
+
 def test_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
     exports = catalog.issue_exports(spark, sf001)
     whole = sorted(tuple(r) for r in threads.latest_issue_exports(exports).collect())
