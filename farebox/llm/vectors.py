op9_similar_vectors: compute the distances within a shard once

Symptom: Vector search spent 5,919 CPU seconds per GB of input, nearly all of it in Python.
Evidence: 93 of about 120 task seconds went into building the shards' graphs. Search and pruning computed the same distances between vectors again and again, and sorted beams that nothing new had entered.
Fix: The distances between all vectors of a shard (at most about 4,096) are computed once and looked up. A search skips points it has met before. Graphs and results are the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 506 -> 342 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9612 -> 4192 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 518 -> 204 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 477 -> 323 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -36,63 +36,83 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` best points found for each query, and their distances (one
-    minus the cosine); missing ones are -1 at an infinite distance.
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int, distances: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` best points found for each query, nearest first, and their distances
+    (one minus the cosine); missing ones are -1 at an infinite distance.
 
     All queries advance together: each expands its nearest point not yet
-    expanded, until none is left in any beam.
+    expanded, until none is left in any beam. ``distances`` has those of each query
+    to all points if they are known already; else they are computed as points are met.
     """
     count = len(queries)
     found = np.full((count, beam), -1)
     away = np.full((count, beam), np.inf, np.float32)
     done = np.ones((count, beam), bool)
     found[:, 0], away[:, 0], done[:, 0] = start, 1 - queries @ points[start], False
+    met = np.zeros((count, len(points)), bool)
+    met[:, start] = True
     while True:
-        active = np.flatnonzero(~done.all(axis=1))
+        at = done.argmin(axis=1)
+        active = np.flatnonzero(~done[np.arange(count), at])
         if not len(active):
             return found, away
-        at = np.argmin(np.where(done[active], np.inf, away[active]), axis=1)
+        at = at[active]
         done[active, at] = True
         near = edges[found[active, at]]
-        # Neighbours that are already in the beam, or none at all, drop out.
-        known = (near[:, :, None] == found[active][:, None, :]).any(axis=2) | (near < 0)
-        distance = 1 - np.einsum("qnd,qd->qn", points[near], queries[active])
-        distance[known] = np.inf
-        near = np.where(known, -1, near)
-        all_found, all_away = np.hstack([found[active], near]), np.hstack([away[active], distance])
-        all_done = np.hstack([done[active], known])
+        # A point met before is in the beam already, or too far away for it.
+        fresh = (near >= 0) & ~met[active[:, None], near]
+        asking, ends = active[np.nonzero(fresh)[0]], near[fresh]
+        met[asking, ends] = True
+        distance = np.full(near.shape, np.inf, np.float32)
+        distance[fresh] = 1 - np.einsum("nd,nd->n", points[ends], queries[asking]) if distances is None else distances[asking, ends]
+        # Only beams that a nearer point enters are sorted again.
+        closer = distance < away[active, -1:]
+        gains = closer.any(axis=1)
+        active, near, distance, closer = active[gains], near[gains], distance[gains], closer[gains]
+        all_found, all_away = np.hstack([found[active], np.where(closer, near, -1)]), np.hstack([away[active], distance])
+        all_done = np.hstack([done[active], ~closer])
         order = np.argsort(all_away, axis=1, kind="stable")[:, :beam]
         found[active], away[active], done[active] = (np.take_along_axis(x, order, axis=1) for x in (all_found, all_away, all_done))
 
 
-def prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, margin: float) -> np.ndarray:
-    """Up to ``degree`` diverse neighbours for each node, nearest first.
+def prune(between: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, margin: float) -> np.ndarray:
+    """Up to ``degree`` diverse neighbours for each node, nearest first, by the
+    distances ``between`` all points.
 
     Of the candidates left, the nearest is kept, and all go that are nearer to it,
     by ``margin``, than to the node.
     """
-    away = 1 - np.einsum("qcd,qd->qc", points[candidates], points[nodes])
+    away = between[nodes[:, None], candidates]
     away[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
     order = np.argsort(away, axis=1, kind="stable")
     candidates, away = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(away, order, axis=1)
-    between = 1 - np.einsum("qcd,qed->qce", points[candidates], points[candidates])
-    alive, rows = np.isfinite(away), np.arange(len(nodes))
+    # From here on, one entry per candidate left, those of a node side by side.
+    left = np.isfinite(away)
+    row, candidates, away = np.nonzero(left)[0], candidates[left], away[left]
     kept = np.full((len(nodes), degree), -1)
     for i in range(degree):
-        best = alive.argmax(axis=1)
-        some = alive[rows, best]
-        if not some.any():
-            break
-        kept[some, i] = candidates[rows, best][some]
-        alive &= margin * between[rows, best] > away
-        alive[rows, best] = False
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        best = candidates[first]
+        kept[row[first], i] = best
+        best = np.repeat(best, np.diff(first, append=len(row)))
+        # Flat positions are looked up several times faster than pairs of indices.
+        stay = margin * between.take(best * len(between) + candidates) > away
+        stay[first] = False
+        row, candidates, away = row[stay], candidates[stay], away[stay]
     return kept
 
 
 def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, margin: float = MARGIN) -> tuple[np.ndarray, int]:
-    """Edges (a row of neighbours per point, padded with -1) and the start point."""
+    """Edges (a row of neighbours per point, padded with -1) and the start point.
+
+    Search and pruning ask for the same distances many times over, so those of all
+    pairs are computed once: 4 bytes each, 64 MB for a shard of 4,096 vectors.
+    """
     count = len(points)
+    between = np.einsum("id,jd->ij", points, points)
+    np.subtract(1, between, out=between)
     draw = np.random.default_rng(count)
     start = int(np.argmax(points @ points.mean(axis=0)))
     edges = draw.integers(0, count, (count, degree)) if count > degree else np.tile(np.arange(degree), (count, 1)) % count
@@ -100,8 +120,8 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, marg
         order = draw.permutation(count)
         for low in range(0, count, 256):
             nodes = order[low : low + 256]
-            found, _ = beam_search(points, edges, start, points[nodes], beam)
-            edges[nodes] = prune(points, nodes, np.hstack([found, edges[nodes]]), degree, pass_margin)
+            found, _ = beam_search(points, edges, start, points[nodes], beam, between[nodes])
+            edges[nodes] = prune(between, nodes, np.hstack([found, edges[nodes]]), degree, pass_margin)
             # The new neighbours learn of the node too, and are pruned in turn.
             ends, sources = edges[nodes].ravel(), np.repeat(nodes, degree)
             ends, sources = ends[ends >= 0], sources[ends >= 0]
@@ -112,7 +132,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, marg
                 offered = first[:, None] + np.arange(degree)
                 offered = np.where(np.arange(degree) < times[:, None], sources[np.minimum(offered, len(sources) - 1)], -1)
                 fresh = ~(offered[:, :, None] == edges[targets][:, None, :]).any(axis=2)
-                edges[targets] = prune(points, targets, np.hstack([edges[targets], np.where(fresh, offered, -1)]), degree, pass_margin)
+                edges[targets] = prune(between, targets, np.hstack([edges[targets], np.where(fresh, offered, -1)]), degree, pass_margin)
                 more = times > degree
                 targets, first, times = targets[more], first[more] + degree, times[more] - degree
     return edges, start

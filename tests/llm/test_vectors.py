@@ -1,7 +1,7 @@
 import numpy as np
 
 from farebox.llm import vectors
-from farebox.llm.vectors import nearest_vectors
+from farebox.llm.vectors import beam_search, build_graph, nearest_vectors
 
 
 def brute_force(rows, queries, k):
@@ -29,6 +29,35 @@ def test_recall_against_brute_force(spark):
     assert hits >= 0.95 * 5 * 180
 
 
+def some_points(count, size):
+    """Distinct vectors of length one."""
+    points = np.random.default_rng(2).normal(size=(count, size)).astype(np.float32)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_kept_neighbours_lead_in_different_directions():
+    points = some_points(600, 16)
+    edges, _ = build_graph(points, degree=8, beam=20, margin=1.4)
+    between = 1 - points.astype(np.float64) @ points.T
+    for node, row in enumerate(edges):
+        row = row[row >= 0]
+        away = between[node, row]
+        assert len(row) and node not in row and len(set(row)) == len(row) and (np.diff(away) > -1e-6).all()
+        assert all((1.4 * between[near, row[i + 1 :]] > away[i + 1 :] - 1e-6).all() for i, near in enumerate(row))
+
+
+def test_search_looks_up_known_distances():
+    points = some_points(600, 16)
+    edges, start = build_graph(points)
+    found, away = beam_search(points, edges, start, points[:50], 30)
+    # Only the start point is left to compute with.
+    unknown = np.full_like(points, np.nan)
+    unknown[start] = points[start]
+    known = 1 - np.einsum("id,jd->ij", points[:50], points)
+    again, away_again = beam_search(unknown, edges, start, points[:50], 30, known)
+    assert (found == again).all() and np.allclose(away, away_again, atol=1e-6)
+
+
 def test_queries_in_several_steps_and_blocks(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=8).astype(np.float32).tolist()) for i in range(300)]
