op9_similar_vectors: read the ids of found vectors from plain lists

Symptom: After the search through a shard, ranking the vectors found cost as much CPU as the search itself.
Evidence: For 1,026 queries on one shard, the search took 1.2 CPU seconds and the ranking 1.3. Each of the 128 vectors found per query was looked up in a pandas column.
Fix: The ids are turned into plain lists once per shard, and scores into plain numbers before they are sorted. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 506 -> 342 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9612 -> 4192 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 518 -> 204 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 477 -> 323 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -189,13 +189,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
             graph = graph.sort_values("at").reset_index(drop=True)
             exact, wanted = (_unit(np.stack(x).astype(np.float64)) for x in (graph["vector"], block["query"]))
             points, edges, start = exact.astype(np.float32), np.stack(graph["edges"]), int(graph["start"][0])
+            ids = [copies.tolist() for copies in graph["ids"]]
             for low in range(0, len(wanted), SEARCH_ROWS):
                 part = wanted[low : low + SEARCH_ROWS]
                 found, _ = beam_search(points, edges, start, part.astype(np.float32), max(SEARCH_BEAM, 8 * k))
                 for query, own, row in zip(block["query_id"][low:], part, found):
                     row = row[row >= 0]
                     scores = exact[row] @ own
-                    pairs = [(-s, i) for s, p in zip(scores, row) for i in graph["ids"][p] if i != query]
+                    pairs = [(-s, i) for s, p in zip(scores.tolist(), row.tolist()) for i in ids[p] if i != query]
                     out += [(query, i, -s) for s, i in sorted(pairs)[:k]]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 

@@ -83,3 +83,11 @@ def test_odd_vectors_and_copies(spark):
     assert found[50] == found[500] == [(i, 1.0) for i in range(1, 6)]
     assert len(found[100]) == 5 and sorted(found) == [50, 100, 500]
     assert nearest_vectors(df.limit(0), df).collect() == []
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0]), (3, [1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_vectors(df, df.where("vec_id = 1 or vec_id is null")).orderBy("query_id", "rank").collect()
+    # Both vectors of id 1 ask, and neither finds the other.
+    assert [(r.query_id, r.rank, r.vec_id, round(r.score, 6)) for r in found] == [(1, 1, 2, 1.0), (1, 2, 3, 0.707107), (1, 3, 3, 0.707107), (1, 4, 2, 0.0)]
